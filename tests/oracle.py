@@ -54,10 +54,10 @@ def _norm(v, digits=9):
 def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered: bool = False, digits: int = 9):
     cols, expected = duck_rows(tables_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = [tuple(_norm(x, digits) for x in r) for r in spark_df.collect()]
-    want = [tuple(_norm(x, digits) for x in r) for r in expected]
+    got = [tuple(_norm(x, 17) for x in r) for r in spark_df.collect()]
+    want = [tuple(_norm(x, 17) for x in r) for r in expected]
     if not ordered:
-        if Counter(got) == Counter(want):
+        if _rounded(got, digits) == _rounded(want, digits):
             return
         # Sums taken in another order may differ in the last bits; pair the rows
         # up by a coarse sort and compare with a tolerance.
@@ -68,6 +68,10 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered: bool = False,
         assert _close(g, w), f"row {g} differs from expected {w}"
 
 
+def _rounded(rows, digits):
+    return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
+
+
 def _coarse(row):
     return tuple(
         (0, "") if v is None else (1, float(f"{v:.5g}")) if isinstance(v, float) else (2, str(v)) for v in row
@@ -78,5 +82,5 @@ def _close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     return a == b
