@@ -179,13 +179,14 @@ def request_reports(
         "request_id", F.explode(_cover(lo, hi, _LEVELS)).alias("piece")
     ).select("request_id", F.col("piece.grain").alias("grain"), F.col("piece.block").alias("block"))
 
-    scoped = filter_services(view, services)
-    levels = []
-    for step in _LEVELS:
-        per_block = service_totals_raw(
-            scoped.withColumn("block", floor_to("bucket_ts", step)), ("service_id", "block")
-        ).withColumn("grain", F.lit(step))
-        levels.append(per_block)
+    # Roll the view up to minute blocks once, then each coarser grain from the
+    # next finer one, so the view itself is aggregated a single time.
+    scoped = filter_services(view, services).withColumn("block", floor_to("bucket_ts", _LEVELS[-1]))
+    finer = service_totals_raw(scoped, ("service_id", "block"))
+    levels = [finer.withColumn("grain", F.lit(_LEVELS[-1]))]
+    for step in reversed(_LEVELS[:-1]):
+        finer = service_totals_raw(finer.withColumn("block", floor_to("block", step)), ("service_id", "block"))
+        levels.append(finer.withColumn("grain", F.lit(step)))
     grains = levels[0]
     for lv in levels[1:]:
         grains = grains.unionByName(lv)

@@ -161,7 +161,7 @@ def compact_speed(spark: SparkSession, store: str) -> str | None:
     merged = rollups.merge_views(*parts).select(*VIEW_COLUMNS)
     # One compacted file set replaces many small per-run files; a modest
     # number of output partitions keeps files large.
-    return publish.publish(merged, root, run_tag(highest))
+    return publish.publish(merged, root, run_tag(highest), reads_own_versions=True)
 
 
 def read_speed_view(spark: SparkSession, store: str) -> DataFrame:

@@ -84,3 +84,13 @@ def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     return a == b
+
+
+def assert_rows_close(got_df, want_df):
+    """Two DataFrames hold the same rows, floats equal up to summation order."""
+    assert list(got_df.columns) == list(want_df.columns)
+    got = sorted((tuple(_norm(x, 17) for x in r) for r in got_df.collect()), key=_coarse)
+    want = sorted((tuple(_norm(x, 17) for x in r) for r in want_df.collect()), key=_coarse)
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
+    for g, w in zip(got, want):
+        assert _close(g, w), f"row {g} differs from expected {w}"
