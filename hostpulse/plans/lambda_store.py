@@ -88,7 +88,8 @@ def refresh_batch_view(master: DataFrame, store: str, upto: int | None = None) -
     target = publish.version_path(root, batch_tag(h))
     if not storage.is_complete(spark, target):
         view = rollups.minute_rollup(master.where(F.col("ingest_batch") <= h))
-        target = publish.publish(with_day(view), root, batch_tag(h), partition_by=("day",))
+        view = with_day(view).repartitionByRange("day", "service_id", "bucket_ts")
+        target = publish.publish(view, root, batch_tag(h), partition_by=("day",))
     retire_recent(spark, store, h)
     return h, target
 
@@ -208,27 +209,11 @@ def lambda_minute_view(
     return rollups.merge_views(*parts, floor_peaks=True).select(*VIEW_COLUMNS)
 
 
-def backfill_speed_runs(samples: DataFrame, store: str) -> list[int]:
+def backfill_speed_runs(samples: DataFrame, store: str, run_id: int = 0) -> list[int]:
     """Run the speed layer over a whole sample log in one Spark job: the
-    per-second deltas of each arrival batch become run ``<batch>``, as a
-    stream that received the batches one by one would have written them.
-    Runs already complete are kept as they are."""
-    spark = samples.sparkSession
-    root = _root(store, SPEED)
-    deltas = rollups.second_rollup(samples, extra_keys=("ingest_batch",)).withColumn("run", F.col("ingest_batch"))
-    staging = f"{root}/_staging/backfill-{storage.new_tag()}"
-    written = []
-    try:
-        deltas.write.mode("errorifexists").partitionBy("run").parquet(staging)
-        for name in storage.list_dirs(spark, staging):
-            if not name.startswith("run="):
-                continue
-            run = int(name[4:])
-            target = publish.version_path(root, run_tag(run), RUN_PREFIX)
-            if not storage.is_complete(spark, target):
-                storage.write_marker(spark, f"{staging}/{name}/_SUCCESS")
-                storage.rename(spark, f"{staging}/{name}", target)
-            written.append(run)
-    finally:
-        storage.remove_own(spark, staging)
-    return sorted(written)
+    per-second deltas of every arrival batch, kept apart by ``ingest_batch``,
+    are published together as run ``run_id``. Readers select arrival batches
+    by that column, so one run serves them all; a rerun finds the run complete
+    and adds nothing. Returns the runs now stored."""
+    write_speed_deltas(samples, store, run_id)
+    return speed_runs(samples.sparkSession, store)

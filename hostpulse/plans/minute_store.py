@@ -116,7 +116,9 @@ def commit_rows(spark: SparkSession, root: str, new_rows: DataFrame, applied: It
     if pending:
         staging = f"{root}/_staging/{_seq_name(seq)}-{uuid.uuid4().hex[:8]}"
         try:
-            merged.where(F.col("day").isin(pending)).write.mode("errorifexists").partitionBy("day").parquet(staging)
+            # Range partitioning by day keeps each day in few files.
+            rows = merged.where(F.col("day").isin(pending)).repartitionByRange("day", "service_id", "bucket_ts")
+            rows.write.mode("errorifexists").partitionBy("day").parquet(staging)
             for d in pending:
                 src = f"{staging}/day={d}"
                 if storage.exists(spark, src):

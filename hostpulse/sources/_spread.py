@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy parsing over the cluster when a source is coarse.
+
+A Parquet file is split by row group, so a small table stored as one row
+group is scanned by one task. Parsing text or JSON is CPU-bound, so such an
+input is spread round-robin over the cluster's default parallelism first. An
+input that already has at least that many partitions (every large input) is
+left as it is, and no shuffle is added."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostpulse.functions.names import archive_service_id
+from hostpulse.sources._spread import spread
 
 _PAIR = T.StructType([T.StructField("Total", T.DoubleType()), T.StructField("Free", T.DoubleType())])
 _ARCHIVE_SCHEMA = T.StructType(
@@ -49,7 +50,7 @@ def _name_is_text(line: Column, parsed_name: Column) -> Column:
 def parse_archive(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """All input columns plus ``service_name`` (NULL unless a JSON string),
     the typed sample columns and ``valid``."""
-    staged = lines.withColumn("_j", F.from_json(F.col(line_col), _ARCHIVE_SCHEMA, _JSON_OPTIONS))
+    staged = spread(lines).withColumn("_j", F.from_json(F.col(line_col), _ARCHIVE_SCHEMA, _JSON_OPTIONS))
     j = F.col("_j")
     name = F.when(j.isNotNull() & _name_is_text(F.col(line_col), j["serviceName"]), j["serviceName"])
     service_id = archive_service_id(name)
