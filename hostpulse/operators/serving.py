@@ -121,8 +121,8 @@ def parse_range_requests(
 
 
 # Block sizes used to cover a request range with few aligned pieces: whole
-# days, then whole hours, then single minutes at the edges.
-_LEVELS: tuple[int, ...] = (86400, 3600, 60)
+# days in the middle, whole hours around them and single minutes at the edges.
+DAY, HOUR, MINUTE = 86400, 3600, 60
 
 
 def _ceil_to(c, step: int):
@@ -130,33 +130,47 @@ def _ceil_to(c, step: int):
 
 
 def _blocks(lo, hi, step: int):
-    """Array of block starts in [lo, hi) (both multiples of ``step``)."""
-    return F.when(
-        lo < hi, F.sequence(lo, hi - F.lit(step), F.lit(step).cast("bigint"))
-    ).otherwise(F.array().cast("array<bigint>"))
-
-
-def _edges(lo, left_end, right_start, hi, levels):
-    """Pieces of the two remainders [lo, left_end) and [right_start, hi)."""
-    out = []
-    for a0, b0 in ((lo, left_end), (right_start, hi)):
-        out.append(_cover(a0, b0, levels))
-    return F.flatten(F.array(*out))
-
-
-def _cover(lo, hi, levels):
-    step = levels[0]
-    if len(levels) == 1:
-        whole = _blocks(lo, hi, step)
-        return F.transform(whole, lambda b: F.struct(F.lit(step).alias("grain"), b.alias("block")))
-    a = _ceil_to(lo, step)
-    b = floor_to(hi, step)
-    has = a < b
-    whole = F.transform(_blocks(a, b, step), lambda x: F.struct(F.lit(step).alias("grain"), x.alias("block")))
-    left_end = F.when(has, a).otherwise(hi)
-    right_start = F.when(has, b).otherwise(hi)
-    rest = _edges(lo, left_end, right_start, hi, levels[1:])
-    return F.flatten(F.array(whole, rest))
+    """Struct array (grain, block) of the ``step``-aligned blocks in [lo, hi)."""
+    starts = F.when(lo < hi, F.sequence(lo, hi - F.lit(step), F.lit(step).cast("bigint"))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    return F.transform(starts, lambda b: F.struct(F.lit(step).alias("grain"), b.alias("block")))
+
+
+def _with_range_pieces(ranges: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Add ``piece``: the aligned blocks covering the minute starts in [lo, hi).
+
+    Whole days form the middle; each side left of or right of them holds whole
+    hours and then single minutes, so a range of any length needs at most
+    2 * 23 hour and 2 * 59 minute pieces besides its days. The boundaries are
+    named columns, which keeps the generated code small."""
+    c = F.col
+    # One projection per dependency level keeps analysis cheap.
+    df = ranges.withColumns({"_dl": _ceil_to(c(lo), DAY), "_dh": floor_to(c(hi), DAY)})
+    has_days = c("_dl") < c("_dh")
+    # Left side [lo, _a1), right side [_b0, hi); without whole days the left
+    # side is the whole range and the right side is empty.
+    df = df.withColumns({"_a1": F.when(has_days, c("_dl")).otherwise(c(hi)), "_b0": F.when(has_days, c("_dh")).otherwise(c(hi))})
+    side_bounds = {"l": (c(lo), c("_a1")), "r": (c("_b0"), c(hi))}
+    df = df.withColumns(
+        {name: expr for t, (a, b) in side_bounds.items() for name, expr in ((f"_ha{t}", _ceil_to(a, HOUR)), (f"_hb{t}", floor_to(b, HOUR)))}
+    )
+    edges = {}
+    for t, (a, b) in side_bounds.items():
+        has_hours = c(f"_ha{t}") < c(f"_hb{t}")
+        edges[f"_x{t}"] = F.when(has_hours, c(f"_ha{t}")).otherwise(b)
+        edges[f"_y{t}"] = F.when(has_hours, c(f"_hb{t}")).otherwise(b)
+    df = df.withColumns(edges)
+    sides = []
+    for t, (a, b) in side_bounds.items():
+        sides += [
+            _blocks(c(f"_ha{t}"), c(f"_hb{t}"), HOUR),
+            _blocks(a, c(f"_x{t}"), MINUTE),
+            _blocks(c(f"_y{t}"), b, MINUTE),
+        ]
+    pieces = F.concat(_blocks(c("_dl"), c("_dh"), DAY), *sides)
+    helpers = [n for n in df.columns if n.startswith("_") and n not in ranges.columns]
+    return df.withColumn("piece", F.explode(pieces)).drop(*helpers)
 
 
 def request_reports(
@@ -173,18 +187,21 @@ def request_reports(
     blocks fold back into exact per-request totals. The work grows with the
     view and with the number of requests, not with the product of the two."""
     valid = parse_range_requests(requests).where(F.col("error").isNull())
-    lo = _ceil_to(F.col("start_ts"), 60)
-    hi = floor_to(F.col("end_ts"), 60) + F.lit(60)
-    pieces = valid.select(
-        "request_id", F.explode(_cover(lo, hi, _LEVELS)).alias("piece")
-    ).select("request_id", F.col("piece.grain").alias("grain"), F.col("piece.block").alias("block"))
+    bounds = valid.select(
+        "request_id",
+        _ceil_to(F.col("start_ts"), MINUTE).alias("_lo"),
+        (floor_to(F.col("end_ts"), MINUTE) + F.lit(MINUTE)).alias("_hi"),
+    )
+    pieces = _with_range_pieces(bounds, "_lo", "_hi").select(
+        "request_id", F.col("piece.grain").alias("grain"), F.col("piece.block").alias("block")
+    )
 
     # Roll the view up to minute blocks once, then each coarser grain from the
     # next finer one, so the view itself is aggregated a single time.
-    scoped = filter_services(view, services).withColumn("block", floor_to("bucket_ts", _LEVELS[-1]))
+    scoped = filter_services(view, services).withColumn("block", floor_to("bucket_ts", MINUTE))
     finer = service_totals_raw(scoped, ("service_id", "block"))
-    levels = [finer.withColumn("grain", F.lit(_LEVELS[-1]))]
-    for step in reversed(_LEVELS[:-1]):
+    levels = [finer.withColumn("grain", F.lit(MINUTE))]
+    for step in (HOUR, DAY):
         finer = service_totals_raw(finer.withColumn("block", floor_to("block", step)), ("service_id", "block"))
         levels.append(finer.withColumn("grain", F.lit(step)))
     grains = levels[0]
