@@ -99,6 +99,21 @@ def hourly_report(view: DataFrame) -> DataFrame:
     return report(hourly, keys=("service_id", "hour_ts"))
 
 
+def hourly_coverage(view: DataFrame) -> DataFrame:
+    """How completely each service reported in each UTC hour: ``minutes``, the
+    number of distinct minutes that hold samples (60 when no minute is
+    missing), and ``samples``, the number of samples in the hour. Hours
+    without any sample are absent; a repeated view row counts its samples
+    again but its minute once."""
+    hourly = view.withColumn("hour_ts", floor_to("bucket_ts", 3600))
+    # Fold each minute first, so that the count of minutes needs no
+    # distinct-aggregate over the whole hour.
+    minutes = hourly.groupBy("service_id", "hour_ts", "bucket_ts").agg(F.sum("sample_count").alias("n"))
+    return minutes.groupBy("service_id", "hour_ts").agg(
+        F.count(F.lit(1)).cast("int").alias("minutes"), F.sum("n").cast("bigint").alias("samples")
+    )
+
+
 def parse_range_requests(
     requests: DataFrame,
     start_col: str = "start_text",

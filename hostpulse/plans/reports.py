@@ -194,6 +194,12 @@ def lambda_range_report_job(
     return serving.service_report(served, start, end)
 
 
+def hourly_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and UTC hour of the minute view, how many minutes hold
+    samples and how many samples there are, to spot agents that went quiet."""
+    return serving.hourly_coverage(minute_view(spark, tables_dir))
+
+
 def parse_range_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored report request with epoch bounds and an error flag."""
     return serving.parse_range_requests(read_table(spark, tables_dir, "report_requests"))

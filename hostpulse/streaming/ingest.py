@@ -3,7 +3,7 @@
 Each micro-batch is one arrival batch, numbered by its micro-batch id. Its
 ingestable datagrams are appended as CSV to the master log and then to the
 recent log, both under ``ingest_batch=<id>``, and the datagrams that cannot be
-ingested go with their payload to the quarantine. Each directory is written
+ingested go with their payload and the reason to the quarantine. Each directory is written
 into staging and renamed into place, so a log never shows half a batch and a
 replayed micro-batch finds its directories complete and rewrites nothing.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hostpulse.plans import lambda_store
 from hostpulse.schemas import SAMPLE_COLUMNS
 from hostpulse.sinks import storage
 from hostpulse.sources import sample_log, wire
@@ -50,7 +51,7 @@ def ingest_batch(datagrams: DataFrame, store: str, batch_id: int, payload_col: s
         csv = {"header": "false"}
         _write_once(valid, _batch_dir(f"{store}/master", batch_id), "csv", csv)
         _write_once(valid, _batch_dir(f"{store}/recent", batch_id), "csv", csv)
-        bad = decoded.where(~F.col("ingestable")).select(*[c for c in datagrams.columns])
+        bad = decoded.where(~F.col("ingestable")).select(*datagrams.columns, "reason")
         _write_once(bad, _batch_dir(f"{store}/quarantine", batch_id), "parquet")
     finally:
         decoded.unpersist()
@@ -79,7 +80,10 @@ def read_master_log(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_recent_log(spark: SparkSession, store: str, after_batch: int | None = None) -> DataFrame:
-    """The recent log, without batches already covered by the batch view."""
+    """The recent log without the batches already covered by the batch view:
+    those up to ``after_batch``, by default up to the newest retirement mark."""
+    if after_batch is None:
+        after_batch = lambda_store.retired_upto(spark, store)
     rows = sample_log.scan_samples(spark, f"{store}/recent")
     if after_batch is not None:
         rows = rows.where(F.col("ingest_batch") > after_batch)

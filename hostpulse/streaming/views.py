@@ -87,7 +87,7 @@ def wire_batch_to_speed(datagrams: DataFrame, store: str, batch_id: int) -> None
             F.lit(int(batch_id)).cast("bigint").alias("ingest_batch"),
         )
         lambda_store.write_speed_deltas(samples, store, batch_id)
-        bad = decoded.where(~F.col("ingestable")).select(*datagrams.columns)
+        bad = decoded.where(~F.col("ingestable")).select(*datagrams.columns, "reason")
         _write_once(bad, _batch_dir(f"{store}/quarantine", batch_id), "parquet")
     finally:
         decoded.unpersist()

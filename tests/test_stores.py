@@ -114,3 +114,26 @@ def test_minute_store_upserts_touched_days_once(spark, scratch):
             assert f"v={seq:020d}" in now
         else:
             assert now == versions
+
+
+def test_failed_refresh_publishes_nothing(spark, scratch):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from hostpulse.sources import sample_log
+
+    store = os.path.join(scratch, "store")
+    data = samples(spark, seed=9)
+    _, first = lambda_store.refresh_batch_view(data, store, upto=3)
+    # A log holding one invalid line, made up for the test: the strict reader
+    # fails while the refresh computes, before anything is published.
+    lines = spark.createDataFrame([("1,60,0.5,8,4,100,50", 5), ("1,61,oops,8,4,100,50", 5)], "line string, ingest_batch bigint")
+    broken = sample_log.strict_sample_lines(lines, keep=("ingest_batch",))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        lambda_store.refresh_batch_view(broken, store, upto=5)
+    assert lambda_store.batch_versions(spark, store) == [3]
+    assert lambda_store.retired_upto(spark, store) == 3
+    assert rows_of(lambda_store.read_view_version(spark, first)) == rows_of(
+        rollups.minute_rollup(data.where("ingest_batch <= 3"))
+    )
+    assert not [d for d in os.listdir(os.path.join(store, "batch")) if d.startswith("version=") and "5" in d[-2:]]

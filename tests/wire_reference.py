@@ -72,3 +72,61 @@ def decode(payload: str):
 
 def ingestable(decoded) -> bool:
     return decoded is not None and re.fullmatch(r"[0-9]+", decoded[0]) is not None and int(decoded[0]) < 2**31
+
+
+class _Type(Exception):
+    pass
+
+
+class _Range(Exception):
+    pass
+
+
+def _checked_number(v):
+    if v is None:
+        return 0.0
+    if isinstance(v, bool) or not isinstance(v, (int, float)):
+        raise _Type()
+    f = float(np.float32(v)) if abs(v) <= 1e39 else math.inf
+    if not math.isfinite(f):
+        raise _Range()
+    return f
+
+
+def reason(payload: str):
+    """Why a datagram cannot be ingested, or None when it can."""
+    text = payload.rstrip(" ")
+    if not text:
+        return "blank"
+    try:
+        obj, _ = json.JSONDecoder(object_pairs_hook=_fold, parse_constant=_constant).raw_decode(text)
+    except (ValueError, _Bad):
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_json"
+    name = obj.get("servicename")
+    ts = obj.get("timestamp")
+    typed = (name is None or (isinstance(name, (str, int, float)) and not isinstance(name, bool))) and (
+        ts is None or (isinstance(ts, int) and not isinstance(ts, bool) and -(2**63) <= ts < 2**63)
+    )
+    out_of_range = False
+    values = [obj.get("cpu")]
+    for key in ("ram", "disk"):
+        sub = obj.get(key)
+        if sub is not None and not isinstance(sub, dict):
+            typed = False
+            sub = {}
+        sub = sub or {}
+        values += [sub.get("total"), sub.get("free")]
+    for v in values:
+        try:
+            _checked_number(v)
+        except _Type:
+            typed = False
+        except _Range:
+            out_of_range = True
+    if not typed:
+        return "bad_type"
+    if out_of_range:
+        return "out_of_range"
+    return None if ingestable(decode(payload)) else "bad_name"
