@@ -75,21 +75,34 @@ def highest_batch(master: DataFrame) -> int:
     return int(value)
 
 
-def refresh_batch_view(master: DataFrame, store: str, upto: int | None = None) -> tuple[int, str]:
+def refresh_batch_view(
+    master: DataFrame, store: str, upto: int | None = None, incremental: bool = False
+) -> tuple[int, str]:
     """Recompute the minute view of every logged sample with ``ingest_batch <=
     upto`` (default: the highest batch present), whatever its event time, and
     publish it as version ``upto``. Nothing happens when that version is
     already complete; the previous version stays readable until the new one is
     in place. Afterwards the recent-log batches up to ``upto`` are marked as
-    covered. Returns ``(upto, version path)``."""
+    covered. Returns ``(upto, version path)``.
+
+    With ``incremental`` the newest complete version H' below ``upto`` is
+    merged with the rollup of the batches in (H', upto] only; since views merge
+    exactly, the result is the same as a full recompute, while a master log
+    partitioned by ``ingest_batch`` is read only for the new batches."""
     spark = master.sparkSession
     h = highest_batch(master) if upto is None else int(upto)
     root = _root(store, BATCH)
     target = publish.version_path(root, batch_tag(h))
     if not storage.is_complete(spark, target):
-        view = rollups.minute_rollup(master.where(F.col("ingest_batch") <= h))
+        older = [v for v in batch_versions(spark, store) if v < h] if incremental else []
+        if older:
+            base = read_view_version(spark, publish.version_path(root, batch_tag(older[-1])))
+            fresh = master.where((F.col("ingest_batch") > older[-1]) & (F.col("ingest_batch") <= h))
+            view = rollups.merge_views(base, rollups.minute_rollup(fresh)).select(*VIEW_COLUMNS)
+        else:
+            view = rollups.minute_rollup(master.where(F.col("ingest_batch") <= h))
         view = with_day(view).repartitionByRange("day", "service_id", "bucket_ts")
-        target = publish.publish(view, root, batch_tag(h), partition_by=("day",))
+        target = publish.publish(view, root, batch_tag(h), partition_by=("day",), reads_own_versions=bool(older))
     retire_recent(spark, store, h)
     return h, target
 

@@ -137,3 +137,13 @@ def test_failed_refresh_publishes_nothing(spark, scratch):
         rollups.minute_rollup(data.where("ingest_batch <= 3"))
     )
     assert not [d for d in os.listdir(os.path.join(store, "batch")) if d.startswith("version=") and "5" in d[-2:]]
+
+
+def test_incremental_refresh_equals_full_recompute(spark, scratch):
+    data = samples(spark, seed=10)
+    full_store, inc_store = os.path.join(scratch, "full"), os.path.join(scratch, "inc")
+    lambda_store.refresh_batch_view(data, inc_store, upto=2)
+    lambda_store.refresh_batch_view(data, inc_store, upto=5, incremental=True)
+    _, inc = lambda_store.refresh_batch_view(data, inc_store, upto=9, incremental=True)
+    _, full = lambda_store.refresh_batch_view(data, full_store, upto=9)
+    assert rows_of(lambda_store.read_view_version(spark, inc)) == rows_of(lambda_store.read_view_version(spark, full))
