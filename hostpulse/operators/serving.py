@@ -135,6 +135,13 @@ def parse_range_requests(
     return parsed.withColumn("error", error)
 
 
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """The stored requests that cannot be answered, with ``error`` 'format'
+    (a bound is not a real d/m/Y H:M instant) or 'order' (end before start)."""
+    checked = parse_range_requests(requests)
+    return requests.join(checked.where(F.col("error").isNotNull()).select("request_id", "error"), "request_id")
+
+
 # Block sizes used to cover a request range with few aligned pieces: whole
 # days in the middle, whole hours around them and single minutes at the edges.
 DAY, HOUR, MINUTE = 86400, 3600, 60
@@ -195,7 +202,8 @@ def request_reports(
 ) -> DataFrame:
     """Answer many range requests at once from a minute-grain view.
 
-    Each valid request (see :func:`parse_range_requests`) covers the minute
+    Requests that fail validation give no rows here; :func:`rejected_requests`
+    lists them with the reason. Each valid request covers the minute
     starts in [start, end]. Instead of a range join, each range is cut into
     aligned day, hour and minute blocks and equi-joined with the view rolled up
     to those three grains; sums, counts and maxima are decomposable, so the

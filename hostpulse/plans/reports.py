@@ -205,6 +205,11 @@ def parse_range_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.parse_range_requests(read_table(spark, tables_dir, "report_requests"))
 
 
+def rejected_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored report requests that are rejected, with the reason."""
+    return serving.rejected_requests(read_table(spark, tables_dir, "report_requests"))
+
+
 def report_request_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid stored report request answered from the minute view."""
     requests = read_table(spark, tables_dir, "report_requests")

@@ -48,3 +48,10 @@ def test_request_reports_equal_single_reports(spark):
 def _text(t):
     d = datetime.datetime.fromtimestamp(t, datetime.timezone.utc)
     return "%d/%d/%d %d:%d" % (d.day, d.month, d.year, d.hour, d.minute)
+
+
+def test_rejected_requests_keep_text_and_reason(spark):
+    reqs = [(1, "1/3/2026 0:00", "1/3/2026 1:00"), (2, "1/3/2026 2:00", "1/3/2026 1:00"), (3, "30/2/2026 0:00", "1/3/2026 1:00")]
+    df = spark.createDataFrame(reqs, "request_id bigint, start_text string, end_text string")
+    got = sorted(tuple(r) for r in serving.rejected_requests(df).collect())
+    assert got == [(2, "1/3/2026 2:00", "1/3/2026 1:00", "order"), (3, "30/2/2026 0:00", "1/3/2026 1:00", "format")]
