@@ -13,7 +13,7 @@ SCHEMA = (
 GIB = 2**30
 
 
-def reference(rows):
+def brute_force(rows):
     def key(r):
         return (r[1],) + tuple((v is None, v if v is not None else 0) for v in r[2:])
 
@@ -61,11 +61,11 @@ def _random_readings(seed, n=400):
 
 
 @pytest.mark.parametrize("seed", [11, 12, 13])
-def test_counters_to_samples_matches_reference(spark, seed):
+def test_counters_to_samples_matches_brute_force(spark, seed):
     rows = _random_readings(seed)
     got = counters.counters_to_samples(spark.createDataFrame(rows, SCHEMA)).collect()
     got = sorted((tuple(r) for r in got), key=lambda r: tuple((v is None, v) for v in r))
-    assert got == reference(rows)
+    assert got == brute_force(rows)
 
 
 def test_capacity(spark):

@@ -8,6 +8,7 @@ from hostpulse.schemas import SAMPLE_SCHEMA
 
 
 def test_parse_requests(spark):
+    # Requests as users type them, malformed ones included, made up for the test.
     reqs = [
         (1, "27/2/2026 9:51", "27/02/2026 09:51"),
         (2, "02/03/2026 06:02", "02/03/2026 05:02"),

@@ -1,4 +1,4 @@
-"""A plain-Python decoder of wire datagrams, used as a brute-force reference."""
+"""A plain-Python decoder of wire datagrams, used as a brute-force check of the Spark decoder."""
 
 from __future__ import annotations
 
