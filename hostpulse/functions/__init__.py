@@ -2,7 +2,7 @@
 parsing and service-id extraction. All are built-in Spark SQL expressions, so
 they stay inside whole-stage code generation."""
 
-from hostpulse.functions.names import archive_service_id, wire_service_id
+from hostpulse.functions.names import archive_service_id, extract_service_id, wire_service_id
 from hostpulse.functions.numbers import double_or_null, int_or_null, long_or_null
 from hostpulse.functions.time import (
     floor_to,
@@ -15,6 +15,7 @@ from hostpulse.functions.time import (
 __all__ = [
     "archive_service_id",
     "double_or_null",
+    "extract_service_id",
     "floor_to",
     "int_or_null",
     "long_or_null",

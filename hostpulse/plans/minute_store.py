@@ -21,6 +21,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,8 +105,20 @@ def commit_rows(spark: SparkSession, root: str, new_rows: DataFrame, applied: It
         return seq
     base = done[-1] if done else -1
     current = _day_versions(spark, root, base) if base >= 0 else {}
-    days = _touched_days(new_rows)
-    staged = rollups.regroup(new_rows.select(*VIEW_COLUMNS)).select(*VIEW_COLUMNS)
+    # The new rows are folded once and kept for both the day listing and the
+    # write; they are a rollup, far smaller than the samples behind them.
+    staged = rollups.regroup(new_rows.select(*VIEW_COLUMNS)).select(*VIEW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _commit(spark, root, staged, applied, seq, current)
+    finally:
+        staged.unpersist()
+
+
+def _commit(
+    spark: SparkSession, root: str, staged: DataFrame, applied: Iterable[int], seq: int, current: dict[int, int]
+) -> int:
+    """Write the touched days of commit ``seq`` and then its record."""
+    days = _touched_days(staged)
     old_paths = [_day_path(root, d, s) for d, s in current.items() if d in set(days)]
     parts = [staged]
     if old_paths:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,3 +94,14 @@ def archive_samples(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.raise_error(F.concat(F.lit("invalid archive line: "), F.coalesce(F.col(line_col), F.lit("<null>"))))
     )
     return parsed.where(check).select("service_id", "ts", "cpu", "ram_total", "ram_free", "disk_total", "disk_free")
+
+
+def convert_archive(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Backfill the CSV sample log at ``dst`` (created when absent) from the
+    JSON-lines archive files at ``src``. Any invalid line fails the job, which
+    then appends nothing. Returns the converted samples (lazily, from ``src``)."""
+    from hostpulse.sinks.sample_log import append_sample_log
+
+    samples = archive_samples(spark.read.text(src), "value")
+    append_sample_log(samples, dst)
+    return samples

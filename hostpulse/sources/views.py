@@ -48,3 +48,16 @@ def scan_batch_view(spark: SparkSession, *paths: str) -> DataFrame:
 def scan_speed_view(spark: SparkSession, *paths: str) -> DataFrame:
     """Read speed-layout Parquet (directories or globs) as a view."""
     return from_speed_layout(spark.read.parquet(*paths))
+
+
+def scan_views(spark: SparkSession, paths: str | list[str], layout: str) -> DataFrame:
+    """Read stored views from directories or ``*.parquet`` globs, in the
+    ``'batch'`` or ``'speed'`` layout, as the common view shape. The two
+    layouts cannot be read in one pass (their columns clash), so read each
+    with its own call and stack the results with ``union_views``."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if layout == "batch":
+        return scan_batch_view(spark, *paths)
+    if layout == "speed":
+        return scan_speed_view(spark, *paths)
+    raise ValueError(f"layout must be 'batch' or 'speed', not {layout!r}")

@@ -51,3 +51,41 @@ def test_no_python_in_plans(spark, data_root, name, fn):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text, (name, node)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_stored_view_reads_prune_days(spark, scratch):
+    import os
+
+    from hostpulse.operators import rollups
+    from hostpulse.plans import lambda_store
+    from hostpulse.schemas import SAMPLE_SCHEMA
+    from pyspark.sql import types as T
+
+    schema = T.StructType([*SAMPLE_SCHEMA.fields, T.StructField("ingest_batch", T.LongType())])
+    rows = [(1, 86400 * d + 30, 0.5, 1.0, 1.0, 1.0, 1.0, 0) for d in range(5)]
+    store = os.path.join(scratch, "store")
+    _, path = lambda_store.refresh_batch_view(spark.createDataFrame(rows, schema), store)
+    view = lambda_store.read_view_version(spark, path, 2 * 86400, 2 * 86400 + 3599)
+    text = plan_text(view)
+    assert "PartitionFilters" in text and "day" in text.split("PartitionFilters")[1].splitlines()[0]
+    assert [r.bucket_ts for r in view.collect()] == [2 * 86400]
+    assert rollups.minute_rollup(spark.createDataFrame(rows, schema)).count() == 5
+
+
+def test_inventory_helpers(spark, scratch):
+    import os
+
+    from hostpulse.functions import extract_service_id
+    from hostpulse.sources import archive, sample_log, views
+
+    names = spark.createDataFrame([("svc-3",), ("12",)], "service_name string")
+    assert [r.service_id for r in extract_service_id(names, "archive").collect()] == [3, None]
+    assert [r.service_id for r in extract_service_id(names, "wire").collect()] == [None, 12]
+    src = os.path.join(scratch, "archive.jsonl")
+    with open(src, "w") as f:
+        f.write('{"serviceName": "svc-7", "Timestamp": 60, "CPU": 0.5, "RAM": {"Total": 1, "Free": 2}, "Disk": {"Total": 3, "Free": 4}}\n')
+    dst = os.path.join(scratch, "log")
+    archive.convert_archive(spark, src, dst)
+    assert [tuple(r) for r in sample_log.scan_samples_strict(spark, dst).collect()] == [(7, 60, 0.5, 1.0, 2.0, 3.0, 4.0)]
+    with pytest.raises(ValueError):
+        views.scan_views(spark, dst, "minute")
