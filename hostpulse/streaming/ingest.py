@@ -93,3 +93,10 @@ def read_recent_log(spark: SparkSession, store: str, after_batch: int | None = N
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/quarantine")
 
+
+
+def refresh_store(spark: SparkSession, store: str, upto: int | None = None, incremental: bool = True) -> tuple[int, str]:
+    """Refresh the store's batch view from its own master log, by default
+    incrementally from the newest earlier version; the master log is
+    partitioned by ``ingest_batch``, so only the new batches are read."""
+    return lambda_store.refresh_batch_view(read_master_log(spark, store), store, upto, incremental=incremental)

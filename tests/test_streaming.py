@@ -96,3 +96,31 @@ def test_wire_second_view_stream(spark, scratch):
 def test_samples_schema_is_shared():
     assert [f.name for f in SAMPLE_SCHEMA.fields] == list(SAMPLE_COLUMNS)
     assert isinstance(SAMPLE_SCHEMA["ts"].dataType, T.LongType)
+
+
+def test_lambda_pipeline_end_to_end(spark, scratch):
+    """Datagrams flow through the ingest stream into the logs, the speed stream
+    keeps the per-second deltas, batch refreshes publish versions; the served
+    minute view and its report stay the same before and after each refresh."""
+    from hostpulse.operators import serving
+
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    # Three arrivals of datagrams; the third repeats earlier ones, arriving late.
+    arrivals = [CASES[:8], CASES[8:], CASES[:5]]
+    sent = None
+    for i, cases in enumerate(arrivals):
+        df = _land_datagrams(spark, landing, cases, 1000 * i)
+        sent = df if sent is None else sent.unionByName(df)
+        run(ingest.stream_ingest(spark, landing, store, os.path.join(scratch, "cp-ingest"), TO_END))
+        run(views.stream_speed_view(spark, f"{store}/recent", store, os.path.join(scratch, "cp-speed"), TO_END))
+    want = rows_of(rollups.minute_rollup(wire.wire_samples(sent)))
+    report = None
+    for h in (-1, 0, 2):
+        if h >= 0:
+            ingest.refresh_store(spark, store, upto=h)
+        served = lambda_store.lambda_minute_view(spark, store, upto=h)
+        assert rows_of(served) == want
+        got = [tuple(r) for r in serving.all_services_report(served).collect()]
+        assert report is None or got == report
+        report = got
+    assert ingest.read_recent_log(spark, store).count() == 0
