@@ -16,7 +16,6 @@ from hostpulse.functions.time import floor_to, parse_dmy_hm, resolve_range
 from hostpulse.schemas import (
     DEFAULT_REPORT_SERVICES,
     METRICS,
-    REPORT_VALUE_COLUMNS,
     avg_col,
     peak_col,
     sum_col,
@@ -244,5 +243,3 @@ def service_totals_raw(view: DataFrame, keys: Sequence[str]) -> DataFrame:
     aggs.append(F.sum("sample_count").cast("bigint").alias("sample_count"))
     return view.groupBy(*keys).agg(*aggs)
 
-
-REPORT_OUTPUT = ("service_id",) + REPORT_VALUE_COLUMNS

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from hostpulse.operators import rollups
 from hostpulse.plans import lambda_store, minute_store
 from hostpulse.schemas import SAMPLE_SCHEMA, VIEW_COLUMNS
-from hostpulse.sinks import exports, publish
+from hostpulse.sinks import exports
 from hostpulse.sources import views
 
 SCHEMA = T.StructType([*SAMPLE_SCHEMA.fields, T.StructField("ingest_batch", T.LongType())])
