@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def sort_by_time(view: DataFrame) -> DataFrame:
@@ -13,8 +14,13 @@ def sort_by_time(view: DataFrame) -> DataFrame:
 
 
 def sort_by_service(view: DataFrame) -> DataFrame:
-    """Ascending service, then bucket start: the batch file's order."""
-    return view.orderBy("service_id", "bucket_ts")
+    """Ascending service, then bucket start: the batch file's order.
+
+    A stored view may hold copies of a row. Range partitioning sends equal sort
+    keys to one task, so a per-row tie-breaker is added: it lets a key with
+    very many copies spread over several tasks, and since copies are identical
+    the visible order is the same."""
+    return view.orderBy("service_id", "bucket_ts", F.monotonically_increasing_id())
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
