@@ -45,12 +45,19 @@ def stream_speed_view(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Keep the store's per-second speed view current from the recent log."""
+    """Keep the store's per-second speed view current from the recent log.
+
+    Each micro-batch adds one run of small files; with ``compact_every`` the
+    runs are folded into one compacted view after every that many
+    micro-batches, so readers open few files however long the stream runs."""
     source = recent_log_stream(spark, recent_dir, max_files_per_trigger)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         lambda_store.write_speed_deltas(df, store, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            lambda_store.compact_speed(spark, store)
 
     writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

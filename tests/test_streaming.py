@@ -124,3 +124,13 @@ def test_lambda_pipeline_end_to_end(spark, scratch):
         assert report is None or got == report
         report = got
     assert ingest.read_recent_log(spark, store).count() == 0
+
+
+def test_speed_stream_compacts_as_it_goes(spark, scratch):
+    data = samples(spark, seed=23)
+    recent = os.path.join(scratch, "recent")
+    store = os.path.join(scratch, "store")
+    land(data, recent, list(range(10)))
+    run(views.stream_speed_view(spark, recent, store, os.path.join(scratch, "cp"), TO_END, 2, compact_every=2))
+    assert os.listdir(os.path.join(store, "speed_compacted"))
+    assert rows_of(lambda_store.read_speed_view(spark, store)) == rows_of(rollups.second_rollup(data))
