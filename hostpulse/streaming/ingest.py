@@ -1,6 +1,8 @@
 """Continuous ingest of wire datagrams into the CSV sample logs.
 
-Each micro-batch is one arrival batch, numbered by its micro-batch id. Its
+Each micro-batch is one arrival batch, numbered by its micro-batch id plus
+the offset recorded for the stream's checkpoint (see ``batch_base``), so a
+new checkpoint continues the numbering instead of reusing it. Its
 ingestable datagrams are appended as CSV to the master log and then to the
 recent log, both under ``ingest_batch=<id>``, and the datagrams that cannot be
 ingested go with their payload and the reason to the quarantine. Each directory is written
@@ -19,7 +21,7 @@ from hostpulse.plans import lambda_store
 from hostpulse.schemas import SAMPLE_COLUMNS
 from hostpulse.sinks import storage
 from hostpulse.sources import sample_log, wire
-from hostpulse.streaming._common import DATAGRAM_SCHEMA, read_files, with_trigger
+from hostpulse.streaming._common import DATAGRAM_SCHEMA, batch_base, read_files, with_trigger
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -68,12 +70,18 @@ def stream_ingest(
     """Start the ingest stream over datagram files (``recv_id, recv_ts,
     payload``) arriving in ``landing``."""
     source = read_files(spark, landing, "parquet", DATAGRAM_SCHEMA, max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, store, bid)).option(
+    base = batch_base(spark, store, checkpoint, lambda: _next_arrival_batch(spark, store))
+    writer = source.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, store, base + bid)).option(
         "checkpointLocation", checkpoint
     )
     return with_trigger(writer, trigger).start()
 
 
+def _next_arrival_batch(spark: SparkSession, store: str) -> int:
+    seen = [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, f"{store}/master") if d.startswith("ingest_batch=")]
+    return max(seen) + 1 if seen else 0
+
+
 def read_master_log(spark: SparkSession, store: str) -> DataFrame:
     """The master log: every ingested sample with its ``ingest_batch``."""
     return sample_log.scan_samples(spark, f"{store}/master")

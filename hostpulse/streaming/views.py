@@ -26,7 +26,7 @@ from hostpulse.operators import rollups
 from hostpulse.plans import lambda_store, minute_store
 from hostpulse.schemas import SAMPLE_COLUMNS
 from hostpulse.sources import sample_log, wire
-from hostpulse.streaming._common import DATAGRAM_SCHEMA, read_files, with_trigger
+from hostpulse.streaming._common import DATAGRAM_SCHEMA, batch_base, read_files, with_trigger
 from hostpulse.streaming.ingest import _batch_dir, _write_once
 
 
@@ -53,9 +53,10 @@ def stream_speed_view(
     runs are folded into one compacted view after every that many
     micro-batches, so readers open few files however long the stream runs."""
     source = recent_log_stream(spark, recent_dir, max_files_per_trigger)
+    base = batch_base(spark, store, checkpoint, lambda: _next_run(spark, store))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        lambda_store.write_speed_deltas(df, store, batch_id)
+        lambda_store.write_speed_deltas(df, store, base + batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             lambda_store.compact_speed(spark, store)
 
@@ -75,9 +76,10 @@ def stream_minute_view(
     merges its rows' minute rollup into the minutes it touches, as commit
     number ``batch id``, which a replay finds already in place."""
     source = recent_log_stream(spark, recent_dir, max_files_per_trigger)
+    base = batch_base(spark, minute_root, checkpoint, lambda: _next_commit(spark, minute_root))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        minute_store.commit_rows(spark, minute_root, rollups.minute_rollup(df), applied=(), seq=batch_id)
+        minute_store.commit_rows(spark, minute_root, rollups.minute_rollup(df), applied=(), seq=base + batch_id)
 
     writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
@@ -110,12 +112,23 @@ def stream_wire_second_view(
 ) -> StreamingQuery:
     """Keep the per-second speed view current straight from datagram files."""
     source = read_files(spark, landing, "parquet", DATAGRAM_SCHEMA, max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(lambda df, bid: wire_batch_to_speed(df, store, bid)).option(
+    base = batch_base(spark, store, checkpoint, lambda: _next_run(spark, store))
+    writer = source.writeStream.foreachBatch(lambda df, bid: wire_batch_to_speed(df, store, base + bid)).option(
         "checkpointLocation", checkpoint
     )
     return with_trigger(writer, trigger).start()
 
 
+def _next_run(spark: SparkSession, store: str) -> int:
+    runs = lambda_store.speed_runs(spark, store)
+    return runs[-1] + 1 if runs else 0
+
+
+def _next_commit(spark: SparkSession, minute_root: str) -> int:
+    done = minute_store.commits(spark, minute_root)
+    return done[-1] + 1 if done else 0
+
+
 def read_minute_view(spark: SparkSession, minute_root: str) -> DataFrame:
     view = minute_store.read_minute_store(spark, minute_root)
     if view is None:

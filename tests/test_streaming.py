@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostpulse.operators import rollups
-from hostpulse.plans import lambda_store
+from hostpulse.plans import lambda_store, minute_store
 from hostpulse.schemas import SAMPLE_COLUMNS, SAMPLE_SCHEMA, VIEW_COLUMNS
 from hostpulse.sinks.sample_log import append_sample_log
 from hostpulse.sources import wire
@@ -134,3 +134,35 @@ def test_speed_stream_compacts_as_it_goes(spark, scratch):
     run(views.stream_speed_view(spark, recent, store, os.path.join(scratch, "cp"), TO_END, 2, compact_every=2))
     assert os.listdir(os.path.join(store, "speed_compacted"))
     assert rows_of(lambda_store.read_speed_view(spark, store)) == rows_of(rollups.second_rollup(data))
+
+
+def test_streams_after_a_backfill_or_with_a_new_checkpoint_lose_nothing(spark, scratch):
+    data = samples(spark, seed=24)
+    store, minutes = os.path.join(scratch, "store"), os.path.join(scratch, "minutes")
+    recent_a, recent_b = os.path.join(scratch, "recent-a"), os.path.join(scratch, "recent-b")
+    old = data.where("ingest_batch < 4")
+    # The stores already hold run 0 and commit 0 before any stream starts.
+    lambda_store.backfill_speed_runs(old, store)
+    minute_store.init_minute_store(spark, minutes, rollups.minute_rollup(old))
+    land(data, recent_a, [4, 5, 6])
+    run(views.stream_speed_view(spark, recent_a, store, os.path.join(scratch, "cp-speed-1"), TO_END))
+    run(views.stream_minute_view(spark, recent_a, minutes, os.path.join(scratch, "cp-min-1"), TO_END))
+    # A second stream with its own checkpoint over other files.
+    land(data, recent_b, [7, 8, 9])
+    run(views.stream_speed_view(spark, recent_b, store, os.path.join(scratch, "cp-speed-2"), TO_END))
+    run(views.stream_minute_view(spark, recent_b, minutes, os.path.join(scratch, "cp-min-2"), TO_END))
+    assert rows_of(lambda_store.read_speed_view(spark, store)) == rows_of(rollups.second_rollup(data))
+    assert rows_of(views.read_minute_view(spark, minutes)) == rows_of(rollups.minute_rollup(data))
+
+
+def test_ingest_with_a_new_checkpoint_continues_the_batch_numbers(spark, scratch):
+    landing_a, landing_b = os.path.join(scratch, "landing-a"), os.path.join(scratch, "landing-b")
+    store = os.path.join(scratch, "store")
+    first = _land_datagrams(spark, landing_a, CASES[:6], 0)
+    run(ingest.stream_ingest(spark, landing_a, store, os.path.join(scratch, "cp-1"), TO_END))
+    second = _land_datagrams(spark, landing_b, CASES[6:], 100)
+    run(ingest.stream_ingest(spark, landing_b, store, os.path.join(scratch, "cp-2"), TO_END))
+    want = sorted(tuple(r) for r in wire.wire_samples(first.unionByName(second)).collect())
+    master = ingest.read_master_log(spark, store)
+    assert sorted(tuple(r) for r in master.select(*SAMPLE_COLUMNS).collect()) == want
+    assert sorted(r[0] for r in master.select("ingest_batch").distinct().collect()) == [0, 1]
