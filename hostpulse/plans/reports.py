@@ -110,10 +110,12 @@ def preview_sample_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_batch_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored batch-layout view, renamed by meaning into the view shape."""
     return minute_view(spark, tables_dir)
 
 
 def scan_speed_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored speed-layout view in the view shape, with a NULL CPU peak."""
     return second_view(spark, tables_dir)
 
 
@@ -220,14 +222,17 @@ def report_request_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capacity_gib_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw RAM and disk byte readings of the host agents in GiB."""
     return counters.capacity_gib(read_table(spark, tables_dir, "host_counters"))
 
 
 def cpu_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """System-mode CPU share between consecutive tick-counter readings."""
     return counters.cpu_share(read_table(spark, tables_dir, "host_counters"))
 
 
 def counters_to_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Telemetry samples derived from raw host readings, as agents send them."""
     return counters.counters_to_samples(read_table(spark, tables_dir, "host_counters"))
 
 
