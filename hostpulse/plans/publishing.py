@@ -108,8 +108,9 @@ def lambda_minute_view_job(
 
 
 def compact_speed_deltas_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Write the per-arrival-batch speed deltas of the samples as separate runs,
-    then compact all runs into one per-second view and return it."""
+    """Write the speed deltas of the samples, one per service, second and
+    arrival batch, as the speed layer does, then compact all stored deltas
+    into one per-second view and return it."""
     store = _out(spark, store, "telemetry-store")
     lambda_store.backfill_speed_runs(read_table(spark, tables_dir, "samples"), store)
     path = lambda_store.compact_speed(spark, store)
