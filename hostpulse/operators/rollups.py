@@ -75,6 +75,25 @@ def second_rollup(samples: DataFrame, extra_keys: Sequence[str] = ()) -> DataFra
     )
 
 
+def samples_as_view_rows(samples: DataFrame) -> DataFrame:
+    """Each sample as a one-sample per-second view row: its values as sums and
+    peaks, and a count of 1 when it carries a service id (0 otherwise, as the
+    speed layer counts)."""
+    cols = [F.col("service_id"), F.col("ts").alias("bucket_ts")]
+    for m in METRICS:
+        cols += [F.col(m).cast("double").alias(sum_col(m)), F.col(m).cast("double").alias(peak_col(m))]
+    cols.append(F.when(F.col("service_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("sample_count"))
+    return samples.select(*cols)
+
+
+def merge_samples_into_speed_view(samples: DataFrame, old: DataFrame) -> DataFrame:
+    """The per-second rollup of ``samples`` merged into the speed view ``old``,
+    in one aggregation: sums, maxima and counts are associative, so the
+    samples enter as one-row views and a single shuffle folds both sides. The
+    result equals ``merge_views(second_rollup(samples), old)``."""
+    return regroup(samples_as_view_rows(samples).unionByName(old.select(*VIEW_COLUMNS))).select(*VIEW_COLUMNS)
+
+
 def bucket_minute(samples: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Every sample, unchanged, tagged with the start of its minute."""
     return samples.withColumn("bucket_ts", minute_start(ts_col))

@@ -44,7 +44,7 @@ def speed_view_export_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     root = _out(spark, out_dir, "speed-export")
     rows = sample_log.parse_sample_lines(read_table(spark, tables_dir, "log_lines"))
     old = views.from_speed_layout(read_table(spark, tables_dir, "second_view"))
-    merged = rollups.merge_views(rollups.second_rollup(rows), old).select(*VIEW_COLUMNS)
+    merged = rollups.merge_samples_into_speed_view(rows, old)
     exports.write_speed_layout(merged, root)
     return exports.read_export(spark, root)
 

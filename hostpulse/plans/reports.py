@@ -64,8 +64,7 @@ def second_rollup_by_batch_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def merge_speed_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-second delta of the samples merged into the stored speed view."""
-    delta = rollups.second_rollup(samples(spark, tables_dir))
-    return rollups.merge_views(delta, second_view(spark, tables_dir)).select(*VIEW_COLUMNS)
+    return rollups.merge_samples_into_speed_view(samples(spark, tables_dir), second_view(spark, tables_dir))
 
 
 def union_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:

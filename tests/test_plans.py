@@ -89,3 +89,9 @@ def test_inventory_helpers(spark, scratch):
     assert [tuple(r) for r in sample_log.scan_samples_strict(spark, dst).collect()] == [(7, 60, 0.5, 1.0, 2.0, 3.0, 4.0)]
     with pytest.raises(ValueError):
         views.scan_views(spark, dst, "minute")
+
+
+def test_merging_samples_into_a_view_shuffles_once(spark, data_root):
+    text = plan_text(reports.merge_speed_views_job(spark, f"{data_root}/sf0.01"))
+    assert text.count("hashpartitioning(") == 1
+    assert "partial_sum" in text and "partial_max" in text
