@@ -52,7 +52,12 @@ def parse_archive(lines: DataFrame, line_col: str = "line") -> DataFrame:
     the typed sample columns and ``valid``."""
     staged = spread(lines).withColumn("_j", F.from_json(F.col(line_col), _ARCHIVE_SCHEMA, _JSON_OPTIONS))
     j = F.col("_j")
-    name = F.when(j.isNotNull() & _name_is_text(F.col(line_col), j["serviceName"]), j["serviceName"])
+    line = F.col(line_col)
+    # Spark's JSON reader keeps fields read before a syntax error and ignores
+    # text after the first value; a line is one JSON object only when its
+    # keys can be listed and nothing follows the closing brace.
+    is_object = F.json_object_keys(line).isNotNull() & F.regexp_replace(line, r"\s+$", "").endswith("}")
+    name = F.when(j.isNotNull() & is_object & _name_is_text(line, j["serviceName"]), j["serviceName"])
     service_id = archive_service_id(name)
     values = {
         "ts": j["Timestamp"],
@@ -62,7 +67,7 @@ def parse_archive(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "disk_total": j["Disk"]["Total"],
         "disk_free": j["Disk"]["Free"],
     }
-    valid = j.isNotNull() & j["_corrupt"].isNull() & service_id.isNotNull()
+    valid = j.isNotNull() & j["_corrupt"].isNull() & is_object & service_id.isNotNull()
     for c in values.values():
         valid = valid & c.isNotNull()
     return staged.select(

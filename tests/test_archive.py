@@ -24,6 +24,7 @@ INVALID = [
     '{"serviceName": "svc-1", "Timestamp": 1.5, "CPU": 0.1, "RAM": {"Total": 1, "Free": 2}, "Disk": {"Total": 3, "Free": 4}}',
     '{"serviceName": "svc-1", "Timest',
     "",
+    '{"serviceName": "svc-1", "Timestamp": 1, "CPU": 0.1, "RAM": {"Total": 1, "Free": 2}, "Disk": {"Total": 3, "Free": 4}} junk',
 ]
 
 
@@ -38,6 +39,7 @@ def test_names_and_ids(spark):
     assert got[2] == ("a-b-3", None) and got[3] == ("12", None)
     assert got[4] == (None, None)
     assert got[7] == (None, None)
+    assert got[1 + len(INVALID)] == (None, None)
 
 
 def test_invalid_lines(spark):
