@@ -66,10 +66,23 @@ def stream_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Start the ingest stream over datagram files (``recv_id, recv_ts,
-    payload``) arriving in ``landing``."""
-    source = read_files(spark, landing, "parquet", DATAGRAM_SCHEMA, max_files_per_trigger)
+    """Start the ingest stream over datagram files arriving in ``landing``:
+    Parquet files of ``recv_id, recv_ts, payload`` (``fmt='parquet'``) or text
+    files with one received payload per line (``fmt='text'``, where the
+    receive id and time are unknown and left NULL)."""
+    if fmt == "parquet":
+        source = read_files(spark, landing, "parquet", DATAGRAM_SCHEMA, max_files_per_trigger)
+    elif fmt == "text":
+        lines = read_files(spark, landing, "text", None, max_files_per_trigger)
+        source = lines.select(
+            F.lit(None).cast("bigint").alias("recv_id"),
+            F.lit(None).cast("timestamp").alias("recv_ts"),
+            F.col("value").alias("payload"),
+        )
+    else:
+        raise ValueError(f"fmt must be 'parquet' or 'text', not {fmt!r}")
     base = batch_base(spark, store, checkpoint, lambda: _next_arrival_batch(spark, store))
     writer = source.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, store, base + bid)).option(
         "checkpointLocation", checkpoint

@@ -50,3 +50,36 @@ def test_report_from_views_equals_report_from_samples(spark, rows, cut):
     got = [tuple(r) for r in serving.service_report(served, -300, 500, services=None).collect()]
     want = [tuple(r) for r in serving.service_report(direct, -300, 500, services=None).collect()]
     assert got == want
+
+
+bound_text = st.one_of(
+    st.builds(
+        lambda d, m, y, h, mi, sep, pad: (
+            f"{pad}{d:0{len(str(d))}d}/{m}/{y:04d}{sep}{h}:{mi:02d}{pad}"
+        ),
+        st.integers(0, 32),
+        st.integers(0, 13),
+        st.integers(1, 9999),
+        st.integers(0, 25),
+        st.integers(0, 61),
+        st.sampled_from([" ", "  ", "\t", "-", ""]),
+        st.sampled_from(["", " ", "\t"]),
+    ),
+    st.text(alphabet="0123456789/: -", max_size=18),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(bound_text, min_size=1, max_size=40))
+def test_column_and_driver_bound_parsers_agree(spark, texts):
+    from hostpulse.functions import parse_bound, parse_dmy_hm
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_dmy_hm("t")).collect()]
+    want = []
+    for t in texts:
+        try:
+            want.append(parse_bound(t))
+        except ValueError:
+            want.append(None)
+    assert got == want

@@ -166,3 +166,18 @@ def test_ingest_with_a_new_checkpoint_continues_the_batch_numbers(spark, scratch
     master = ingest.read_master_log(spark, store)
     assert sorted(tuple(r) for r in master.select(*SAMPLE_COLUMNS).collect()) == want
     assert sorted(r[0] for r in master.select("ingest_batch").distinct().collect()) == [0, 1]
+
+
+def test_ingest_reads_text_landing_files(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    os.makedirs(landing)
+    # One payload per line; a blank line stands for an empty datagram.
+    payloads = [p for p in CASES if "\n" not in p]
+    with open(os.path.join(landing, "part-0.txt"), "w") as f:
+        f.write("\n".join(payloads) + "\n")
+    run(ingest.stream_ingest(spark, landing, store, os.path.join(scratch, "cp"), TO_END, fmt="text"))
+    frame = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    want = sorted(tuple(r) for r in wire.wire_samples(frame).collect())
+    got = ingest.read_master_log(spark, store).select(*SAMPLE_COLUMNS).collect()
+    assert sorted(tuple(r) for r in got) == want
+    assert ingest.read_quarantine(spark, store).count() == frame.count() - len(want)
