@@ -61,3 +61,20 @@ def test_failed_backfill_appends_nothing(spark, scratch):
         append_sample_log(archive.archive_samples(frame(spark, VALID + INVALID[:1])), log)
     assert sorted(f for f in os.listdir(log) if not f.startswith("_")) == [f for f in before if not f.startswith("_")]
     assert sample_log.scan_samples_strict(spark, log).count() == 2
+
+
+def test_archive_rules_match_sql_on_odd_lines(spark):
+    from pathlib import Path
+
+    import duckdb
+    import pandas as pd
+
+    sql_dir = Path(__file__).resolve().parents[1] / "hostpulse" / "plans" / "sql"
+    texts = VALID + INVALID
+    con = duckdb.connect()
+    con.register("archive_lines", pd.DataFrame({"line_id": range(len(texts)), "line": texts}))
+    df = frame(spark, texts)
+    want_invalid = sorted(r[0] for r in con.execute((sql_dir / "invalid_archive_lines.sql").read_text()).fetchall())
+    assert sorted(r.line_id for r in archive.invalid_archive_lines(df).collect()) == want_invalid
+    want_ids = sorted(con.execute((sql_dir / "archive_service_ids.sql").read_text()).fetchall())
+    assert sorted(tuple(r) for r in archive.archive_service_ids(df).collect()) == want_ids
