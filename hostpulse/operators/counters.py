@@ -11,7 +11,8 @@ two levels instead: readings are first collapsed into distinct readings with a
 repeat count (a group of identical copies becomes one row), then paired with
 ``lead`` inside (service, hour) partitions, and the last reading of each hour
 is paired with the first reading of the next hour that has readings through a
-small one-row-per-hour table.
+one-row-per-hour table, which is itself bridged in blocks of hours, so no task
+holds more than one hour of readings or one block of hours.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ _BYTE_COLUMNS = (
     ("disk_free", "disk_free_bytes"),
 )
 _READING = ("ts", "system_ticks", "total_ticks") + tuple(b for _, b in _BYTE_COLUMNS)
-# Pairing partitions: readings of one service within one hour.
+# Pairing partitions: readings of one service within one hour; hours are
+# bridged in blocks of 1,000 (about six weeks).
 PAIR_SPAN_SECONDS = 3600
+SPANS_PER_BLOCK = 1000
 
 
 def _gib(c: Column) -> Column:
@@ -53,7 +56,29 @@ def _order_key(prefix: str = "") -> Column:
     return F.struct(*parts)
 
 
-def _intervals(counters: DataFrame) -> DataFrame:
+def _next_first(firsts: DataFrame, spans_per_block: int) -> DataFrame:
+    """For each (service, span) holding readings, the first reading of the next
+    span of that service that holds readings (NULL for the last one).
+
+    Spans are grouped into blocks of ``spans_per_block``: the next span inside
+    a block comes from a window over that block, and the last span of a block
+    takes the first reading of the next non-empty block from a window over
+    one row per block. No task holds more than one block of spans or one row
+    per block of a service's history."""
+    blocked = firsts.withColumn("block", F.floor(F.col("span") / F.lit(spans_per_block)))
+    in_block = Window.partitionBy("service_id", "block").orderBy("span")
+    within = blocked.withColumn("bridge", F.lead("first").over(in_block))
+    block_firsts = blocked.groupBy("service_id", "block").agg(F.min_by("first", F.col("span")).alias("bfirst"))
+    next_block = Window.partitionBy("service_id").orderBy("block")
+    block_bridges = block_firsts.select("service_id", "block", F.lead("bfirst").over(next_block).alias("next_block"))
+    ends = within.where(F.col("bridge").isNull()).drop("bridge").join(block_bridges, ["service_id", "block"], "left")
+    ends = ends.withColumnRenamed("next_block", "bridge")
+    return within.where(F.col("bridge").isNotNull()).unionByName(ends).select("service_id", "span", "bridge")
+
+
+def _intervals(
+    counters: DataFrame, span_seconds: int = PAIR_SPAN_SECONDS, spans_per_block: int = SPANS_PER_BLOCK
+) -> DataFrame:
     """One row per interval between consecutive readings of a service:
     ``service_id, ts`` of the earlier reading, its ticks, the later reading's
     ticks and bytes, and ``copies``: how many times that interval occurs."""
@@ -61,20 +86,17 @@ def _intervals(counters: DataFrame) -> DataFrame:
         counters.select("service_id", *_READING)
         .groupBy("service_id", *_READING)
         .agg(F.count(F.lit(1)).alias("k"))
-        .withColumn("span", F.floor(F.col("ts") / F.lit(PAIR_SPAN_SECONDS)))
+        .withColumn("span", F.floor(F.col("ts") / F.lit(span_seconds)))
         .withColumn("okey", _order_key())
     )
     reading = F.struct(*[F.col(c) for c in _READING])
     w = Window.partitionBy("service_id", "span").orderBy("okey")
     paired = distinct.withColumn("nxt", F.lead(reading).over(w))
 
-    # First reading of every (service, span), and for each span the first
-    # reading of the next span holding readings of that service.
+    # The last reading of a span continues with the first reading of the next
+    # span of its service that holds readings.
     firsts = distinct.groupBy("service_id", "span").agg(F.min_by(reading, F.col("okey")).alias("first"))
-    nxt_span = Window.partitionBy("service_id").orderBy("span")
-    bridges = firsts.select(
-        "service_id", "span", F.lead("first").over(nxt_span).alias("bridge")
-    )
+    bridges = _next_first(firsts, spans_per_block)
     last_rows = paired.where(F.col("nxt").isNull()).drop("nxt")
     last_rows = last_rows.join(bridges, ["service_id", "span"], "left").withColumnRenamed("bridge", "nxt")
     inner_rows = paired.where(F.col("nxt").isNotNull())

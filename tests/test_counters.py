@@ -72,3 +72,27 @@ def test_capacity(spark):
     rows = [(1, 1, None, None, GIB, None, 3 * GIB // 2, 0)]
     got = counters.capacity_gib(spark.createDataFrame(rows, SCHEMA)).first()
     assert tuple(got) == (1, 1, 1.0, None, 1.5, 0.0)
+
+
+@pytest.mark.parametrize("seed", [14, 15])
+def test_pairing_across_many_spans_and_blocks(spark, seed):
+    from hostpulse.operators.counters import _intervals
+
+    rows = _random_readings(seed, n=300)
+    df = spark.createDataFrame(rows, SCHEMA)
+    # Spans of one minute in blocks of three, so that readings cross many
+    # span and block edges, some of them after gaps.
+    small = _intervals(df, span_seconds=60, spans_per_block=3)
+    default = _intervals(df)
+    cols = ["service_id", "ts", "sys0", "tot0", "sys1", "tot1", "copies"]
+
+    def rows_of(d):
+        return sorted((tuple(r) for r in d.select(*cols).collect()), key=lambda r: [(v is None, v) for v in r])
+
+    assert rows_of(small) == rows_of(default)
+    got = sorted(
+        (tuple(r) for r in counters._expand(counters._cpu(small)).select("service_id", "ts", "cpu").collect()),
+        key=lambda r: [(v is None, v) for v in r],
+    )
+    want = sorted(((r[0], r[1], r[2]) for r in brute_force(rows)), key=lambda r: [(v is None, v) for v in r])
+    assert got == want
