@@ -190,8 +190,14 @@ def speed_range_report_job(
 def lambda_range_report_job(
     spark: SparkSession, tables_dir: str, start: int | str = LAMBDA_REPORT_WINDOW[0], end: int | str = LAMBDA_REPORT_WINDOW[1]
 ) -> DataFrame:
-    """The range report over the batch and speed views seen as one minute view."""
-    served = rollups.serving_view(minute_view(spark, tables_dir), second_view(spark, tables_dir))
+    """The range report over the batch and speed views seen as one minute view.
+
+    The range on minute starts is also stated on the speed view's raw seconds,
+    so that both Parquet scans read only the rows in range."""
+    lo, hi = resolve_range(start, end)
+    first, last = -(-lo // 60) * 60, (hi // 60) * 60 + 59
+    speed = second_view(spark, tables_dir).where(F.col("bucket_ts").between(first, last))
+    served = rollups.serving_view(minute_view(spark, tables_dir), speed)
     return serving.service_report(served, start, end)
 
 

@@ -95,3 +95,10 @@ def test_merging_samples_into_a_view_shuffles_once(spark, data_root):
     text = plan_text(reports.merge_speed_views_job(spark, f"{data_root}/sf0.01"))
     assert text.count("hashpartitioning(") == 1
     assert "partial_sum" in text and "partial_max" in text
+
+
+def test_lambda_report_reads_both_views_by_range(spark, data_root):
+    text = plan_text(reports.lambda_range_report_job(spark, f"{data_root}/sf0.01"))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 2
+    assert all("GreaterThanOrEqual(timestamp," in line and "LessThanOrEqual(timestamp," in line for line in pushed)
