@@ -209,6 +209,13 @@ def request_reports(
     blocks fold back into exact per-request totals. The work grows with the
     view and with the number of requests, not with the product of the two."""
     valid = parse_range_requests(requests).where(F.col("error").isNull())
+    # One small aggregate over the requests bounds the view to the span they
+    # cover, as a literal range that reaches the view's Parquet scan.
+    earliest, latest = valid.agg(F.min("start_ts"), F.max("end_ts")).first()
+    if earliest is None:
+        view = view.where(F.lit(False))
+    else:
+        view = view.where(F.col("bucket_ts").between(int(earliest), int(latest)))
     bounds = valid.select(
         "request_id",
         _ceil_to(F.col("start_ts"), MINUTE).alias("_lo"),

@@ -102,3 +102,9 @@ def test_lambda_report_reads_both_views_by_range(spark, data_root):
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert len(pushed) == 2
     assert all("GreaterThanOrEqual(timestamp," in line and "LessThanOrEqual(timestamp," in line for line in pushed)
+
+
+def test_request_batch_reads_only_the_requested_span(spark, data_root):
+    text = plan_text(reports.report_request_batch_job(spark, f"{data_root}/sf0.01"))
+    scans = [line for line in text.splitlines() if "PushedFilters" in line and "timestamp" in line]
+    assert scans and all("GreaterThanOrEqual(timestamp," in line for line in scans)
