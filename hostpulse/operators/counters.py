@@ -67,13 +67,17 @@ def _next_first(firsts: DataFrame, spans_per_block: int) -> DataFrame:
     per block of a service's history."""
     blocked = firsts.withColumn("block", F.floor(F.col("span") / F.lit(spans_per_block)))
     in_block = Window.partitionBy("service_id", "block").orderBy("span")
-    within = blocked.withColumn("bridge", F.lead("first").over(in_block))
-    block_firsts = blocked.groupBy("service_id", "block").agg(F.min_by("first", F.col("span")).alias("bfirst"))
+    within = blocked.withColumns(
+        {"bridge": F.lead("first").over(in_block), "block_start": F.lag(F.lit(1)).over(in_block).isNull()}
+    )
     next_block = Window.partitionBy("service_id").orderBy("block")
-    block_bridges = block_firsts.select("service_id", "block", F.lead("bfirst").over(next_block).alias("next_block"))
-    ends = within.where(F.col("bridge").isNull()).drop("bridge").join(block_bridges, ["service_id", "block"], "left")
-    ends = ends.withColumnRenamed("next_block", "bridge")
-    return within.where(F.col("bridge").isNotNull()).unionByName(ends).select("service_id", "span", "bridge")
+    block_bridges = within.where("block_start").select(
+        "service_id", "block", F.lead("first").over(next_block).alias("next_block")
+    )
+    # Every span joins its block's one bridge row; the spans are already
+    # partitioned by (service, block), so only the small side moves.
+    joined = within.join(block_bridges, ["service_id", "block"], "left")
+    return joined.select("service_id", "span", F.coalesce("bridge", "next_block").alias("bridge"))
 
 
 def _intervals(
@@ -81,7 +85,12 @@ def _intervals(
 ) -> DataFrame:
     """One row per interval between consecutive readings of a service:
     ``service_id, ts`` of the earlier reading, its ticks, the later reading's
-    ticks and bytes, and ``copies``: how many times that interval occurs."""
+    ticks and bytes, and ``copies``: how many times that interval occurs.
+
+    The plan is a single pass: collapse copies, pair within (service, span)
+    windows, take each span's first reading from the same window, and join
+    every reading with the one-row-per-span bridge table, which is
+    partitioned like the readings."""
     distinct = (
         counters.select("service_id", *_READING)
         .groupBy("service_id", *_READING)
@@ -91,40 +100,32 @@ def _intervals(
     )
     reading = F.struct(*[F.col(c) for c in _READING])
     w = Window.partitionBy("service_id", "span").orderBy("okey")
-    paired = distinct.withColumn("nxt", F.lead(reading).over(w))
-
-    # The last reading of a span continues with the first reading of the next
-    # span of its service that holds readings.
-    firsts = distinct.groupBy("service_id", "span").agg(F.min_by(reading, F.col("okey")).alias("first"))
+    paired = distinct.withColumns(
+        {"nxt": F.lead(reading).over(w), "span_start": F.lag(F.lit(1)).over(w).isNull()}
+    )
+    firsts = paired.where("span_start").select("service_id", "span", reading.alias("first"))
     bridges = _next_first(firsts, spans_per_block)
-    last_rows = paired.where(F.col("nxt").isNull()).drop("nxt")
-    last_rows = last_rows.join(bridges, ["service_id", "span"], "left").withColumnRenamed("bridge", "nxt")
-    inner_rows = paired.where(F.col("nxt").isNotNull())
-    linked = inner_rows.unionByName(last_rows)
+    linked = paired.join(bridges, ["service_id", "span"], "left").withColumn(
+        "nxt", F.coalesce(F.col("nxt"), F.col("bridge"))
+    )
 
     # Copies of one reading are consecutive: k copies give k-1 intervals from a
     # reading to its own copy, then one interval to the next distinct reading.
-    to_self = linked.where(F.col("k") > 1).select(
-        "service_id",
-        "ts",
-        F.col("system_ticks").alias("sys0"),
-        F.col("total_ticks").alias("tot0"),
-        F.col("system_ticks").alias("sys1"),
-        F.col("total_ticks").alias("tot1"),
-        *[F.col(b).alias(b) for _, b in _BYTE_COLUMNS],
-        (F.col("k") - 1).alias("copies"),
-    )
-    to_next = linked.where(F.col("nxt").isNotNull()).select(
-        "service_id",
-        "ts",
-        F.col("system_ticks").alias("sys0"),
-        F.col("total_ticks").alias("tot0"),
-        F.col("nxt.system_ticks").alias("sys1"),
-        F.col("nxt.total_ticks").alias("tot1"),
-        *[F.col("nxt." + b).alias(b) for _, b in _BYTE_COLUMNS],
-        F.lit(1).cast("bigint").alias("copies"),
-    )
-    return to_self.unionByName(to_next)
+    def interval(later: str | None, copies: Column) -> Column:
+        src = (lambda c: F.col(c)) if later is None else (lambda c: F.col(f"{later}.{c}"))
+        return F.struct(
+            F.col("system_ticks").alias("sys0"),
+            F.col("total_ticks").alias("tot0"),
+            src("system_ticks").alias("sys1"),
+            src("total_ticks").alias("tot1"),
+            *[src(b).alias(b) for _, b in _BYTE_COLUMNS],
+            copies.cast("bigint").alias("copies"),
+        )
+
+    to_self = F.when(F.col("k") > 1, interval(None, F.col("k") - 1))
+    to_next = F.when(F.col("nxt").isNotNull(), interval("nxt", F.lit(1)))
+    both = F.filter(F.array(to_self, to_next), lambda x: x.isNotNull())
+    return linked.select("service_id", "ts", F.explode(both).alias("iv")).select("service_id", "ts", "iv.*")
 
 
 def _cpu(intervals: DataFrame) -> DataFrame:
