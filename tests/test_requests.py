@@ -56,3 +56,26 @@ def test_rejected_requests_keep_text_and_reason(spark):
     df = spark.createDataFrame(reqs, "request_id bigint, start_text string, end_text string")
     got = sorted(tuple(r) for r in serving.rejected_requests(df).collect())
     assert got == [(2, "1/3/2026 2:00", "1/3/2026 1:00", "order"), (3, "30/2/2026 0:00", "1/3/2026 1:00", "format")]
+
+
+def test_hourly_coverage_counts_minutes_once_and_samples_again(spark):
+    from hostpulse.schemas import VIEW_SCHEMA
+
+    row = (1, 3600 + 60, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 2)
+    rows = [row, row, (1, 3600 + 120, *row[2:-1], 3), (1, 7200, *row[2:-1], 1), (2, 3600, *row[2:-1], 5)]
+    got = sorted(tuple(r) for r in serving.hourly_coverage(spark.createDataFrame(rows, VIEW_SCHEMA)).collect())
+    assert got == [(1, 3600, 2, 7), (1, 7200, 1, 1), (2, 3600, 1, 5)]
+
+
+def test_report_from_samples_with_unaligned_bounds(spark, tmp_path):
+    from hostpulse.plans import reports
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice([1, 2, 3, 4, 5]), 1000 + rnd.randint(0, 3000), rnd.randint(0, 64) / 64, 1.0, 1.0, 1.0, 1.0, 0) for _ in range(600)]
+    schema = "service_id int, ts bigint, cpu double, ram_total double, ram_free double, disk_total double, disk_free double, ingest_batch bigint"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "samples.parquet"))
+    full = rollups.minute_rollup(spark.read.parquet(str(tmp_path / "samples.parquet")))
+    for lo, hi in ((1001, 1001), (1019, 2459), (1080, 1140), (999, 4100), (2000, 2059)):
+        got = [tuple(r) for r in reports.report_from_samples_job(spark, str(tmp_path), lo, hi).collect()]
+        want = [tuple(r) for r in serving.service_report(full, lo, hi).collect()]
+        assert got == want, (lo, hi)
