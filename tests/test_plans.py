@@ -108,3 +108,9 @@ def test_request_batch_reads_only_the_requested_span(spark, data_root):
     text = plan_text(reports.report_request_batch_job(spark, f"{data_root}/sf0.01"))
     scans = [line for line in text.splitlines() if "PushedFilters" in line and "timestamp" in line]
     assert scans and all("GreaterThanOrEqual(timestamp," in line for line in scans)
+
+
+def test_speed_report_pushes_its_range(spark, data_root):
+    text = plan_text(reports.speed_range_report_job(spark, f"{data_root}/sf0.01"))
+    assert "GreaterThanOrEqual(timestamp,1772408700)" in text and "LessThanOrEqual(timestamp,1772410500)" in text
+    assert "In(serviceName, [1,2,3,4])" in text
