@@ -9,7 +9,6 @@ adding to it. Nothing here deletes a path it did not create in the same run.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -112,20 +111,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared working folder of the cluster, from ``spark.checkpoint.dir``.
 
-    On a local master without that setting a private temporary folder is made
-    and recorded in the session, so that later jobs of the session share it; a
-    cluster must name a shared folder instead."""
+    Without that setting the folder lies in the warehouse, which the driver and
+    every executor share as well."""
     sc = spark.sparkContext
-    conf = spark.conf.get(_WORK_CONF, None) or sc.getConf().get(_WORK_CONF, None)
-    if conf:
-        return conf.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return str(current).rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"set {_WORK_CONF} to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="hostpulse-work-"))
-    return str(sc.getCheckpointDir()).rstrip("/")
+    conf = spark.conf.get(_WORK_CONF, None) or sc.getConf().get(_WORK_CONF, None) or sc.getCheckpointDir()
+    return str(conf or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
