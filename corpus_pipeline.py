@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostpulse.llm import bpe, exact_dedup, source_mixing, toxicity
+from hostpulse.llm import bpe, exact_dedup, jaccard_join, source_mixing, toxicity
 from hostpulse.llm.jobs import cycled_weights, toxicity_classifier, word_tokenizer
 from hostpulse.llm.staging import stage
 from hostpulse.plans.tables import read_table
@@ -24,6 +24,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of texts that are three quarters alike."""
+    return jaccard_join.drop_similar(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their weights."""
     return source_mixing.repeat_copies(source_mixing.mix_sources(docs, cycled_weights(docs)))
@@ -37,6 +42,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
     ("source mix", mix_sources),
     ("token ids", encode),
 ]

@@ -82,8 +82,9 @@ def drop_copies(documents: DataFrame, support: float = 0.001) -> DataFrame:
     )
     for winners in (F.broadcast(frequent), stage(again, "repeated-digests")):
         whole = whole.join(winners.select("digest", "keep"), "digest", "left").where(stays).drop("keep")
-    repeated = stage(
-        rows.groupBy("digest", "doc_id", "n_chars").count().where("count > 1").select("digest").distinct(), "repeated-rows"
-    )
-    once = whole.join(repeated, "digest", "left_anti").select("document.*")
-    return once.unionAll(whole.join(repeated, "digest", "left_semi").dropDuplicates(["digest"]).select("document.*"))
+    repeated = rows.groupBy("digest", "doc_id", "n_chars").count().where("count > 1").select("digest").distinct()
+    repeated = stage(repeated, "repeated-rows")
+    if repeated.isEmpty():
+        return whole.select("document.*")
+    once = whole.join(repeated, "digest", "left_anti")
+    return once.unionAll(whole.join(repeated, "digest", "left_semi").dropDuplicates(["digest"]).select(*once.columns)).select("document.*")

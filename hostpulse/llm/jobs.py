@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostpulse.llm import bpe, exact_dedup, fingerprints, source_mixing, token_lengths, toxicity, url_filter, warc
+from hostpulse.llm import bpe, exact_dedup, fingerprints, jaccard_join, source_mixing, token_lengths, toxicity, url_filter, warc
 from hostpulse.plans.tables import read_table
 from hostpulse.sinks import storage
 
@@ -47,6 +47,11 @@ def toxicity_classifier(documents: DataFrame, labels: DataFrame) -> toxicity.Cla
     return toxicity.fit(documents.where(learnable), labels.where(learnable))
 
 
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are linked by texts that are three quarters alike."""
+    return jaccard_join.similar_components(read_table(spark, tables_dir, "documents"))
+
+
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are equal but for white space, and which of them stays."""
     return exact_dedup.duplicate_groups(read_table(spark, tables_dir, "documents"))
