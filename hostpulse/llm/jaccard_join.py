@@ -6,10 +6,13 @@ few shingles in any common order, and a text belongs to the region of each of
 its own. Frequent shingles come last in that order, so a passage that many texts
 quote draws no region around itself.
 
+A text enters a few more regions than that takes, so similar texts share several,
+and those that meet others in too few regions drop out at once.
+
 Within the regions pivots do the work. Each text is compared with the pivot it
 shares most regions with; those within the radius are linked through it, and no
 pair of them has to be looked at again. Regions whose texts are all connected are
-finished, the others get new pivots, as long as that links more texts. The pairs
+finished, the others get new pivots, as long as that settles many more pairs. The pairs
 that remain are narrowed down by size, by the triangle inequality over distances
 to a common pivot, and by the number of shared regions, and compared one by one.
 
@@ -32,8 +35,12 @@ from hostpulse.llm.staging import stage
 
 #: Tasks that the texts around one frequent shingle are spread over.
 SPREAD = 64
-#: Pairs for each text of an unfinished region that are compared without new pivots.
+#: Open pairs for each entry of a region that are narrowed down without new pivots.
 FEW_PAIRS = 4
+#: Share of a set's shingles that draws additional regions.
+MORE_REGIONS = 0.08
+#: Ids that are sent to every task; more are joined by a shuffle.
+FEW_IDS = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,6 +63,12 @@ def _set_id(shingle_set: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingle_set.tobytes())).view(np.int64))
 
 
+def _shared_regions(n: int) -> int:
+    """Regions that a set of ``n`` shingles shares at least with a similar one
+    whose regions don't end before its own."""
+    return max(1, int(MORE_REGIONS * n))
+
+
 def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
     """A row per document (``doc_id``, ``n_shingles``, ``set_id``), and rows with
     ``shingle`` and ``uses`` for what is frequent within a batch of texts."""
@@ -95,7 +108,8 @@ def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarra
                     continue
                 seen.add(set_id)
                 is_late = np.isin(found, late, assume_unique=True, kind="sort") if len(late) else np.zeros(len(found), bool)
-                first = np.argsort(is_late, kind="stable")[: len(found) + 1 - -(-percent * len(found) // 100)]
+                beyond = -(-percent * len(found) // 100) - _shared_regions(len(found))
+                first = np.argsort(is_late, kind="stable")[: len(found) - max(0, beyond)]
                 regions.append(found[first])
                 spreads.append(is_late[first] * np.int32(1 + set_id % SPREAD))
                 ids.append(np.full(len(first), set_id))
@@ -109,23 +123,54 @@ def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarra
     return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id").distinct(), "regions")
 
 
-def _sets(documents: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """``set_id``, ``n`` and ``shingles`` of one document of each class."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in batched(batches):
-            sets = [shingles(text, words) for text in texts]
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "n", "shingles"])
-
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(classes.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
-    return stage(texts.mapInArrow(read, "set_id long, n long, shingles array<long>").dropDuplicates(["set_id"]), "sets")
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``one``, ``other``) with both sizes and the ``overlap``."""
-    one, other = (sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns]) for side in ("one", "other"))
-    both = pairs.join(one, F.col("one") == F.col("one_set_id")).join(other, F.col("other") == F.col("other_set_id"))
-    return both.select("one", "other", "one_n", "other_n", F.size(F.array_intersect("one_shingles", "other_shingles")).alias("overlap"))
+def _meeting_often(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` without the sets that meet others in fewer regions than a
+    similar one would share. What is left of a region may be a single set, so
+    this goes on until few drop out."""
+    fewest = F.greatest(F.lit(1), F.floor(F.lit(MORE_REGIONS) * F.ceil(percent * F.col("n") / 100)))
+    before = None
+    while True:
+        often = members.groupBy("set_id", "n").count().where(F.col("count") >= fewest).select("set_id")
+        members = members.join(often, "set_id")
+        shared = members.groupBy("region").count().where("count > 1").select("region")
+        members = stage(members.join(shared, "region").select("region", "set_id", "n", "root"), "members")
+        left = members.count()
+        if before is not None and left > 0.9 * before:
+            return members
+        before = left
+
+
+class _Comparison:
+    """Overlaps of chosen pairs, read from the texts of one document per set."""
+
+    def __init__(self, documents: DataFrame, listed: DataFrame, words: int) -> None:
+        self._texts = documents.select(F.col("doc_id").cast("long"), "text")
+        self._listed = listed.where("doc_id is not null")
+        self._words = words
+
+    def _sets(self, wanted: DataFrame) -> DataFrame:
+        words = self._words
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, texts in batched(batches):
+                sets = [(i, shingles(text, words)) for i, text in zip(ids.to_pylist(), texts)]
+                sets = [x for x in sets if _set_id(x[1]) == x[0]]  # a repeated doc_id may have another text
+                columns = [pa.array([i for i, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
+
+        chosen = stage(self._listed.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-ids")
+        chosen = F.broadcast(chosen) if chosen.count() <= FEW_IDS else chosen
+        texts = self._texts.join(chosen, "doc_id").select("set_id", "text")
+        return stage(texts.mapInArrow(read, "set_id long, shingles array<long>"), "sets")
+
+    def overlaps(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (``one``, ``other``) with both sizes and the ``overlap``."""
+        pairs = stage(pairs, "pairs")
+        sets = self._sets(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct())
+        one, other = (sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in ("one", "other"))
+        both = pairs.join(one, "one").join(other, "other")
+        overlap = F.size(F.array_intersect("one_set", "other_set"))
+        return both.select("one", "other", F.size("one_set").alias("one_n"), F.size("other_set").alias("other_n"), overlap.alias("overlap"))
 
 
 def similar_components(documents: DataFrame, percent: int = 75, words: int = 5, frequent: float = 0.001) -> DataFrame:
@@ -139,20 +184,20 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
     often = read.where("shingle is not null").groupBy("shingle").agg(F.sum("uses").alias("uses"))
     often = often.where(F.col("uses") >= frequent * listed.count()).select("shingle").toArrow()["shingle"].to_numpy()
 
-    members = _regions(documents, words, percent, np.sort(often))
-    wanted = members.select("set_id").distinct()
-    classes = listed.where("doc_id is not null").join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = _sets(documents, stage(classes, "compared-classes"), words)
+    sizes = listed.groupBy("set_id").agg(F.first("n_shingles").alias("n"))
+    members = _regions(documents, words, percent, np.sort(often)).join(sizes, "set_id").withColumn("root", F.col("set_id"))
+    members = _meeting_often(members, percent)
+    compared = _Comparison(documents, listed, words)
 
     enough = (100 + percent) * F.col("overlap") >= percent * (F.col("one_n") + F.col("other_n"))
     distance = 1 - F.col("overlap") / (F.col("one_n") + F.col("other_n") - F.col("overlap"))
-    members = stage(members.join(sets.select("set_id", "n"), "set_id").withColumn("root", F.col("set_id")), "members")
-    links, to_pivot, turn = None, None, 0
+    links, to_pivot, turn, before = None, None, 0, None
     while True:
-        members, pairs, texts = _unfinished(members)
-        if pairs <= FEW_PAIRS * texts:
+        members, pairs, entries = _unfinished(members)
+        if pairs <= FEW_PAIRS * entries or (before and pairs > 0.7 * before):
             break
-        tried = stage(_compared(_pivot_pairs(members, turn), sets).withColumn("distance", distance).withColumn("linked", enough), "pivot-distances")
+        before = pairs
+        tried = stage(compared.overlaps(_pivot_pairs(members, turn)).withColumn("distance", distance).withColumn("linked", enough), "pivot-distances")
         to_pivot = to_pivot or tried.select(F.col("one").alias("set_id"), F.col("other").alias("pivot"), "distance")
         found = tried.where("linked").select("one", "other")
         if found.isEmpty():
@@ -161,7 +206,7 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
         members = _with_roots(members, connected_components(links))
         turn += 1
     if pairs:
-        rest = _compared(_remaining_pairs(members, to_pivot, percent), sets).where(enough).select("one", "other")
+        rest = compared.overlaps(_remaining_pairs(members, to_pivot, percent)).where(enough).select("one", "other")
         links = links.unionAll(rest) if links else rest
     if links is None:
         return listed.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -196,7 +241,8 @@ def _pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
     with. Pivots are drawn anew in each turn, alike in all regions."""
     draw = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("draw"), F.col("set_id").alias("pivot"), F.col("root").alias("pivot_root"))
     pivots = members.groupBy("region").agg(F.min(draw).alias("drawn")).select("region", "drawn.pivot", "drawn.pivot_root")
-    met = members.join(pivots, "region").where("root != pivot_root").groupBy("set_id", "pivot").count()
+    met = members.join(pivots, "region").where("root != pivot_root").groupBy("set_id", "n", "pivot").count()
+    met = met.where(F.col("count") >= MORE_REGIONS * F.col("n"))
     return met.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("other")).withColumnRenamed("set_id", "one")
 
 
@@ -217,7 +263,7 @@ def _remaining_pairs(members: DataFrame, to_pivot: DataFrame | None, percent: in
 
     def beyond(n: Column) -> Column:
         """Shingles of a set that draw no region."""
-        return F.ceil(percent * n / 100) - 1
+        return F.greatest(F.lit(0), F.ceil(percent * n / 100) - F.greatest(F.lit(1), F.floor(MORE_REGIONS * n)))
 
     most = F.col("count") + F.greatest(beyond(F.col("one_n")), beyond(F.col("other_n")))
     met = met.where((100 + percent) * most >= percent * (F.col("one_n") + F.col("other_n")))
