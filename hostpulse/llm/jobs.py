@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostpulse.llm import bpe, exact_dedup, fingerprints, jaccard_join, source_mixing, token_lengths, toxicity, url_filter, warc
+from hostpulse.llm import bpe, exact_dedup, fingerprints, jaccard_join, source_mixing, suffix_dedup, token_lengths, toxicity, url_filter, warc
 from hostpulse.plans.tables import read_table
 from hostpulse.sinks import storage
 
@@ -76,6 +76,12 @@ def fingerprint_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
 
 
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings that occur elsewhere."""
+    left = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_lengths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens left at every context limit."""
     return token_lengths.length_histogram(read_table(spark, tables_dir, "documents"), word_tokenizer())
