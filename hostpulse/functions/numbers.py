@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from hostpulse.functions._cols import as_col
 
 # Optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def int_or_null(text: Column | str) -> Column:

@@ -204,7 +204,8 @@ def lambda_minute_view(
     arrival batches up to at most ``upto``, plus the speed deltas of every later
     arrival batch moved to minute starts. Sums and counts add, peaks take the
     maximum and are floored at 0, so each sample counts exactly once. With
-    bounds, only days and seconds that can fall in [lo, hi] are read."""
+    bounds, only days and seconds that can fall in [lo, hi] are read, and the
+    result holds the minutes that start in that range."""
     covered = [h for h in batch_versions(spark, store) if h <= upto]
     parts = []
     after = None
@@ -219,14 +220,28 @@ def lambda_minute_view(
         parts.append(moved)
     if not parts:
         raise FileNotFoundError(f"no batch version or speed data under {store}")
-    return rollups.merge_views(*parts, floor_peaks=True).select(*VIEW_COLUMNS)
+    view = rollups.merge_views(*parts, floor_peaks=True).select(*VIEW_COLUMNS)
+    if lo is not None and hi is not None:
+        view = view.where(F.col("bucket_ts").between(lo, hi))
+    return view
+
+
+def claim_run(spark: SparkSession, store: str, owner: str) -> int:
+    """The speed run that ``owner`` writes, which no other owner gets."""
+
+    def next_run() -> int:
+        runs = speed_runs(spark, store)
+        return runs[-1] + 1 if runs else 0
+
+    return storage.claim_number(spark, _root(store, SPEED), owner, next_run)
 
 
-def backfill_speed_runs(samples: DataFrame, store: str, run_id: int = 0) -> list[int]:
+def backfill_speed_runs(samples: DataFrame, store: str, run_id: int | None = None) -> list[int]:
     """Run the speed layer over a whole sample log in one Spark job: the
     per-second deltas of every arrival batch, kept apart by ``ingest_batch``,
-    are published together as run ``run_id``. Readers select arrival batches
-    by that column, so one run serves them all; a rerun finds the run complete
-    and adds nothing. Returns the runs now stored."""
-    write_speed_deltas(samples, store, run_id)
-    return speed_runs(samples.sparkSession, store)
+    are published together as one run. Readers select arrival batches by that
+    column, so one run serves them all; a rerun finds the run complete and adds
+    nothing. Returns the runs now stored."""
+    spark = samples.sparkSession
+    write_speed_deltas(samples, store, claim_run(spark, store, "backfill") if run_id is None else run_id)
+    return speed_runs(spark, store)

@@ -2,17 +2,16 @@
 
 Layout under a store root::
 
-    day=<d>/v=<seq>/          the minutes of UTC day d as of commit seq
-    _commits/<seq>            commit record: the arrival batches applied so far
-
-Commit ``seq`` rewrites only the days its new rows touch (copy-on-write per
-day): for each touched day it reads that day's newest file set, merges the new
-rows in (sums and counts add, peaks take the maximum) and writes the day anew
-under ``v=<seq>``. Untouched days are not read or written. A commit becomes
-visible when its record is written, after every day of it is in place;
-readers take, per day, the newest file set whose seq is committed. Re-running
-a commit finds its days and record in place and does nothing more, and
-arrival batches already recorded are never applied twice.
+    day=<d>/v=<attempt>/      a file set with the minutes of UTC day d
+    _commits/<seq>            commit record
+
+A commit rewrites only the days its new rows touch (copy-on-write per day): it
+reads each such day's current file set, merges the new rows in (sums and counts
+add, peaks take the maximum) and writes the day anew, in folders that no other
+attempt uses. Its record then names the current file set of every day, the
+arrival batches applied so far and the last micro-batch of every stream, so one
+small file tells a reader what to open, files of an attempt that was cut short
+are never read, and nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -42,45 +41,25 @@ def commits(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n) for n in storage.list_files(spark, f"{root}/{_COMMITS}") if n.isdigit())
 
 
-def applied_batches(spark: SparkSession, root: str) -> set[int]:
+def _newest(spark: SparkSession, root: str) -> tuple[int, dict]:
+    """Number and record of the newest commit; -1 for an empty store."""
     done = commits(spark, root)
     if not done:
-        return set()
-    record = storage.read_marker(spark, f"{root}/{_COMMITS}/{_seq_name(done[-1])}")
-    return set(json.loads(record or "{}").get("applied", []))
-
-
-def _day_versions(spark: SparkSession, root: str, upto_seq: int) -> dict[int, int]:
-    """Per stored day, the newest seq not above ``upto_seq`` that has a complete
-    file set."""
-    out: dict[int, int] = {}
-    for day_dir in storage.list_dirs(spark, root):
-        if not day_dir.startswith("day="):
-            continue
-        day = int(day_dir[4:])
-        seqs = [
-            int(v[2:])
-            for v in storage.list_dirs(spark, f"{root}/{day_dir}")
-            if v.startswith("v=") and int(v[2:]) <= upto_seq
-        ]
-        seqs = [s for s in seqs if storage.is_complete(spark, f"{root}/{day_dir}/v={_seq_name(s)}")]
-        if seqs:
-            out[day] = max(seqs)
-    return out
-
-
-def _day_path(root: str, day: int, seq: int) -> str:
-    return f"{root}/day={day}/v={_seq_name(seq)}"
+        return -1, {"applied": [], "days": {}, "streams": {}}
+    return done[-1], json.loads(storage.read_marker(spark, f"{root}/{_COMMITS}/{_seq_name(done[-1])}"))
+
+
+def applied_batches(spark: SparkSession, root: str) -> set[int]:
+    return set(_newest(spark, root)[1]["applied"])
 
 
 def read_minute_store(spark: SparkSession, root: str, days: Iterable[int] | None = None) -> DataFrame | None:
     """The committed minute view (optionally only the given days)."""
-    done = commits(spark, root)
-    if not done:
+    seq, record = _newest(spark, root)
+    if seq < 0:
         return None
-    current = _day_versions(spark, root, done[-1])
-    wanted = set(days) if days is not None else None
-    paths = [_day_path(root, d, s) for d, s in sorted(current.items()) if wanted is None or d in wanted]
+    wanted = None if days is None else {str(d) for d in days}
+    paths = [f"{root}/{folder}" for d, folder in sorted(record["days"].items()) if wanted is None or d in wanted]
     if not paths:
         return spark.createDataFrame([], VIEW_SCHEMA)
     return spark.read.parquet(*paths).select(*VIEW_COLUMNS)
@@ -97,61 +76,65 @@ def _touched_days(rows: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in days.collect())
 
 
-def commit_rows(spark: SparkSession, root: str, new_rows: DataFrame, applied: Iterable[int], seq: int | None = None) -> int:
-    """Merge minute-view rows into the store as commit ``seq`` (default: next)."""
-    done = commits(spark, root)
-    seq = (done[-1] + 1 if done else 0) if seq is None else int(seq)
-    if seq in done:
-        return seq
-    base = done[-1] if done else -1
-    current = _day_versions(spark, root, base) if base >= 0 else {}
+def commit_rows(
+    spark: SparkSession, root: str, new_rows: DataFrame, applied: Iterable[int] = (), stream: tuple[str, int] | None = None
+) -> int:
+    """Merge minute-view rows into the store and return the commit's number.
+
+    ``applied`` are the arrival batches that the rows come from. ``stream`` names
+    a stream and its micro-batch; one that was committed before adds nothing."""
+    before, record = _newest(spark, root)
+    if stream and record["streams"].get(stream[0], -1) >= stream[1]:
+        return before
     # The new rows are folded once and kept for both the day listing and the
     # write; they are a rollup, far smaller than the samples behind them.
     staged = rollups.regroup(new_rows.select(*VIEW_COLUMNS)).select(*VIEW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _commit(spark, root, staged, applied, seq, current)
+        written = _write_days(spark, root, staged, record["days"])
     finally:
         staged.unpersist()
-
-
-def _commit(
-    spark: SparkSession, root: str, staged: DataFrame, applied: Iterable[int], seq: int, current: dict[int, int]
-) -> int:
-    """Write the touched days of commit ``seq`` and then its record."""
+    record = {
+        "applied": sorted({*record["applied"], *applied}),
+        "days": record["days"] | written,
+        "streams": record["streams"] | (dict([stream]) if stream else {}),
+    }
+    if not storage.write_marker(spark, f"{root}/{_COMMITS}/{_seq_name(before + 1)}", json.dumps(record)):
+        raise RuntimeError(f"another job committed to {root} meanwhile")
+    return before + 1
+
+
+def _write_days(spark: SparkSession, root: str, staged: DataFrame, current: dict[str, str]) -> dict[str, str]:
+    """Write the days that ``staged`` touches anew; returns their folders."""
     days = _touched_days(staged)
-    old_paths = [_day_path(root, d, s) for d, s in current.items() if d in set(days)]
-    parts = [staged]
+    if not days:
+        return {}
+    old_paths = [f"{root}/{current[str(d)]}" for d in days if str(d) in current]
+    merged = staged
     if old_paths:
-        parts.append(spark.read.parquet(*old_paths).select(*VIEW_COLUMNS))
-    merged = rollups.merge_views(*parts).select(*VIEW_COLUMNS) if len(parts) > 1 else staged
-    merged = merged.withColumn("day", _day(F.col("bucket_ts")))
-    pending = [d for d in days if not storage.is_complete(spark, _day_path(root, d, seq))]
-    if pending:
-        staging = f"{root}/_staging/{_seq_name(seq)}-{uuid.uuid4().hex[:8]}"
-        try:
-            # Range partitioning by day keeps each day in few files.
-            rows = merged.where(F.col("day").isin(pending)).repartitionByRange("day", "service_id", "bucket_ts")
-            rows.write.mode("errorifexists").partitionBy("day").parquet(staging)
-            for d in pending:
-                src = f"{staging}/day={d}"
-                if storage.exists(spark, src):
-                    storage.write_marker(spark, f"{src}/_SUCCESS")
-                    storage.rename(spark, src, _day_path(root, d, seq))
-        finally:
-            storage.remove_own(spark, staging)
-    record = json.dumps({"applied": sorted(set(applied_batches(spark, root)) | set(applied)), "days": days})
-    storage.write_marker(spark, f"{root}/{_COMMITS}/{_seq_name(seq)}", record)
-    return seq
+        merged = rollups.merge_views(staged, spark.read.parquet(*old_paths).select(*VIEW_COLUMNS)).select(*VIEW_COLUMNS)
+    attempt = uuid.uuid4().hex
+    staging = f"{root}/_staging/{attempt}"
+    folders = {str(d): f"day={d}/v={attempt}" for d in days}
+    try:
+        # Range partitioning by day keeps each day in few files.
+        rows = merged.withColumn("day", _day(F.col("bucket_ts"))).repartitionByRange("day", "service_id", "bucket_ts")
+        rows.write.mode("errorifexists").partitionBy("day").parquet(staging)
+        for day, folder in folders.items():
+            if not storage.rename(spark, f"{staging}/day={day}", f"{root}/{folder}"):
+                raise RuntimeError(f"could not move day {day} into {root}")
+    finally:
+        storage.remove_own(spark, staging)
+    return folders
 
 
 def init_minute_store(spark: SparkSession, root: str, view: DataFrame) -> int:
     """Load an existing minute view as the store's first commit."""
     if commits(spark, root):
         return commits(spark, root)[-1]
-    return commit_rows(spark, root, view, applied=(), seq=0)
+    return commit_rows(spark, root, view)
 
 
-def upsert_samples(spark: SparkSession, root: str, samples: DataFrame, seq: int | None = None) -> int | None:
+def upsert_samples(spark: SparkSession, root: str, samples: DataFrame) -> int | None:
     """Merge the minute rollup of the samples of arrival batches not yet
     applied; returns the commit seq, or None when there was nothing new."""
     present = sorted(int(r[0]) for r in samples.select("ingest_batch").distinct().collect() if r[0] is not None)
@@ -159,4 +142,4 @@ def upsert_samples(spark: SparkSession, root: str, samples: DataFrame, seq: int
     if not todo:
         return None
     fresh = samples.where(F.col("ingest_batch").isin(todo))
-    return commit_rows(spark, root, rollups.minute_rollup(fresh), applied=todo, seq=seq)
+    return commit_rows(spark, root, rollups.minute_rollup(fresh), applied=todo)

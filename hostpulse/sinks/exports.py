@@ -1,10 +1,10 @@
 """Exports of views in the two published Parquet layouts.
 
 The batch export is stored in service, then minute order; the speed export in
-time, then service order. Both are written as new complete versions of their
-root (see :mod:`hostpulse.sinks.publish`), which replaces what readers of the
-root see without deleting the previous files, and both refuse a root that
-holds any input file of the job.
+time, then service order. A target folder holds one export, so any Parquet reader
+can use it. A new one is written beside it and takes its place when complete; the
+previous one moves to ``_replaced`` beside the target. Both writers refuse a
+target that holds any input file of the job.
 """
 
 from __future__ import annotations
@@ -12,20 +12,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostpulse.operators.ordering import sort_by_service, sort_by_time
-from hostpulse.sinks.publish import publish, read_latest
+from hostpulse.sinks import storage
+from hostpulse.sinks.publish import refuse_own_inputs
 from hostpulse.sources.views import to_batch_layout, to_speed_layout
 
 
-def write_batch_layout(view: DataFrame, root: str, tag: str | None = None) -> str:
-    """Publish a minute view in the batch layout; returns the version path."""
-    return publish(to_batch_layout(sort_by_service(view)), root, tag)
+def _replace(df: DataFrame, target: str) -> str:
+    spark, target = df.sparkSession, target.rstrip("/")
+    refuse_own_inputs(df, target)
+    folder, name = target.rsplit("/", 1)
+    tag = f"{name}-{storage.new_tag()}"
+    staging, replaced = f"{folder}/_staging/{tag}", f"{folder}/_replaced/{tag}"
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+        had_one = storage.rename(spark, target, replaced) if storage.exists(spark, target) else False
+        if not storage.rename(spark, staging, target):
+            if had_one:
+                storage.rename(spark, replaced, target)
+            raise RuntimeError(f"could not replace {target}")
+    finally:
+        storage.remove_own(spark, staging)
+    return target
 
 
-def write_speed_layout(view: DataFrame, root: str, tag: str | None = None) -> str:
-    """Publish a per-second view in the speed layout; returns the version path."""
-    return publish(to_speed_layout(sort_by_time(view)), root, tag)
+def write_batch_layout(view: DataFrame, target: str) -> str:
+    """Export a minute view in the batch layout; returns the target."""
+    return _replace(to_batch_layout(sort_by_service(view)), target)
 
 
-def read_export(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete export under ``root``, in its published layout."""
-    return read_latest(spark, root)
+def write_speed_layout(view: DataFrame, target: str) -> str:
+    """Export a per-second view in the speed layout; returns the target."""
+    return _replace(to_speed_layout(sort_by_time(view)), target)
+
+
+def read_export(spark: SparkSession, target: str) -> DataFrame:
+    """An export in its published layout and order, which its first two columns
+    give."""
+    export = spark.read.parquet(target)
+    return export.orderBy(*export.columns[:2])

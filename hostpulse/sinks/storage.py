@@ -9,8 +9,10 @@ adding to it. Nothing here deletes a path it did not create in the same run.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -76,14 +78,31 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isFile())
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file; an existing marker is left as it is."""
+def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Create a small marker file; False when there is one, which stays as it is."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
-        return
+        return False
     out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    return True
+
+
+def claim_number(spark: SparkSession, store: str, owner: str, first_free: Callable[[], int]) -> int:
+    """The number under which ``owner``, such as one micro-batch of one stream,
+    writes to ``store``. The first call claims it, so that no other owner gets
+    it even if nothing is written; later calls, as of a replay, find it again."""
+    key = hashlib.sha1(owner.encode()).hexdigest()
+    claims = f"{store.rstrip('/')}/_claims"
+    recorded = read_marker(spark, f"{claims}/owners/{key}")
+    if recorded is not None:
+        return int(recorded)
+    number = first_free()
+    while not write_marker(spark, f"{claims}/numbers/{number}", key) and read_marker(spark, f"{claims}/numbers/{number}") != key:
+        number += 1
+    write_marker(spark, f"{claims}/owners/{key}", str(number))
+    return number
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostpulse.functions.names import archive_service_id
-from hostpulse.sources._spread import spread
 
 _PAIR = T.StructType([T.StructField("Total", T.DoubleType()), T.StructField("Free", T.DoubleType())])
 _ARCHIVE_SCHEMA = T.StructType(
@@ -50,13 +49,15 @@ def _name_is_text(line: Column, parsed_name: Column) -> Column:
 def parse_archive(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """All input columns plus ``service_name`` (NULL unless a JSON string),
     the typed sample columns and ``valid``."""
-    staged = spread(lines).withColumn("_j", F.from_json(F.col(line_col), _ARCHIVE_SCHEMA, _JSON_OPTIONS))
+    staged = lines.withColumn("_j", F.from_json(F.col(line_col), _ARCHIVE_SCHEMA, _JSON_OPTIONS))
     j = F.col("_j")
     line = F.col(line_col)
     # Spark's JSON reader keeps fields read before a syntax error and ignores
     # text after the first value; a line is one JSON object only when its
     # keys can be listed and nothing follows the closing brace.
     is_object = F.json_object_keys(line).isNotNull() & F.regexp_replace(line, r"\s+$", "").endswith("}")
+    # In brackets, a second object would be a second element or a syntax error.
+    is_object = is_object & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
     name = F.when(j.isNotNull() & is_object & _name_is_text(line, j["serviceName"]), j["serviceName"])
     service_id = archive_service_id(name)
     values = {

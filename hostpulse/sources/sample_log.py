@@ -24,15 +24,10 @@ from pyspark.sql import functions as F
 
 from hostpulse.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, double_or_null, int_or_null, long_or_null
 from hostpulse.schemas import METRICS, SAMPLE_COLUMNS
-from hostpulse.sources._spread import spread
 
 _FIELDS = 7
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    return spread(lines)
-
-
 def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
@@ -68,14 +63,13 @@ def line_is_valid(line: Column) -> Column:
 def parse_sample_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Lenient parse: one row per non-empty line, bad fields as NULL."""
     line = F.col(line_col)
-    return spread_lines(lines).where(F.length(line) > 0).select(*keep, *typed_fields(line))
+    return lines.where(F.length(line) > 0).select(*keep, *typed_fields(line))
 
 
 def _fail_on_invalid(lines: DataFrame, line_col: str) -> DataFrame:
     # A filter is never pruned away, so the check runs whatever columns the
     # caller selects. The partition-id term makes the filter nondeterministic,
     # which stops Catalyst from merging a caller's later filter in front of it.
-    lines = spread_lines(lines)
     line = F.col(line_col)
     check = F.when(line_is_valid(line), F.spark_partition_id() >= 0).otherwise(
         F.raise_error(F.concat(F.lit("invalid sample log line: "), F.coalesce(line, F.lit("<null>"))))
@@ -90,9 +84,14 @@ def strict_sample_lines(lines: DataFrame, line_col: str = "line", keep: Sequence
     return checked.select(*keep, *typed_fields(F.col(line_col)))
 
 
+def valid_sample_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Rows whose line the strict reader accepts, unchanged."""
+    return lines.where(line_is_valid(F.col(line_col)))
+
+
 def invalid_sample_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Rows whose line the strict reader would reject, unchanged."""
-    return spread_lines(lines).where(~line_is_valid(F.col(line_col)))
+    return lines.where(~line_is_valid(F.col(line_col)))
 
 
 def scan_samples(spark: SparkSession, *paths: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Continuous ingest of wire datagrams into the CSV sample logs.
 
-Each micro-batch is one arrival batch, numbered by its micro-batch id plus
-the offset recorded for the stream's checkpoint (see ``batch_base``), so a
-new checkpoint continues the numbering instead of reusing it. Its
+Each micro-batch is one arrival batch, under a number that it claims in the store
+(see ``claim_number``), so streams with different checkpoints can take turns. Its
 ingestable datagrams are appended as CSV to the master log and then to the
 recent log, both under ``ingest_batch=<id>``, and the datagrams that cannot be
 ingested go with their payload and the reason to the quarantine. Each directory is written
@@ -18,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostpulse.plans import lambda_store
-from hostpulse.schemas import SAMPLE_COLUMNS
+from hostpulse.schemas import METRICS
 from hostpulse.sinks import storage
 from hostpulse.sources import sample_log, wire
-from hostpulse.streaming._common import DATAGRAM_SCHEMA, batch_base, read_files, with_trigger
+from hostpulse.streaming._common import DATAGRAM_SCHEMA, micro_batch, read_files, with_trigger
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -38,7 +37,10 @@ def _write_once(df: DataFrame, target: str, fmt: str, options: dict[str, str] |
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         writer.save(staging)
-        storage.rename(spark, staging, target)
+        if storage.exists(spark, target):  # half made by a run that was stopped
+            storage.rename(spark, target, f"{staging}-incomplete")
+        if not storage.rename(spark, staging, target):
+            raise RuntimeError(f"could not move {staging} to {target}")
     finally:
         storage.remove_own(spark, staging)
 
@@ -48,7 +50,8 @@ def ingest_batch(datagrams: DataFrame, store: str, batch_id: int, payload_col: s
     decoded = wire.decode_wire(datagrams, payload_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = decoded.where(F.col("ingestable")).select(
-            F.col("service_name").cast("int").alias("service_id"), *SAMPLE_COLUMNS[1:]
+            # As float32, so that the log holds the number as it was sent.
+            F.col("service_name").cast("int").alias("service_id"), "ts", *[F.col(c).cast("float").alias(c) for c in METRICS]
         )
         csv = {"header": "false"}
         _write_once(valid, _batch_dir(f"{store}/master", batch_id), "csv", csv)
@@ -83,10 +86,12 @@ def stream_ingest(
         )
     else:
         raise ValueError(f"fmt must be 'parquet' or 'text', not {fmt!r}")
-    base = batch_base(spark, store, checkpoint, lambda: _next_arrival_batch(spark, store))
-    writer = source.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, store, base + bid)).option(
-        "checkpointLocation", checkpoint
-    )
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        number = storage.claim_number(spark, store, micro_batch(spark, checkpoint, batch_id), lambda: _next_arrival_batch(spark, store))
+        ingest_batch(df, store, number)
+
+    writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 

@@ -25,8 +25,9 @@ from hostpulse.functions.names import wire_service_id
 from hostpulse.operators import rollups
 from hostpulse.plans import lambda_store, minute_store
 from hostpulse.schemas import SAMPLE_COLUMNS
+from hostpulse.sinks import storage
 from hostpulse.sources import sample_log, wire
-from hostpulse.streaming._common import DATAGRAM_SCHEMA, batch_base, read_files, with_trigger
+from hostpulse.streaming._common import DATAGRAM_SCHEMA, micro_batch, read_files, with_trigger
 from hostpulse.streaming.ingest import _batch_dir, _write_once
 
 
@@ -53,10 +54,10 @@ def stream_speed_view(
     runs are folded into one compacted view after every that many
     micro-batches, so readers open few files however long the stream runs."""
     source = recent_log_stream(spark, recent_dir, max_files_per_trigger)
-    base = batch_base(spark, store, checkpoint, lambda: _next_run(spark, store))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        lambda_store.write_speed_deltas(df, store, base + batch_id)
+        run = lambda_store.claim_run(spark, store, micro_batch(spark, checkpoint, batch_id))
+        lambda_store.write_speed_deltas(df, store, run)
         if compact_every and (batch_id + 1) % compact_every == 0:
             lambda_store.compact_speed(spark, store)
 
@@ -73,13 +74,13 @@ def stream_minute_view(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep an updatable minute view current from the recent log: each trigger
-    merges its rows' minute rollup into the minutes it touches, as commit
-    number ``batch id``, which a replay finds already in place."""
+    merges its rows' minute rollup into the minutes it touches; the commit
+    records the micro-batch, so a replay adds nothing."""
     source = recent_log_stream(spark, recent_dir, max_files_per_trigger)
-    base = batch_base(spark, minute_root, checkpoint, lambda: _next_commit(spark, minute_root))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        minute_store.commit_rows(spark, minute_root, rollups.minute_rollup(df), applied=(), seq=base + batch_id)
+        stream = storage.qualify(spark, checkpoint), batch_id
+        minute_store.commit_rows(spark, minute_root, rollups.minute_rollup(df), stream=stream)
 
     writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
@@ -112,21 +113,12 @@ def stream_wire_second_view(
 ) -> StreamingQuery:
     """Keep the per-second speed view current straight from datagram files."""
     source = read_files(spark, landing, "parquet", DATAGRAM_SCHEMA, max_files_per_trigger)
-    base = batch_base(spark, store, checkpoint, lambda: _next_run(spark, store))
-    writer = source.writeStream.foreachBatch(lambda df, bid: wire_batch_to_speed(df, store, base + bid)).option(
-        "checkpointLocation", checkpoint
-    )
-    return with_trigger(writer, trigger).start()
-
-
-def _next_run(spark: SparkSession, store: str) -> int:
-    runs = lambda_store.speed_runs(spark, store)
-    return runs[-1] + 1 if runs else 0
 
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        wire_batch_to_speed(df, store, lambda_store.claim_run(spark, store, micro_batch(spark, checkpoint, batch_id)))
 
-def _next_commit(spark: SparkSession, minute_root: str) -> int:
-    done = minute_store.commits(spark, minute_root)
-    return done[-1] + 1 if done else 0
+    writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def read_minute_view(spark: SparkSession, minute_root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from hostpulse.operators import rollups
 from hostpulse.plans import lambda_store, minute_store
 from hostpulse.schemas import SAMPLE_SCHEMA, VIEW_COLUMNS
-from hostpulse.sinks import exports
+from hostpulse.sinks import exports, storage
 from hostpulse.sources import views
 
 SCHEMA = T.StructType([*SAMPLE_SCHEMA.fields, T.StructField("ingest_batch", T.LongType())])
@@ -31,19 +31,41 @@ def rows_of(df):
     return sorted(tuple(r) for r in df.select(*VIEW_COLUMNS).collect())
 
 
-def test_publish_is_idempotent_and_refuses_own_inputs(spark, scratch):
+def test_an_export_replaces_the_one_before_and_refuses_own_inputs(spark, scratch):
     root = os.path.join(scratch, "exports")
     view = rollups.minute_rollup(samples(spark))
-    first = exports.write_batch_layout(view, root, tag="a")
-    files = sorted(os.listdir(first))
-    assert exports.write_batch_layout(view, root, tag="a") == first
-    assert sorted(os.listdir(first)) == files
-    exports.write_batch_layout(view.where("service_id = 1"), root, tag="b")
+    exports.write_batch_layout(view, root)
+    exports.write_batch_layout(view, root)
+    assert spark.read.parquet(root).count() == view.count()
+    exports.write_batch_layout(view.where("service_id = 1"), root)
     assert exports.read_export(spark, root).select("serviceName").distinct().count() == 1
-    # Publishing a plan into the folder it reads from is refused.
+    # Exporting a plan into the folder it reads from is refused.
     from_root = views.from_batch_layout(exports.read_export(spark, root))
     with pytest.raises(ValueError):
         exports.write_batch_layout(from_root, root)
+    failing = view.withColumn("service_id", F.raise_error(F.lit("stop")).cast("int"))
+    with pytest.raises(Exception, match="stop"):
+        exports.write_batch_layout(failing, root)
+    assert spark.read.parquet(root).count() == view.where("service_id = 1").count()
+
+
+def test_a_backfill_after_other_runs_adds_its_rows_once(spark, scratch):
+    store, data = os.path.join(scratch, "speed-store"), samples(spark)
+    lambda_store.write_speed_deltas(data.where("ingest_batch < 5"), store, lambda_store.claim_run(spark, store, "stream#0"))
+    lambda_store.backfill_speed_runs(data.where("ingest_batch >= 5"), store)
+    lambda_store.backfill_speed_runs(data.where("ingest_batch >= 5"), store)
+    assert rows_of(lambda_store.read_speed_view(spark, store)) == rows_of(rollups.second_rollup(data))
+
+
+def test_a_commit_that_was_cut_short_leaves_nothing_behind(spark, scratch, monkeypatch):
+    root, data = os.path.join(scratch, "minutes"), samples(spark)
+    write = storage.write_marker
+    monkeypatch.setattr(storage, "write_marker", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        minute_store.upsert_samples(spark, root, data.where("ingest_batch < 5"))
+    monkeypatch.setattr(storage, "write_marker", write)
+    minute_store.upsert_samples(spark, root, data)
+    assert rows_of(minute_store.read_minute_store(spark, root)) == rows_of(rollups.minute_rollup(data))
 
 
 def test_layout_order_and_types(spark, scratch):
@@ -102,7 +124,7 @@ def test_minute_store_upserts_touched_days_once(spark, scratch):
     minute_store.init_minute_store(spark, root, old)
     days_before = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("day=")}
     newer = data.where("ingest_batch >= 3")
-    seq = minute_store.upsert_samples(spark, root, newer)
+    assert minute_store.upsert_samples(spark, root, newer) == 1
     assert minute_store.upsert_samples(spark, root, newer) is None
     assert minute_store.applied_batches(spark, root) == set(range(3, 10))
     want = rows_of(rollups.merge_views(old, rollups.minute_rollup(newer)))
@@ -111,7 +133,7 @@ def test_minute_store_upserts_touched_days_once(spark, scratch):
     for day, versions in days_before.items():
         now = sorted(os.listdir(os.path.join(root, day)))
         if int(day[4:]) in touched:
-            assert f"v={seq:020d}" in now
+            assert len(now) == len(versions) + 1
         else:
             assert now == versions
 

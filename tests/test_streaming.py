@@ -58,6 +58,15 @@ def test_replayed_micro_batch_adds_nothing(spark, scratch):
     assert rows_of(lambda_store.read_speed_view(spark, store)) == rows_of(rollups.second_rollup(data))
 
 
+def as_logged(samples):
+    """Samples as the log gives them back: metrics as the shortest text of a float32."""
+    return samples.withColumns({c: samples[c].cast("float").cast("string").cast("double") for c in SAMPLE_COLUMNS[2:]})
+
+
+def logged(samples):
+    return sorted(tuple(r) for r in as_logged(samples).collect())
+
+
 def _land_datagrams(spark, landing, cases, start):
     df = spark.createDataFrame(
         [(start + i, None, p) for i, p in enumerate(cases)], "recv_id bigint, recv_ts timestamp, payload string"
@@ -75,7 +84,7 @@ def test_ingest_stream_writes_both_logs_and_quarantine(spark, scratch):
     second = _land_datagrams(spark, landing, CASES[:3], 100)
     run(ingest.stream_ingest(spark, landing, store, cp, TO_END))
     everything = first.unionByName(second)
-    want = sorted(tuple(r) for r in wire.wire_samples(everything).collect())
+    want = logged(wire.wire_samples(everything))
     master = ingest.read_master_log(spark, store)
     assert sorted(tuple(r) for r in master.select(*SAMPLE_COLUMNS).collect()) == want
     recent = ingest.read_recent_log(spark, store)
@@ -113,7 +122,7 @@ def test_lambda_pipeline_end_to_end(spark, scratch):
         sent = df if sent is None else sent.unionByName(df)
         run(ingest.stream_ingest(spark, landing, store, os.path.join(scratch, "cp-ingest"), TO_END))
         run(views.stream_speed_view(spark, f"{store}/recent", store, os.path.join(scratch, "cp-speed"), TO_END))
-    want = rows_of(rollups.minute_rollup(wire.wire_samples(sent)))
+    want = rows_of(rollups.minute_rollup(as_logged(wire.wire_samples(sent))))
     report = None
     for h in (-1, 0, 2):
         if h >= 0:
@@ -162,7 +171,7 @@ def test_ingest_with_a_new_checkpoint_continues_the_batch_numbers(spark, scratch
     run(ingest.stream_ingest(spark, landing_a, store, os.path.join(scratch, "cp-1"), TO_END))
     second = _land_datagrams(spark, landing_b, CASES[6:], 100)
     run(ingest.stream_ingest(spark, landing_b, store, os.path.join(scratch, "cp-2"), TO_END))
-    want = sorted(tuple(r) for r in wire.wire_samples(first.unionByName(second)).collect())
+    want = logged(wire.wire_samples(first.unionByName(second)))
     master = ingest.read_master_log(spark, store)
     assert sorted(tuple(r) for r in master.select(*SAMPLE_COLUMNS).collect()) == want
     assert sorted(r[0] for r in master.select("ingest_batch").distinct().collect()) == [0, 1]
@@ -177,7 +186,24 @@ def test_ingest_reads_text_landing_files(spark, scratch):
         f.write("\n".join(payloads) + "\n")
     run(ingest.stream_ingest(spark, landing, store, os.path.join(scratch, "cp"), TO_END, fmt="text"))
     frame = spark.createDataFrame([(p,) for p in payloads], "payload string")
-    want = sorted(tuple(r) for r in wire.wire_samples(frame).collect())
+    want = logged(wire.wire_samples(frame))
     got = ingest.read_master_log(spark, store).select(*SAMPLE_COLUMNS).collect()
     assert sorted(tuple(r) for r in got) == want
     assert ingest.read_quarantine(spark, store).count() == frame.count() - len(want)
+
+
+def test_streams_that_take_turns_lose_and_double_nothing(spark, scratch):
+    landings = [os.path.join(scratch, f"landing-{i}") for i in (0, 1)]
+    store, minutes, sent = os.path.join(scratch, "store"), os.path.join(scratch, "minutes"), []
+    for turn in range(4):
+        sent.append(_land_datagrams(spark, landings[turn % 2], CASES[: 3 + turn], 100 * turn))
+        run(ingest.stream_ingest(spark, landings[turn % 2], store, os.path.join(scratch, f"cp-{turn % 2}"), TO_END))
+        run(views.stream_wire_second_view(spark, landings[turn % 2], store, os.path.join(scratch, f"cp-wire-{turn % 2}"), TO_END))
+        for view, target in ((views.stream_speed_view, f"{store}-speed"), (views.stream_minute_view, minutes)):
+            run(view(spark, f"{store}/master", target, os.path.join(scratch, f"cp-{view.__name__}"), TO_END))
+    samples = wire.wire_samples(sent[0].unionByName(sent[1]).unionByName(sent[2]).unionByName(sent[3]))
+    assert logged(ingest.read_master_log(spark, store).select(*SAMPLE_COLUMNS)) == logged(samples)
+    count = lambda view: view.agg(F.sum(VIEW_COLUMNS[-1])).first()[0]
+    assert count(lambda_store.read_speed_view(spark, store)) == samples.count()
+    assert count(lambda_store.read_speed_view(spark, f"{store}-speed")) == samples.count()
+    assert count(minute_store.read_minute_store(spark, minutes)) == samples.count()
