@@ -135,7 +135,7 @@ def _meeting_often(members: DataFrame, percent: int) -> DataFrame:
         shared = members.groupBy("region").count().where("count > 1").select("region")
         members = stage(members.join(shared, "region").select("region", "set_id", "n", "root"), "members")
         left = members.count()
-        if before is not None and left > 0.9 * before:
+        if before is not None and left >= 0.9 * before:
             return members
         before = left
 
