@@ -48,16 +48,22 @@ class Classifier:
         return float(1 / (1 + np.exp(-(self.bias + self.weights[places[known]].sum() if len(self.vocabulary) else self.bias))))
 
 
-def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_texts: int = 5, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> Classifier:
+def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_score: float = 4.5, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> Classifier:
     """Minimises the non-negative risk with the logistic loss.
 
-    ``toxic`` and ``unlabelled`` hold the word hashes of one text each; words in
-    fewer than ``min_texts`` of them are left out."""
+    ``toxic`` and ``unlabelled`` hold the word hashes of one text each. Only words
+    whose shares in the two differ by ``min_score`` standard errors take part, so
+    chance words of the few toxic texts don't."""
     if not toxic or prior <= 0:
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     texts = [*toxic, *unlabelled]
     found, counts = np.unique(np.concatenate(texts), return_counts=True)
-    vocabulary = found[counts >= min_texts]
+    in_toxic, times = np.unique(np.concatenate(toxic), return_counts=True)
+    hits = np.zeros(len(found))
+    hits[np.searchsorted(found, in_toxic)] = times
+    share, others = counts / len(texts), max(1, len(unlabelled))
+    error = np.sqrt(share * (1 - share) * (1 / len(toxic) + 1 / others)) + 1e-12
+    vocabulary = found[np.abs(hits / len(toxic) - (counts - hits) / others) >= min_score * error]
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     words = np.concatenate(texts)
     column = np.minimum(np.searchsorted(vocabulary, words), max(0, len(vocabulary) - 1))

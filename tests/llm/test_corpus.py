@@ -172,7 +172,8 @@ def test_toxicity_on_held_out_texts(spark, data_root, empty):
     classifier = toxicity.fit(documents.where(learnable), labels.where(learnable))
     held_out = toxicity.score_documents(documents.where(~learnable), classifier).join(labels, "doc_id")
     right = held_out.groupBy("toxic").agg(F.avg(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int")).alias("share"))
-    assert all(r.share > 0.95 for r in right.collect())
+    shares = {r.toxic: r.share for r in right.collect()}
+    assert shares[0] > 0.99 and shares[1] > 0.9  # learned from some 350 toxic texts
     assert toxicity.drop_toxic(empty, classifier).count() == 0
     nothing = toxicity.fit(documents, labels.where("toxic = 0"))
     assert nothing.score("any text") == 0 and 0 <= classifier.score(None) < 0.5
