@@ -11,6 +11,8 @@ The different fragments under a key are put in the order of their suffixes, wher
 equal strings are neighbours. The order is built by linear grouping: groups of
 suffixes with a common Lyndon prefix are processed from the highest down, with
 pointers to the previous smaller suffix, then each group's order is read off.
+Phrases of a few bytes serve as letters there; a suffix that starts within a phrase
+takes its place from the phrase's rest and the order of what follows.
 Keys with very many different fragments are spread by the strings' own hashes.
 
 Defined results: a null text is an empty one; texts under ``width`` bytes stay."""
@@ -18,7 +20,7 @@ Defined results: a null text is an empty one; texts under ``width`` bytes stay."
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,17 @@ from hostpulse.llm.staging import stage
 GRAM = 0.5
 #: Starts in one fragment at most, and bytes of a text that are hashed at once.
 LONGEST_RUN, CHUNK = 1000, 1 << 20
-#: Different fragments that one task sorts; larger groups are spread.
+#: Different fragments of one key that a task sorts; larger groups are spread.
 SORTED_AT_ONCE = 2000
+#: Bytes of several keys' fragments that are sorted together.
+SORTED_BYTES = 1 << 15
+#: Bytes of a phrase at most: two 64-bit numbers.
+PHRASE = 16
 _BASE = np.uint64(0x100000001B3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def suffix_array(text: bytes) -> list[int]:
+def suffix_array(text: Sequence[int]) -> list[int]:
     """Starts of all suffixes in their order, in linear time.
 
     A group is a range of the result; ``low[i]`` is where suffix i's group begins."""
@@ -57,6 +63,21 @@ def suffix_array(text: bytes) -> list[int]:
     previous, end = [-1] * n, n
     while end:
         group = begins[end]
+        if size[group] == 1:
+            (i,) = members[group]
+            j = i - 1
+            while j >= 0 and low[j] >= group:
+                j = previous[j]
+            previous[i] = j
+            if j >= 0 and size[low[j]] > 1:
+                old = low[j]
+                size[old] -= 1
+                new = low[j] = old + size[old]
+                begins[new + 1], begins[new] = new, old
+                size[new], members[new] = 1, {j}
+                members[old].discard(j)
+            end = group
+            continue
         for i in sorted(members[group]):
             j = i - 1
             while j >= 0 and low[j] >= group:
@@ -98,18 +119,62 @@ def _read_off(n: int, low: list[int], previous: list[int]) -> list[int]:
     return order
 
 
+def _phrase_ends(data: np.ndarray) -> np.ndarray:
+    """Places where phrases of ``PHRASE`` bytes at most end. Certain byte values end
+    a phrase wherever they stand, so no phrase is the beginning of another one."""
+    ending = np.zeros(256, bool)
+    ending[data[-1]] = True
+    while True:
+        ends = np.flatnonzero(ending[data])
+        lengths = np.diff(ends, prepend=-1)
+        if lengths.max() <= PHRASE:
+            return ends
+        long = np.repeat(lengths > PHRASE, lengths)
+        ending[np.bincount(data[long & ~ending[data]]).argmax()] = True
+
+
+def suffix_order(text: bytes) -> np.ndarray:
+    """``suffix_array`` of ``text`` with its last byte repeated, without the last place."""
+    data = np.frombuffer(text + text[-1:], np.uint8)
+    ends = _phrase_ends(data)
+    phrase = np.searchsorted(ends, np.arange(len(data)))
+    rest = ends[phrase] - np.arange(len(data)) + 1
+    padded = np.append(data, np.zeros(PHRASE, np.uint8)).astype(np.uint64)
+    parts = []
+    for at in (0, 8):
+        part = np.zeros(len(data), np.uint64)
+        for i in range(at, at + 8):
+            part = (part << np.uint64(8)) | np.where(i < rest, padded[i : i + len(data)], np.uint64(0))
+        parts.append(part)
+    high, low = parts
+    begins = np.append(0, ends[:-1] + 1)
+    by_phrase = np.lexsort((low[begins], high[begins]))
+    sorted_begins = begins[by_phrase]
+    new = (np.diff(high[sorted_begins]) != 0) | (np.diff(low[sorted_begins]) != 0)
+    letters = np.zeros(len(ends), np.int64)
+    letters[by_phrase] = np.append(0, np.cumsum(new))
+    rank = np.full(len(ends) + 1, -1)
+    rank[suffix_array(letters.tolist())] = np.arange(len(ends))
+    order = np.lexsort((rank[phrase + 1], low, high))
+    return order[order < len(text)]
+
+
 def _repeated_starts(fragments: list[bytes], width: int) -> list[np.ndarray]:
     """For each of several different fragments, the starts of strings of ``width``
     bytes that also start elsewhere in them."""
     text = b"".join(fragments)
-    ends = np.cumsum([len(f) for f in fragments])
-    order = np.array(suffix_array(text))
-    home = np.searchsorted(ends, order, side="right")
-    order, home = order[order + width <= ends[home]], home[order + width <= ends[home]]
-    equal = np.array([text[a : a + width] == text[b : b + width] for a, b in zip(order, order[1:])], bool)
-    repeated = np.append(equal, False) | np.append(False, equal) if len(order) else np.zeros(0, bool)
-    begin = ends - [len(f) for f in fragments]
-    return [np.sort(order[repeated & (home == i)] - begin[i]) for i in range(len(fragments))]
+    lengths = np.array([len(f) for f in fragments])
+    ends = np.cumsum(lengths)
+    order = suffix_order(text)
+    order = order[order + width <= np.repeat(ends, lengths)[order]]
+    data = np.frombuffer(text, np.uint8)
+    one, other = order[:-1], order[1:]
+    likely = np.flatnonzero((data[one] == data[other]) & (data[one + width - 1] == data[other + width - 1]) & (data[one + width // 2] == data[other + width // 2]))
+    repeated = np.zeros(len(text), bool)
+    for a, b in zip(one[likely].tolist(), other[likely].tolist()):
+        if text[a : a + width] == text[b : b + width]:
+            repeated[a] = repeated[b] = True
+    return [np.flatnonzero(repeated[end - n : end]) for n, end in zip(lengths, ends)]
 
 
 def _keys(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +228,7 @@ def _fragments(texts: DataFrame, width: int) -> DataFrame:
                 rows = np.repeat(ids.to_numpy(), [len(r[0]) for r in runs])
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(c, 1 + again)) for c in (rows, keys, starts)], ["id", "key", "start"])
 
-    listed = texts.mapInArrow(list_keys, "id long, key long, start long")
+    listed = stage(texts.mapInArrow(list_keys, "id long, key long, start long"), "fragment-keys")
     shared = stage(listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
     places = stage(listed.join(shared, "key").distinct().groupBy("id").agg(F.collect_list("start").alias("starts")), "shared-places")
 
@@ -200,20 +265,20 @@ def _repeats(fragments: DataFrame, width: int) -> DataFrame:
     copied = different.where("copies > 1").select("key", F.xxhash64("fragment").alias("fragment_id"), whole.alias("ranges"))
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key = [], None
+        held, size = [], 0
 
         def done() -> pa.RecordBatch:
-            found = _repeated_starts([f for _, f in held], width)
-            rows = [{"key": key, "fragment_id": i, "ranges": _covered(s, width)} for (i, _), s in zip(held, found) if len(s)]
+            found = _repeated_starts([f for _, _, f in held], width)
+            rows = [{"key": k, "fragment_id": i, "ranges": _covered(s, width)} for (k, i, _), s in zip(held, found) if len(s)]
             return pa.RecordBatch.from_pylist(rows, types)
 
         for batch in batches:
-            for k, i, f in zip(*(batch[c].to_pylist() for c in ("key", "fragment_id", "fragment"))):
-                if k != key and held:
+            for row in zip(*(batch[c].to_pylist() for c in ("key", "fragment_id", "fragment"))):
+                if size >= SORTED_BYTES and row[0] != held[-1][0]:
                     yield done()
-                    held = []
-                key = k
-                held.append((i, f))
+                    held, size = [], 0
+                held.append(row)
+                size += len(row[2])
         if held:
             yield done()
 

@@ -133,6 +133,9 @@ def test_connected_components(spark):
 def test_suffix_order_and_repeats(documents, empty):
     for text in (b"", b"a", b"banana", b"mississippi", b"abababab", b"zzzzz", bytes(range(200)) * 2):
         assert suffix_dedup.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+    for text in (b"a", b"mississippi", b"\0\0a\0" * 9, b"one two three, one two four " * 3, bytes(range(200)) * 2):
+        longer = text + text[-1:]
+        assert suffix_dedup.suffix_order(text).tolist() == sorted(range(len(text)), key=lambda i: longer[i:])
     rows = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     for width in (50, 200):
         seen = Counter(data[i : i + width] for _, data in rows for i in range(len(data) - width + 1))
