@@ -166,3 +166,27 @@ def counters_to_samples(counters: DataFrame) -> DataFrame:
         "copies",
     )
     return _expand(out).drop("copies")
+
+
+def host_reboots(
+    counters: DataFrame, span_seconds: int = PAIR_SPAN_SECONDS, spans_per_block: int = SPANS_PER_BLOCK
+) -> DataFrame:
+    """One row per restart of a host: the first reading after its total ticks fell
+    back (``ts``, ``total_ticks``) and the reading before (``previous_ts``,
+    ``previous_total_ticks``). Readings are in order of ts, then total ticks;
+    those without a total are left out."""
+    readings = counters.where("total_ticks is not null").select("service_id", "ts", "total_ticks").distinct()
+    readings = readings.withColumn("span", F.floor(F.col("ts") / F.lit(span_seconds)))
+    reading = F.struct("ts", "total_ticks")
+    within = Window.partitionBy("service_id", "span").orderBy("ts", "total_ticks")
+    paired = readings.withColumns({"nxt": F.lead(reading).over(within), "place": F.row_number().over(within)})
+    firsts = paired.where("place = 1").select("service_id", "span", reading.alias("first"))
+    linked = paired.join(_next_first(firsts, spans_per_block), ["service_id", "span"], "left")
+    linked = linked.withColumn("nxt", F.coalesce("nxt", "bridge")).where("nxt.total_ticks < total_ticks")
+    return linked.select(
+        "service_id",
+        F.col("nxt.ts").alias("ts"),
+        F.col("nxt.total_ticks").alias("total_ticks"),
+        F.col("ts").alias("previous_ts"),
+        F.col("total_ticks").alias("previous_total_ticks"),
+    )

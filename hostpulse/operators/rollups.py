@@ -163,3 +163,16 @@ def serving_view(batch: DataFrame, speed: DataFrame) -> DataFrame:
     speed_minutes = speed.withColumn("bucket_ts", minute_start("bucket_ts"))
     merged = merge_views(batch, speed_minutes, floor_peaks=True)
     return merged.select(*VIEW_COLUMNS)
+
+
+def late_arrivals(samples: DataFrame, first_batch_ts: int, batch_seconds: int) -> DataFrame:
+    """Per service and arrival batch: all samples, those that arrived more than one
+    batch after the batch of their own time, and the largest delay in batches
+    (negative when every sample's time lies ahead of its arrival)."""
+    own = F.floor((F.col("ts") - F.lit(first_batch_ts)) / F.lit(batch_seconds))
+    delayed = samples.select("service_id", "ingest_batch", (F.col("ingest_batch") - own).alias("delay"))
+    return delayed.groupBy("service_id", "ingest_batch").agg(
+        F.count(F.lit(1)).alias("sample_count"),
+        F.count_if(F.col("delay") > 1).alias("late_count"),
+        F.max("delay").alias("max_delay"),
+    )

@@ -250,3 +250,29 @@ def service_totals_raw(view: DataFrame, keys: Sequence[str]) -> DataFrame:
     aggs.append(F.sum("sample_count").cast("bigint").alias("sample_count"))
     return view.groupBy(*keys).agg(*aggs)
 
+
+def disk_full_forecast(view: DataFrame) -> DataFrame:
+    """When each service's disk will be full, from the least-squares line of its mean
+    free disk over time. Buckets without a disk reading are left out, as are
+    services with fewer than two buckets.
+
+    ``days_left`` counts from the last bucket: 0 when the line is at or below 0
+    there, NULL when the free space does not shrink."""
+    points = view.where((F.col("sample_count") > 0) & (F.col(sum_col("disk_total")) > 0)).select(
+        "service_id", "bucket_ts", (F.col(sum_col("disk_free")) / F.col("sample_count")).alias("free")
+    )
+    day = F.col("bucket_ts") / F.lit(86400.0)
+    lines = points.groupBy("service_id").agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.max("bucket_ts").alias("last_ts"),
+        F.regr_slope("free", day).alias("gib_per_day"),
+        F.avg("free").alias("mean_free"),
+        F.avg(day).alias("mean_day"),
+    )
+    at_last = F.col("mean_free") + F.col("gib_per_day") * (F.col("last_ts") / F.lit(86400.0) - F.col("mean_day"))
+    left = F.when(F.col("free_gib") <= 0, F.lit(0.0)).when(F.col("gib_per_day") < 0, -F.col("free_gib") / F.col("gib_per_day"))
+    return (
+        lines.where("minutes >= 2")
+        .select("service_id", "minutes", "last_ts", "gib_per_day", at_last.alias("free_gib"))
+        .withColumn("days_left", left)
+    )

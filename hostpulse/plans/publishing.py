@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostpulse.operators import rollups
+from hostpulse.functions.time import resolve_range
+from hostpulse.operators import rollups, serving
 from hostpulse.plans import lambda_store, minute_store
 from hostpulse.plans.tables import read_table
 from hostpulse.schemas import SAMPLE_COLUMNS, SAMPLE_SCHEMA, VIEW_COLUMNS
@@ -22,6 +23,10 @@ from hostpulse.sinks.sample_log import append_sample_log
 from hostpulse.sources import archive, sample_log, views
 
 
+# Range of the report over the maintained store, as d/m/Y H:M text in UTC.
+STORE_REPORT_WINDOW = ("02/03/2026 04:00", "02/03/2026 06:00")
+
+
 def _out(spark: SparkSession, given: str | None, label: str) -> str:
     return given or storage.fresh_dir(spark, label)
 
@@ -107,6 +112,30 @@ def lambda_minute_view_job(
     return lambda_store.lambda_minute_view(spark, store, h)
 
 
+def store_range_report_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start: int | str = STORE_REPORT_WINDOW[0],
+    end: int | str = STORE_REPORT_WINDOW[1],
+    store: str | None = None,
+) -> DataFrame:
+    """The range report served from the maintained store, twice: with a batch view
+    up to the middle arrival batch and a speed view of later ones, and again
+    after a refresh to the newest batch. ``covered_batch`` tells them apart."""
+    lo, hi = resolve_range(start, end)
+    store = _out(spark, store, "telemetry-store")
+    samples = read_table(spark, tables_dir, "samples")
+    middle, newest = middle_batch(samples), lambda_store.highest_batch(samples)
+    lambda_store.backfill_speed_runs(samples.where(F.col("ingest_batch") > middle), store)
+    served = None
+    for covered in sorted({middle, newest}):
+        lambda_store.refresh_batch_view(samples, store, covered, incremental=True)
+        view = lambda_store.lambda_minute_view(spark, store, covered, lo, hi)
+        report = serving.report(serving.filter_services(view)).select(F.lit(covered).cast("bigint").alias("covered_batch"), "*")
+        served = report if served is None else served.unionAll(report)
+    return served
+
+
 def compact_speed_deltas_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Write the speed deltas of the samples, one per service, second and
     arrival batch, as the speed layer does, then compact all stored deltas

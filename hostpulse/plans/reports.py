@@ -22,6 +22,8 @@ FILTER_WINDOW = ("01/03/2026 00:00", "01/03/2026 06:00")
 SAMPLES_REPORT_WINDOW = ("02/03/2026 01:00", "02/03/2026 03:00")
 SPEED_REPORT_WINDOW = ("01/03/2026 23:45", "02/03/2026 00:15")
 LAMBDA_REPORT_WINDOW = ("01/03/2026 23:00", "02/03/2026 00:30")
+# Arrival batches: start of batch 0 (2026-03-02 00:00 UTC) and length in seconds.
+FIRST_BATCH_TS, BATCH_SECONDS = 1772409600, 300
 
 
 def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +249,24 @@ def counters_minute_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.minute_rollup(derived)
 
 
+def host_reboots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each host restarted, which explains gaps and impossible CPU shares."""
+    return counters.host_reboots(read_table(spark, tables_dir, "host_counters"))
+
+
+# -- planning -----------------------------------------------------------------
+
+
+def late_arrival_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late samples arrive, which tells how far back a refresh must reach."""
+    return rollups.late_arrivals(samples(spark, tables_dir), FIRST_BATCH_TS, BATCH_SECONDS)
+
+
+def disk_full_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each service's disk will be full, from the stored minute view."""
+    return serving.disk_full_forecast(minute_view(spark, tables_dir))
+
+
 # -- text ---------------------------------------------------------------------
 
 
