@@ -208,11 +208,9 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
     if pairs:
         rest = compared.overlaps(_remaining_pairs(members, to_pivot, percent)).where(enough).select("one", "other")
         links = links.unionAll(rest) if links else rest
-    if links is None:
-        return listed.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
 
-    roots = connected_components(links)
-    rooted = listed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    # Copies share a set, so they belong together without any link.
+    rooted = _with_roots(listed, connected_components(links)) if links else listed.withColumn("root", F.col("set_id"))
     rooted = stage(rooted, "rooted")
     smallest = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
     smallest = stage(smallest.where("size > 1").drop("size"), "smallest-ids")

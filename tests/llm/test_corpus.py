@@ -124,6 +124,14 @@ def test_jaccard_components(documents, empty):
     assert jaccard_join.similar_components(empty).count() == 0
 
 
+def test_jaccard_links_copies_where_nothing_else_is_similar(spark):
+    rows = [(3, LONG), (5, LONG), (8, LONG.upper().replace(" ", "\n")), (9, "a b"), (10, None), (11, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_components(documents).collect()}
+    assert found == {3: 3, 5: 3, 8: 3, 9: 9, 10: 10, 11: 11}
+    assert sorted(r.doc_id for r in jaccard_join.drop_similar(documents).collect()) == [3, 9, 10, 11]
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40) if i % 10] + [(100, 5), (7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "one long, other long")).collect()}
