@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 from hostpulse.llm.staging import stage
 
 END = "\r\n\r\n"
-LONGEST_HEADER = 1 << 16
+#: Compressed bytes that are unpacked at a time.
+UNPACKED = 1 << 16
 START = re.compile(rb"WARC/1\.|\x1f\x8b\x08")
+#: A header ends with a blank line; one that runs into a version line was cut off.
+HEADER_END = re.compile(rb"\r\n(?:\r\n|WARC/1\.)")
 RECORDS = (
     "archive string, offset long, length long, problem string, record_id string, record_type string, "
     "target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -103,9 +106,10 @@ def _number(text: bytes | None) -> int:
 
 def _record(data: bytes, at: int) -> tuple[int, dict]:
     """The record that starts at ``at``, and where it ends."""
-    head = data.find(b"\r\n\r\n", at, at + LONGEST_HEADER)
-    if not data.startswith(b"WARC/1.", at) or head < 0:
+    blank = HEADER_END.search(data, at) if data.startswith(b"WARC/1.", at) else None
+    if not blank or blank[0] != b"\r\n\r\n":
         raise Damaged("no record header")
+    head = blank.start()
     fields = _fields(data[at:head].split(b"\r\n")[1:])
     end = head + 4 + _number(fields.get(b"content-length"))
     if data[end : end + 4] != b"\r\n\r\n":
@@ -130,8 +134,8 @@ def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
     unzip, parts, end = zlib.decompressobj(31), [], at
     try:
         while not unzip.eof and end < len(data):
-            parts.append(unzip.decompress(data[end : end + LONGEST_HEADER]))
-            end += LONGEST_HEADER
+            parts.append(unzip.decompress(data[end : end + UNPACKED]))
+            end += UNPACKED
     except zlib.error as error:
         raise Damaged("compressed member is damaged") from error
     if not unzip.eof:

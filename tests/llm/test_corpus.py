@@ -210,6 +210,18 @@ def test_archives_round_trip(spark, scratch):
         assert rows[1]["offset"] == len(good[0]) and rows[1]["length"] == len(broken) + 4
 
 
+def test_archives_keep_pages_with_long_addresses(spark, scratch):
+    long = "http://a/" + "x" * 100_000
+    pages = spark.createDataFrame([(1, long, "<p>one</p>"), (2, "http://a/2", "<p>two</p>")], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archives")
+    found = {r.target_uri: r for r in warc.read_archives(spark, f"{scratch}/archives").collect()}
+    assert found.keys() == {long, "http://a/2"} and found[long].payload == b"<p>one</p>"
+    # A deliberately damaged archive: a header that is cut off before a whole record.
+    whole = b"WARC/1.1\r\nContent-Length: 1\r\n\r\nz\r\n\r\n"
+    rows = list(warc.salvage(b"WARC/1.1\r\nWARC-Type: response\r\n" + whole))
+    assert [bool(r.get("problem")) for r in rows] == [True, False] and rows[1]["length"] == len(whole)
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://WWW.Example.com/en/1": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
