@@ -141,27 +141,41 @@ def _meeting_often(members: DataFrame, percent: int) -> DataFrame:
 
 
 class _Comparison:
-    """Overlaps of chosen pairs, read from the texts of one document per set."""
+    """Overlaps of chosen pairs, read from the texts of one document per set.
+
+    Sets that only documents without an id hold are looked for among all of those."""
 
     def __init__(self, documents: DataFrame, listed: DataFrame, words: int) -> None:
         self._texts = documents.select(F.col("doc_id").cast("long"), "text")
-        self._listed = listed.where("doc_id is not null")
+        self._listed = listed
         self._words = words
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         words = self._words
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
             for ids, texts in batched(batches):
-                sets = [(i, shingles(text, words)) for i, text in zip(ids.to_pylist(), texts)]
-                sets = [x for x in sets if _set_id(x[1]) == x[0]]  # a repeated doc_id may have another text
+                sets = []
+                for expected, text in zip(ids.to_pylist(), texts):
+                    found = shingles(text, words)
+                    set_id = _set_id(found)
+                    if expected in (None, set_id) and set_id not in seen:  # a repeated doc_id may have another text
+                        seen.add(set_id)
+                        sets.append((set_id, found))
                 columns = [pa.array([i for i, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
 
         chosen = stage(self._listed.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-ids")
-        chosen = F.broadcast(chosen) if chosen.count() <= FEW_IDS else chosen
-        texts = self._texts.join(chosen, "doc_id").select("set_id", "text")
-        return stage(texts.mapInArrow(read, "set_id long, shingles array<long>"), "sets")
+        n, with_id = chosen.agg(F.count("*"), F.count("doc_id")).first()
+        chosen = F.broadcast(chosen) if n <= FEW_IDS else chosen
+        kind = "set_id long, shingles array<long>"
+        sets = self._texts.join(chosen, "doc_id").select("set_id", "text").mapInArrow(read, kind)
+        if with_id < n:
+            others = self._texts.where("doc_id is null").select(F.lit(None).cast("long").alias("set_id"), "text").mapInArrow(read, kind)
+            others = others.join(chosen.where("doc_id is null").select("set_id"), "set_id", "left_semi")
+            sets = sets.unionAll(others.dropDuplicates(["set_id"]))
+        return stage(sets, "sets")
 
     def overlaps(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` (``one``, ``other``) with both sizes and the ``overlap``."""
@@ -176,6 +190,8 @@ class _Comparison:
 def similar_components(documents: DataFrame, percent: int = 75, words: int = 5, frequent: float = 0.001) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
     smallest ``doc_id`` that links of at least ``percent`` similarity lead to.
+    Documents without an id link others too; where links lead to no id at all,
+    ``component_id`` is null.
 
     Shingles in more than the share ``frequent`` of all texts come last in the
     order that forms regions; this decides on speed alone."""
@@ -269,7 +285,8 @@ def _remaining_pairs(members: DataFrame, to_pivot: DataFrame | None, percent: in
 
 
 def drop_similar(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
-    """``documents`` without those that are linked with one of a smaller id."""
+    """``documents`` without those that are linked with one of a smaller id.
+    Documents without an id are kept."""
     found = similar_components(documents, percent, words)
     dropped = found.groupBy("doc_id").agg(F.bool_and(F.col("component_id") != F.col("doc_id")).alias("drop"))
     return documents.join(stage(dropped.where("drop").select("doc_id"), "similar-ids"), "doc_id", "left_anti").select(*documents.columns)

@@ -132,6 +132,13 @@ def test_jaccard_links_copies_where_nothing_else_is_similar(spark):
     assert sorted(r.doc_id for r in jaccard_join.drop_similar(documents).collect()) == [3, 9, 10, 11]
 
 
+def test_jaccard_links_through_a_text_without_id(spark):
+    first, between, last = (" ".join(f"word{i}" for i in range(start, start + 400)) for start in (0, 50, 100))
+    rows = [(1, first), (None, between), (None, between), (7, last), (None, "a b")]
+    found = jaccard_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(1, 1): 1, (7, 1): 1, (None, 1): 2, (None, None): 1}
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40) if i % 10] + [(100, 5), (7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "one long, other long")).collect()}
