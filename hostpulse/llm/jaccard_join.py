@@ -35,7 +35,8 @@ from hostpulse.llm.staging import stage
 
 #: Tasks that the texts around one frequent shingle are spread over.
 SPREAD = 64
-#: Open pairs for each entry of a region that are narrowed down without new pivots.
+#: Open pairs for each entry of a region that are narrowed down without new pivots,
+#: once each region has had one.
 FEW_PAIRS = 4
 #: Share of a set's shingles that draws additional regions.
 MORE_REGIONS = 0.08
@@ -210,7 +211,7 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
     links, to_pivot, turn, before = None, None, 0, None
     while True:
         members, pairs, entries = _unfinished(members)
-        if pairs <= FEW_PAIRS * entries or (before and pairs > 0.7 * before):
+        if not pairs or (before and (pairs <= FEW_PAIRS * entries or pairs > 0.7 * before)):
             break
         before = pairs
         tried = stage(compared.overlaps(_pivot_pairs(members, turn)).withColumn("distance", distance).withColumn("linked", enough), "pivot-distances")

@@ -132,6 +132,14 @@ def test_jaccard_links_copies_where_nothing_else_is_similar(spark):
     assert sorted(r.doc_id for r in jaccard_join.drop_similar(documents).collect()) == [3, 9, 10, 11]
 
 
+def test_jaccard_draws_pivots_for_few_texts_too(spark, monkeypatch):
+    turns, draw = [], jaccard_join._pivot_pairs
+    monkeypatch.setattr(jaccard_join, "_pivot_pairs", lambda members, turn: turns.append(turn) or draw(members, turn))
+    rows = [(1, LONG), (2, LONG.replace("word7 ", "other ")), (3, " ".join(reversed(WORDS)))]
+    found = jaccard_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3} and turns == [0]
+
+
 def test_jaccard_links_through_a_text_without_id(spark):
     first, between, last = (" ".join(f"word{i}" for i in range(start, start + 400)) for start in (0, 50, 100))
     rows = [(1, first), (None, between), (None, between), (7, last), (None, "a b")]
