@@ -30,6 +30,8 @@ from hostpulse.llm.staging import stage
 BITS = 128
 #: Terms that vote together; a longer text votes in several rounds.
 ROUND = 1 << 14
+#: Bits in which fingerprints of nearly equal texts differ at most.
+NEAR = 3
 _LANES = np.arange(1, BITS // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,13 +89,21 @@ def near_fingerprints(prints: DataFrame, radius: int, blocks: int | None = None)
         raise ValueError(f"needs more than {radius} and at most {BITS // 4} blocks")
     digits = [BITS // 4 * i // blocks for i in range(blocks + 1)]
     cut = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(digits, digits[1:])]
-    keys = [F.concat(F.lit(f"{i}:"), *chosen) for i, chosen in enumerate(combinations(cut, blocks - radius))]
+    keys = [F.xxhash64(F.lit(i), *chosen) for i, chosen in enumerate(combinations(cut, blocks - radius))]
     table = stage(prints.select("fingerprint").distinct(), "fingerprints").select("fingerprint", F.explode(F.array(*keys)).alias("key"))
     pairs = table.withColumnRenamed("fingerprint", "one").join(table.withColumnRenamed("fingerprint", "other"), "key").where("one < other")
     pairs = pairs.withColumn("distance", _distance(F.col("one"), F.col("other"))).where(F.col("distance") <= radius)
     return pairs.select("one", "other", "distance").distinct()
 
 
+def count_near(prints: DataFrame, radius: int = NEAR) -> DataFrame:
+    """``prints`` with ``n_near``, the number of other fingerprints that differ from
+    a row's own in at most ``radius`` bits."""
+    ends = near_fingerprints(prints, radius).select(F.explode(F.array("one", "other")).alias("fingerprint"))
+    counts = stage(ends.groupBy("fingerprint").agg(F.count("*").alias("n_near")), "near-counts")
+    return prints.join(counts, "fingerprint", "left").select(*prints.columns, F.coalesce("n_near", F.lit(0)).alias("n_near"))
+
+
 def with_tail_of(text: str, following: str) -> str:
     """``text`` with its last third replaced by the beginning of ``following``."""
     part = len(text) // 3

@@ -72,8 +72,9 @@ def token_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all texts, compared with an edited copy and a neighbour."""
-    return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
+    """Fingerprints of all texts, compared with an edited copy and a neighbour, and
+    how many others lie near each."""
+    return fingerprints.count_near(fingerprints.compare_with_next(read_table(spark, tables_dir, "documents")))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from hostpulse.llm import bpe, exact_dedup, fingerprints, jaccard_join, source_mixing, suffix_dedup, token_lengths, toxicity, url_filter, warc
 from hostpulse.llm.components import connected_components
-from hostpulse.llm.jobs import URL_RULES, word_tokenizer
+from hostpulse.llm.jobs import URL_RULES, fingerprint_stability_job, word_tokenizer
 
 WORDS = [f"word{i}" for i in range(400)]
 LONG = " ".join(WORDS)
@@ -192,6 +192,15 @@ def test_fingerprints(documents, empty):
     assert fingerprints.compare_with_next(empty).count() == 0
 
 
+def test_fingerprint_job_counts_near_ones(spark, scratch):
+    texts = [LONG, LONG, *(LONG.replace(f"word{i} ", "other ") for i in range(100, 140)), "a b", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    prints = [int.from_bytes(fingerprints.fingerprint(t or "")) for t in texts]
+    want = {i: sum(0 < (p ^ q).bit_count() <= fingerprints.NEAR for q in set(prints)) for i, p in enumerate(prints)}
+    found = {r.doc_id: r.n_near for r in fingerprint_stability_job(spark, scratch).collect()}
+    assert found == want and max(want.values()) > 1 and want[len(texts) - 1] == 0
+
+
 def test_toxicity_on_held_out_texts(spark, data_root, empty):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     learnable = F.col("doc_id") % 5 != 0
