@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostpulse.llm import bpe, exact_dedup, fingerprints, jaccard_join, source_mixing, suffix_dedup, token_lengths, toxicity, url_filter, warc
+from hostpulse.llm import bpe, code_compression, exact_dedup, fingerprints, jaccard_join, source_mixing, suffix_dedup, token_lengths, toxicity, url_filter, warc, whitening
+from hostpulse.llm.vectors import fixed_point
 from hostpulse.plans.tables import read_table
 from hostpulse.sinks import storage
 
@@ -111,3 +112,17 @@ def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by written and by mined rules."""
     judged = url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of all embeddings along their leading components, with variance 1."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), offset=100_000).alias("vector"))
+    return whitening.whiten(vectors)
+
+
+def compressed_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error that each one and each
+    label bears."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", fixed_point(F.col("embedding")).alias("vector"))
+    codes = code_compression.with_label_errors(code_compression.compress(vectors))
+    return codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
