@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostpulse.llm import bpe, code_compression, exact_dedup, fingerprints, jaccard_join, source_mixing, suffix_dedup, token_lengths, toxicity, url_filter, warc, whitening
+from hostpulse.llm import bpe, code_compression, exact_dedup, fingerprints, jaccard_join, minhash, source_mixing, suffix_dedup, token_lengths, toxicity, url_filter, warc, whitening
 from hostpulse.llm.vectors import fixed_point
 from hostpulse.plans.tables import read_table
 from hostpulse.sinks import storage
@@ -126,3 +126,8 @@ def compressed_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", fixed_point(F.col("embedding")).alias("vector"))
     codes = code_compression.with_label_errors(code_compression.compress(vectors))
     return codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies by four fifths, and which of each group stays."""
+    return minhash.near_copies(read_table(spark, tables_dir, "documents"))
