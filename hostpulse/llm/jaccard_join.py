@@ -1,73 +1,42 @@
 """Joining texts whose word shingles have a high Jaccard similarity, exactly.
 
-Nearly all texts lie at distance 1 from each other, so regions are first formed
-around single shingles: two sets that are similar enough share one of the first
-few shingles in any common order, and a text belongs to the region of each of
-its own. Frequent shingles come last in that order, so a passage that many texts
-quote draws no region around itself.
-
-A text enters a few more regions than that takes, so similar texts share several,
-and those that meet others in too few regions drop out at once.
-
-Within the regions pivots do the work. Each text is compared with the pivot it
-shares most regions with; those within the radius are linked through it, and no
-pair of them has to be looked at again. Regions whose texts are all connected are
-finished, the others get new pivots, as long as that settles many more pairs. The pairs
-that remain are narrowed down by size, by the triangle inequality over distances
-to a common pivot, and by the number of shared regions, and compared one by one.
+The join divides the space of shingle sets around pivots. The first pivots are the
+single shingles. A set is equally near to each of its own, and lies at distance 1
+from all others, so its region is that of its first shingle in one common order.
+By the triangle inequality a similar set can have its first common shingle only a
+few places further on, so a set is copied to the regions of as many shingles as that
+takes. Frequent shingles come last in the order: a passage that many texts quote
+draws no region around texts that hold enough else.
+
+Regions are cut into windows of size, the distance to the empty set. Similar sets
+lie in the same window or in neighbouring ones, so each set is copied to the next.
+
+Within a window sets are pivots themselves. How many shingles a set has before the
+one that names the region bounds its distance to the others, which leaves few pairs
+that are not similar. Sets within the radius of a pivot are linked through it, and
+the rest goes on recursively with new pivots, until all sets of a window are
+connected or none is left.
 
 Defined results: a text with fewer words than a shingle has is one shingle as a
-whole. Null, empty and blank texts have no shingles and are linked with nothing."""
+whole. Null, empty and blank texts have no shingles and are linked with nothing.
+Documents without an id link others too; where links lead to no id at all,
+``component_id`` is null."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostpulse.llm.arrow import batched
-from hostpulse.llm.components import connected_components
+from hostpulse.llm.linking import Comparison, component_ids, links_within, set_id, shingles
 from hostpulse.llm.staging import stage
 
 #: Tasks that the texts around one frequent shingle are spread over.
 SPREAD = 64
-#: Open pairs for each entry of a region that are narrowed down without new pivots,
-#: once each region has had one.
-FEW_PAIRS = 4
-#: Share of a set's shingles that draws additional regions.
-MORE_REGIONS = 0.08
-#: Ids that are sent to every task; more are joined by a shuffle.
-FEW_IDS = 1_000_000
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted hashes of the distinct word shingles of a whole text. Letters A to Z
-    count as lower case."""
-    found = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    if not len(hashes):
-        return hashes.view(np.int64)
-    width = min(words, len(hashes))
-    mixed = np.full(len(hashes) - width + 1, width, np.uint64)
-    for i in range(width):
-        mixed = (mixed ^ hashes[i : len(hashes) - width + 1 + i]) * _FACTOR
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed.view(np.int64))
-
-
-def _set_id(shingle_set: np.ndarray) -> int:
-    return int(np.uint64(xxhash.xxh3_64_intdigest(shingle_set.tobytes())).view(np.int64))
-
-
-def _shared_regions(n: int) -> int:
-    """Regions that a set of ``n`` shingles shares at least with a similar one
-    whose regions don't end before its own."""
-    return max(1, int(MORE_REGIONS * n))
 
 
 def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
@@ -77,7 +46,7 @@ def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), words) for text in batch["text"]]
-            ids = [_set_id(s) for s in sets]
+            ids = [set_id(s) for s in sets]
             found, uses = np.unique(np.concatenate([*{i: s for i, s in zip(ids, sets)}.values(), np.zeros(0, np.int64)]), return_counts=True)
             often = uses >= max(4, frequent * len(sets))
             n, m = len(sets), int(often.sum())
@@ -95,104 +64,43 @@ def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
 
 
 def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``region`` and ``set_id`` of all sets that share a region with another."""
+    """``region``, ``set_id``, ``n`` and ``place`` (that of the region's shingle in
+    the set's order) of all sets that share a region with another."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = shared.value
         for batch in batches:
-            seen, regions, spreads, ids = set(), [], [], []
+            seen, posted = set(), []
             for text in batch["text"]:
                 found = shingles(text.as_py(), words)
-                set_id = _set_id(found)
-                if set_id in seen or not len(found):
+                own = set_id(found)
+                if own in seen or not len(found):
                     continue
-                seen.add(set_id)
+                seen.add(own)
                 is_late = np.isin(found, late, assume_unique=True, kind="sort") if len(late) else np.zeros(len(found), bool)
-                beyond = -(-percent * len(found) // 100) - _shared_regions(len(found))
-                first = np.argsort(is_late, kind="stable")[: len(found) - max(0, beyond)]
-                regions.append(found[first])
-                spreads.append(is_late[first] * np.int32(1 + set_id % SPREAD))
-                ids.append(np.full(len(first), set_id))
-            if regions:
-                columns = [np.concatenate(x) for x in (regions, spreads, ids)]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1], pa.int32()), pa.array(columns[2])], ["region", "spread", "set_id"])
+                first = np.argsort(is_late, kind="stable")[: len(found) + 1 + -percent * len(found) // 100]
+                n = len(first)
+                posted.append((found[first], is_late[first] * np.int32(1 + own % SPREAD), np.full(n, own), np.full(n, len(found), np.int32), np.arange(n, dtype=np.int32)))
+            if posted:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*posted)], ["region", "spread", "set_id", "n", "place"])
 
-    posted = documents.select("text").mapInArrow(post, "region long, spread int, set_id long")
+    posted = documents.select("text").mapInArrow(post, "region long, spread int, set_id long, n int, place int")
     near = Window.partitionBy("region", "spread")
     alone = (F.col("spread") == 0) & (F.min("set_id").over(near) == F.max("set_id").over(near))
-    return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id").distinct(), "regions")
-
-
-def _meeting_often(members: DataFrame, percent: int) -> DataFrame:
-    """``members`` without the sets that meet others in fewer regions than a
-    similar one would share. What is left of a region may be a single set, so
-    this goes on until few drop out."""
-    fewest = F.greatest(F.lit(1), F.floor(F.lit(MORE_REGIONS) * F.ceil(percent * F.col("n") / 100)))
-    before = None
-    while True:
-        often = members.groupBy("set_id", "n").count().where(F.col("count") >= fewest).select("set_id")
-        members = members.join(often, "set_id")
-        shared = members.groupBy("region").count().where("count > 1").select("region")
-        members = stage(members.join(shared, "region").select("region", "set_id", "n", "root"), "members")
-        left = members.count()
-        if before is not None and left >= 0.9 * before:
-            return members
-        before = left
-
-
-class _Comparison:
-    """Overlaps of chosen pairs, read from the texts of one document per set.
-
-    Sets that only documents without an id hold are looked for among all of those."""
-
-    def __init__(self, documents: DataFrame, listed: DataFrame, words: int) -> None:
-        self._texts = documents.select(F.col("doc_id").cast("long"), "text")
-        self._listed = listed
-        self._words = words
+    return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id", "n", "place").distinct(), "regions")
 
-    def _sets(self, wanted: DataFrame) -> DataFrame:
-        words = self._words
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen = set()
-            for ids, texts in batched(batches):
-                sets = []
-                for expected, text in zip(ids.to_pylist(), texts):
-                    found = shingles(text, words)
-                    set_id = _set_id(found)
-                    if expected in (None, set_id) and set_id not in seen:  # a repeated doc_id may have another text
-                        seen.add(set_id)
-                        sets.append((set_id, found))
-                columns = [pa.array([i for i, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
-
-        chosen = stage(self._listed.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-ids")
-        n, with_id = chosen.agg(F.count("*"), F.count("doc_id")).first()
-        chosen = F.broadcast(chosen) if n <= FEW_IDS else chosen
-        kind = "set_id long, shingles array<long>"
-        sets = self._texts.join(chosen, "doc_id").select("set_id", "text").mapInArrow(read, kind)
-        if with_id < n:
-            others = self._texts.where("doc_id is null").select(F.lit(None).cast("long").alias("set_id"), "text").mapInArrow(read, kind)
-            others = others.join(chosen.where("doc_id is null").select("set_id"), "set_id", "left_semi")
-            sets = sets.unionAll(others.dropDuplicates(["set_id"]))
-        return stage(sets, "sets")
-
-    def overlaps(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` (``one``, ``other``) with both sizes and the ``overlap``."""
-        pairs = stage(pairs, "pairs")
-        sets = self._sets(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct())
-        one, other = (sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in ("one", "other"))
-        both = pairs.join(one, "one").join(other, "other")
-        overlap = F.size(F.array_intersect("one_set", "other_set"))
-        return both.select("one", "other", F.size("one_set").alias("one_n"), F.size("other_set").alias("other_n"), overlap.alias("overlap"))
+def _windows(regions: DataFrame, percent: int) -> DataFrame:
+    """Each set in the window of its size (``home``) and in the next one."""
+    window = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
+    placed = regions.withColumn("window", F.explode(F.array(window, window + 1)))
+    return placed.select(F.xxhash64("region", "window").alias("group"), "set_id", "n", "place", (F.col("window") == window).alias("home"))
 
 
 def similar_components(documents: DataFrame, percent: int = 75, words: int = 5, frequent: float = 0.001) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
     smallest ``doc_id`` that links of at least ``percent`` similarity lead to.
-    Documents without an id link others too; where links lead to no id at all,
-    ``component_id`` is null.
 
     Shingles in more than the share ``frequent`` of all texts come last in the
     order that forms regions; this decides on speed alone."""
@@ -201,88 +109,15 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
     often = read.where("shingle is not null").groupBy("shingle").agg(F.sum("uses").alias("uses"))
     often = often.where(F.col("uses") >= frequent * listed.count()).select("shingle").toArrow()["shingle"].to_numpy()
 
-    sizes = listed.groupBy("set_id").agg(F.first("n_shingles").alias("n"))
-    members = _regions(documents, words, percent, np.sort(often)).join(sizes, "set_id").withColumn("root", F.col("set_id"))
-    members = _meeting_often(members, percent)
-    compared = _Comparison(documents, listed, words)
-
-    enough = (100 + percent) * F.col("overlap") >= percent * (F.col("one_n") + F.col("other_n"))
-    distance = 1 - F.col("overlap") / (F.col("one_n") + F.col("other_n") - F.col("overlap"))
-    links, to_pivot, turn, before = None, None, 0, None
-    while True:
-        members, pairs, entries = _unfinished(members)
-        if not pairs or (before and (pairs <= FEW_PAIRS * entries or pairs > 0.7 * before)):
-            break
-        before = pairs
-        tried = stage(compared.overlaps(_pivot_pairs(members, turn)).withColumn("distance", distance).withColumn("linked", enough), "pivot-distances")
-        to_pivot = to_pivot or tried.select(F.col("one").alias("set_id"), F.col("other").alias("pivot"), "distance")
-        found = tried.where("linked").select("one", "other")
-        if found.isEmpty():
-            break
-        links = stage(links.unionAll(found) if links else found, "pivot-links")
-        members = _with_roots(members, connected_components(links))
-        turn += 1
-    if pairs:
-        rest = compared.overlaps(_remaining_pairs(members, to_pivot, percent)).where(enough).select("one", "other")
-        links = links.unionAll(rest) if links else rest
-
-    # Copies share a set, so they belong together without any link.
-    rooted = _with_roots(listed, connected_components(links)) if links else listed.withColumn("root", F.col("set_id"))
-    rooted = stage(rooted, "rooted")
-    smallest = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
-    smallest = stage(smallest.where("size > 1").drop("size"), "smallest-ids")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
-    return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
-
-
-def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
-    new = members.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return new.withColumn("root", F.coalesce("root", "set_id"))
-
-
-def _unfinished(members: DataFrame) -> tuple[DataFrame, int, int]:
-    """The members of regions that aren't connected yet, the number of pairs
-    within them that are not, and the number of their texts."""
-    by_root = members.groupBy("region", "root").agg(F.count("*").cast("double").alias("n"))
-    regions = by_root.groupBy("region").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-    regions = stage(regions.where("pairs > 0"), "open-regions")
-    members = stage(members.join(regions.select("region"), "region"), "open-members")
-    pairs = regions.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
-    return members, int(pairs), members.count()
-
-
-def _pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each set with the pivot of another component that it shares most regions
-    with. Pivots are drawn anew in each turn, alike in all regions."""
-    draw = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("draw"), F.col("set_id").alias("pivot"), F.col("root").alias("pivot_root"))
-    pivots = members.groupBy("region").agg(F.min(draw).alias("drawn")).select("region", "drawn.pivot", "drawn.pivot_root")
-    met = members.join(pivots, "region").where("root != pivot_root").groupBy("set_id", "n", "pivot").count()
-    met = met.where(F.col("count") >= MORE_REGIONS * F.col("n"))
-    return met.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("other")).withColumnRenamed("set_id", "one")
-
-
-def _remaining_pairs(members: DataFrame, to_pivot: DataFrame | None, percent: int) -> DataFrame:
-    """Pairs of unconnected sets that share a region and can still be similar."""
-    if to_pivot is None:
-        members = members.withColumns({"pivot": F.lit(None).cast("long"), "distance": F.lit(None).cast("double")})
-    else:
-        members = members.join(to_pivot, "set_id", "left")
-    one, other = (members.select("region", *[F.col(c).alias(f"{side}_{c}") for c in members.columns if c != "region"]) for side in ("one", "other"))
-    within = F.abs(F.col("one_distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9
-    possible = (
-        (F.col("one_set_id") < F.col("other_set_id")) & (F.col("one_root") != F.col("other_root"))
-        & (100 * F.least("one_n", "other_n") >= percent * F.greatest("one_n", "other_n"))
-        & F.coalesce((F.col("one_pivot") != F.col("other_pivot")) | within, F.lit(True))
-    )
-    met = one.join(other, "region").where(possible).groupBy("one_set_id", "other_set_id", "one_n", "other_n").count()
-
-    def beyond(n: Column) -> Column:
-        """Shingles of a set that draw no region."""
-        return F.greatest(F.lit(0), F.ceil(percent * n / 100) - F.greatest(F.lit(1), F.floor(MORE_REGIONS * n)))
+    def possible(one, other):
+        """Shingles before the first common one belong to one set alone, and similar
+        sets have only so many of those."""
+        apart = (100 + percent) * (one("place") + other("place")) <= (100 - percent) * (one("n") + other("n"))
+        return apart & (100 * F.least(one("n"), other("n")) >= percent * F.greatest(one("n"), other("n"))) & (one("home") | other("home"))
 
-    most = F.col("count") + F.greatest(beyond(F.col("one_n")), beyond(F.col("other_n")))
-    met = met.where((100 + percent) * most >= percent * (F.col("one_n") + F.col("other_n")))
-    return met.select(F.col("one_set_id").alias("one"), F.col("other_set_id").alias("other"))
+    members = _windows(_regions(documents, words, percent, np.sort(often)), percent)
+    links = links_within(members, possible, Comparison(documents, listed, words, percent).linked)
+    return component_ids(listed, links)
 
 
 def drop_similar(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:

@@ -132,12 +132,20 @@ def test_jaccard_links_copies_where_nothing_else_is_similar(spark):
     assert sorted(r.doc_id for r in jaccard_join.drop_similar(documents).collect()) == [3, 9, 10, 11]
 
 
-def test_jaccard_draws_pivots_for_few_texts_too(spark, monkeypatch):
-    turns, draw = [], jaccard_join._pivot_pairs
-    monkeypatch.setattr(jaccard_join, "_pivot_pairs", lambda members, turn: turns.append(turn) or draw(members, turn))
-    rows = [(1, LONG), (2, LONG.replace("word7 ", "other ")), (3, " ".join(reversed(WORDS)))]
-    found = jaccard_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3} and turns == [0]
+def test_jaccard_join_around_one_passage(spark):
+    """Made-up texts around one common passage, most of them not similar."""
+    draw = np.random.default_rng(8)
+    texts = [" ".join([*(f"own{i}x{k}" for k in range(draw.integers(1, 40))), *WORDS[:80]]) for i in range(400)]
+    sets = [shingle_set(t) for t in texts]
+    root = list(range(len(texts)))
+    links = [(a, b) for a in root for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert 1000 < len(links) < 20_000
+    while any(root[a] != root[b] for a, b in links):
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_components(documents).collect()}
+    assert found == dict(enumerate(root))
 
 
 def test_jaccard_links_through_a_text_without_id(spark):
