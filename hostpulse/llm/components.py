@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostpulse.llm.staging import stage
+from hostpulse.llm.staging import drop, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.join(smallest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         smallest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = larger.join(smallest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        edges = stage(smaller.unionAll(smallest.withColumnRenamed("low", "root")).distinct(), "links")
+        last, edges = edges, stage(smaller.unionAll(smallest.withColumnRenamed("low", "root")).distinct(), "links")
+        drop(last)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if now == before:
             return edges

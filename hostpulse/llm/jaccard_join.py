@@ -15,7 +15,7 @@ Within a window sets are pivots themselves. How many shingles a set has before t
 one that names the region bounds its distance to the others, which leaves few pairs
 that are not similar. Sets within the radius of a pivot are linked through it, and
 the rest goes on recursively with new pivots, until all sets of a window are
-connected or none is left.
+connected or none is left. Sketches of sets in large windows bound distances too.
 
 Defined results: a text with fewer words than a shingle has is one shingle as a
 whole. Null, empty and blank texts have no shingles and are linked with nothing.
@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostpulse.llm.linking import Comparison, component_ids, links_within, set_id, shingles
+from hostpulse.llm.linking import Comparison, component_ids, links_within, parity, set_id, shingles
 from hostpulse.llm.staging import stage
 
 #: Tasks that the texts around one frequent shingle are spread over.
@@ -40,7 +40,7 @@ SPREAD = 64
 
 
 def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
-    """A row per document (``doc_id``, ``n_shingles``, ``set_id``), and rows with
+    """A row per document (``doc_id``, ``n_shingles``, ``set_id``, ``parity``), and rows with
     ``shingle`` and ``uses`` for what is frequent within a batch of texts."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +55,13 @@ def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
                     pa.concat_arrays([batch["doc_id"], pa.nulls(m, pa.int64())]), pa.array([*map(len, sets), *[None] * m], pa.int64()),
                     pa.array([*ids, *[None] * m], pa.int64()), pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found[often])]),
                     pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(uses[often])]),
+                    pa.array([*map(parity, sets), *[None] * m], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_id", "shingle", "uses"],
+                ["doc_id", "n_shingles", "set_id", "shingle", "uses", "parity"],
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return stage(texts.mapInArrow(read, "doc_id long, n_shingles long, set_id long, shingle long, uses long"), "shingle-sets")
+    return stage(texts.mapInArrow(read, "doc_id long, n_shingles long, set_id long, shingle long, uses long, parity array<long>"), "shingle-sets")
 
 
 def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -105,18 +106,13 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
     Shingles in more than the share ``frequent`` of all texts come last in the
     order that forms regions; this decides on speed alone."""
     read = _read_sets(documents, words, frequent)
-    listed = read.where("set_id is not null").drop("shingle", "uses")
+    listed = read.where("set_id is not null").select("doc_id", "n_shingles", "set_id")
     often = read.where("shingle is not null").groupBy("shingle").agg(F.sum("uses").alias("uses"))
     often = often.where(F.col("uses") >= frequent * listed.count()).select("shingle").toArrow()["shingle"].to_numpy()
 
-    def possible(one, other):
-        """Shingles before the first common one belong to one set alone, and similar
-        sets have only so many of those."""
-        apart = (100 + percent) * (one("place") + other("place")) <= (100 - percent) * (one("n") + other("n"))
-        return apart & (100 * F.least(one("n"), other("n")) >= percent * F.greatest(one("n"), other("n"))) & (one("home") | other("home"))
-
     members = _windows(_regions(documents, words, percent, np.sort(often)), percent)
-    links = links_within(members, possible, Comparison(documents, listed, words, percent).linked)
+    sketches = read.where("set_id is not null").groupBy("set_id").agg(F.first("parity").alias("parity"))
+    links = links_within(members, sketches, percent, Comparison(documents, listed, words, percent).linked)
     return component_ids(listed, links)
 
 

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from hostpulse.llm.arrow import batched
 from hostpulse.llm.components import connected_components
-from hostpulse.llm.staging import stage
+from hostpulse.llm.staging import drop, stage
 
+#: Bits of a parity sketch, and size of groups whose members carry one.
+BITS, BUSY = 512, 12
 #: Ids that are sent to every task; more are joined by a shuffle.
 FEW_IDS = 1_000_000
 #: In each turn, so many times as many pivots are drawn in a group as in the last.
@@ -44,6 +46,13 @@ def set_id(shingle_set: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingle_set.tobytes())).view(np.int64))
 
 
+def parity(shingle_set: np.ndarray) -> list[int]:
+    """A sketch whose bits tell whether an odd number of shingles fall on them. Two
+    sketches differ in as many bits at most as the sets in shingles."""
+    odd = np.bincount(shingle_set & (BITS - 1), minlength=BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
 class Comparison:
     """Exact overlaps of chosen pairs, read from the texts of one document per set.
 
@@ -71,14 +80,16 @@ class Comparison:
 
         chosen = stage(self._listed.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-ids")
         n, with_id = chosen.agg(F.count("*"), F.count("doc_id")).first()
-        chosen = F.broadcast(chosen) if n <= FEW_IDS else chosen
+        few = F.broadcast(chosen) if n <= FEW_IDS else chosen
         kind = "set_id long, shingles array<long>"
-        sets = self._texts.join(chosen, "doc_id").select("set_id", "text").mapInArrow(read, kind)
+        sets = self._texts.join(few, "doc_id").select("set_id", "text").mapInArrow(read, kind)
         if with_id < n:
             others = self._texts.where("doc_id is null").select(F.lit(None).cast("long").alias("set_id"), "text").mapInArrow(read, kind)
             others = others.join(chosen.where("doc_id is null").select("set_id"), "set_id", "left_semi")
             sets = sets.unionAll(others.dropDuplicates(["set_id"]))
-        return stage(sets, "sets")
+        sets = stage(sets, "sets")
+        drop(chosen)
+        return sets
 
     def linked(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` (``one``, ``other``) that are similar enough."""
@@ -87,55 +98,90 @@ class Comparison:
         both = pairs.join(one, "one").join(other, "other")
         overlap = F.size(F.array_intersect("one_set", "other_set"))
         enough = (100 + self._percent) * overlap >= self._percent * (F.size("one_set") + F.size("other_set"))
-        return both.where(enough).select("one", "other")
+        found = stage(both.where(enough).select("one", "other"), "links")
+        drop(sets)
+        return found
 
 
-def links_within(members: DataFrame, possible: Callable[[Callable[[str], Column], Callable[[str], Column]], Column], linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
     """Links that connect all similar sets of each group, or None without any.
 
-    ``members`` has a row for each ``group`` and ``set_id`` in it. A few members of
-    each group are its pivots. The others are compared with them if ``possible``
-    allows, and ``linked`` keeps the pairs that are similar. After that a pivot has
-    met its whole group and leaves it. A group whose members are all connected is
-    finished, so a large group of copies takes few comparisons and never all of its
-    pairs. The rest goes on with more pivots, until every group is finished or
-    every member has been a pivot."""
-    columns = [c for c in members.columns if c != "group"]
-    members, links, tried, pivots = members.withColumn("root", F.col("set_id")), None, None, 1
+    ``members`` has a row for each ``group`` and ``set_id`` in it, with the set's
+    size ``n``. ``place`` is the number of shingles that it has before any that it
+    can share with others of the group. ``home`` is false where the set is only a
+    copy; two copies needn't be compared. ``sketches`` has the ``parity`` of each set.
+
+    Some members of each group are its pivots. The others are compared with them
+    unless sizes, places or sketches rule out that they are similar, and ``linked``
+    keeps the pairs that are. After that a pivot has met its whole group and leaves
+    it. Sets of small components are drawn first. So a large group of near copies is
+    finished once the few that stand apart have been pivots, and never takes all of
+    its pairs.
+
+    Near copies meet in many groups with different pivots. So in a turn before
+    the others, each set is compared with the pivot alone that it meets most often."""
+    columns = ["group", "set_id", "n", "place", "home", "root", "size", "parity"]
+    members = with_roots(members, None).withColumn("parity", F.lit(None).cast("array<long>"))
+    links, tried, pivots, used = None, None, 0, ()
     while True:
-        roots = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        members = stage(members.join(roots.where("low < high").select("group"), "group"), "open-members")
-        first = F.row_number().over(Window.partitionBy("group").orderBy("set_id"))
-        drawn = members.withColumn("_place", first).where(F.col("_place") <= pivots)
-        drawn = stage(drawn.groupBy("group").agg(F.collect_list(F.struct("root", *columns)).alias("pivots"), F.max("set_id").alias("last")), "pivots")
+        roots = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("home").alias("needed"), F.count("*").alias("all"))
+        members = members.join(roots.where("needed and low < high").select("group", "all"), "group")
+        if not pivots:
+            busy = members.where(F.col("all") >= BUSY).select("set_id").distinct().join(sketches, "set_id").withColumnRenamed("set_id", "sketched")
+            members = members.drop("parity").join(busy, (F.col("set_id") == F.col("sketched")) & (F.col("all") >= BUSY), "left")
+        members = stage(members.select(*columns), "open-members")
+        drop(*used)
+        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("size", "set_id")))
+        drawn = stage(ranked.where(F.col("rank") <= max(1, pivots)).select(*(F.col(c).alias(f"pivot_{c}") for c in columns)), "pivots")
+        used = members, drawn
         if drawn.isEmpty():
+            drop(*used)
             return links
-        met = members.join(drawn, "group")
-        pairs = met.withColumn("pivot", F.explode("pivots")).where((F.col("set_id") > F.col("pivot.set_id")) & (F.col("root") != F.col("pivot.root")))
-        pairs = pairs.where(possible(lambda c: F.col(f"pivot.{c}"), F.col)).select(F.col("pivot.set_id").alias("one"), F.col("set_id").alias("other")).distinct()
+        pairs = members.join(drawn, (F.col("group") == F.col("pivot_group")) & _comparable(percent))
+        pairs = pairs.select(F.least("pivot_set_id", "set_id").alias("one"), F.greatest("pivot_set_id", "set_id").alias("other"))
+        if pivots:
+            pairs = pairs.distinct()
+            last = drawn.groupBy(F.col("pivot_group").alias("group")).agg(F.max(F.struct("pivot_size", "pivot_set_id")).alias("last"))
+            members = members.join(last, "group").where(F.struct("size", "set_id") > F.col("last")).select(*columns)
+        else:
+            pairs = pairs.groupBy("one", "other").count().groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
         pairs = stage(pairs.join(tried, ["one", "other"], "left_anti") if tried else pairs, "pairs")
         tried = tried.unionAll(pairs) if tried else pairs
-        members = met.where(F.col("set_id") > F.col("last")).select("group", "root", *columns)
-        found = stage(linked(pairs), "links")
+        found = linked(pairs)
         if not found.isEmpty():
             links = links.unionAll(found) if links else found
-            members = with_roots(members.drop("root"), links)
-        pivots *= MORE_PIVOTS
+            members = with_roots(members.drop("root", "size"), links)
+        pivots = pivots * MORE_PIVOTS or 2
+
+
+def _comparable(percent: int) -> Column:
+    """Whether a member and a pivot aren't connected yet and can be similar."""
+    n, other = F.col("n"), F.col("pivot_n")
+    most = (100 - percent) * (n + other)  # shingles that only one of them may have, times 100 + percent
+    bits = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(BITS // 64)), F.lit(0))
+    return (
+        (F.col("root") != F.col("pivot_root")) & (F.struct("size", "set_id") > F.struct("pivot_size", "pivot_set_id")) & (F.col("home") | F.col("pivot_home"))
+        & (100 * F.least(n, other) >= percent * F.greatest(n, other)) & ((100 + percent) * (F.col("place") + F.col("pivot_place")) <= most)
+        & ((100 + percent) * F.coalesce(bits, F.lit(0)) <= most)
+    )
 
 
 def with_roots(rows: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``rows`` with the ``root`` that links lead to from each ``set_id``."""
+    """``rows`` with the ``root`` that links lead to from each ``set_id``, and the
+    ``size`` of that component."""
     if links is None:
-        return rows.withColumn("root", F.col("set_id"))
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
-    return rows.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        return rows.withColumns({"root": F.col("set_id"), "size": F.lit(1).cast("long")})
+    found = connected_components(links).withColumnRenamed("node", "set_id")
+    sizes = found.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    found = found.join(sizes, "root").unionAll(sizes.select("root", F.col("root").alias("set_id"), "size"))
+    return rows.join(found, "set_id", "left").withColumns({"root": F.coalesce("root", "set_id"), "size": F.coalesce("size", F.lit(1))})
 
 
 def component_ids(listed: DataFrame, links: DataFrame | None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of the documents in
     ``listed`` (which has ``set_id`` too). Copies share a set, so they belong
     together without any link. Documents without shingles stay alone."""
-    rooted = stage(with_roots(listed, links), "rooted")
+    rooted = stage(with_roots(listed, links).drop("size"), "rooted")
     smallest = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
     smallest = stage(smallest.where("size > 1").drop("size"), "smallest-ids")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostpulse.llm.linking import Comparison, component_ids, links_within, set_id, shingles
+from hostpulse.llm.linking import Comparison, component_ids, links_within, parity, set_id, shingles
 from hostpulse.llm.staging import stage
 
 BANDS, ROWS = 40, 6
@@ -61,12 +61,13 @@ def bands(signatures: np.ndarray) -> np.ndarray:
 
 
 def _signed(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of every document; ``bands`` and
-    ``sketch``, a byte of each coordinate, for the first of equal sets in a batch."""
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every document; for the first
+    of equal sets in a batch also its ``bands``, ``sketch``, a byte of each
+    coordinate, and ``parity``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, first, signatures = [], [], {}, []
+            sizes, ids, first, signatures, parities = [], [], {}, [], [None] * len(batch)
             for row, text in enumerate(batch["text"]):
                 found = shingles(text.as_py(), words)
                 sizes.append(len(found))
@@ -74,15 +75,16 @@ def _signed(documents: DataFrame, words: int) -> DataFrame:
                 if len(found) and ids[-1] not in first:
                     first[ids[-1]] = row
                     signatures.append(signature(found))
+                    parities[row] = parity(found)
             groups, sketches = [None] * len(ids), [None] * len(ids)
             if signatures:
                 for row, hashes, lowest in zip(first.values(), bands(np.array(signatures)), signatures):
                     groups[row], sketches[row] = hashes, lowest.astype(np.uint8).tobytes()
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(groups, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(parities, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands", "sketch", "parity"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return stage(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"), "signatures")
+    return stage(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary, parity array<long>"), "signatures")
 
 
 def _alike(signed: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -106,12 +108,10 @@ def near_copies(documents: DataFrame, percent: int = 80, words: int = 4) -> Data
     for one document of each component."""
     signed = _signed(documents, words)
     listed = signed.select("doc_id", "n_shingles", "set_id")
-    members = signed.where("bands is not null").select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"))
+    hashed = signed.where("bands is not null")
+    members = hashed.select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place"), F.lit(True).alias("home"))
+    sketches = hashed.groupBy("set_id").agg(F.first("parity").alias("parity"))
     comparison = Comparison(documents, listed, words, percent)
-    links = links_within(
-        members,
-        lambda one, other: 100 * F.least(one("n"), other("n")) >= percent * F.greatest(one("n"), other("n")),
-        lambda pairs: comparison.linked(_alike(signed, pairs, percent)),
-    )
+    links = links_within(members, sketches, percent, lambda pairs: comparison.linked(_alike(signed, pairs, percent)))
     found = component_ids(listed, links)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

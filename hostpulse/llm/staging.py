@@ -1,26 +1,34 @@
 """Intermediate tables, written once to the folder that the cluster shares.
 
 A staged table cuts the lineage: a lost executor costs a re-read, not a new run
-of what came before. Each one lies in a new folder; ``release`` removes those
-that this process made, once no DataFrame needs them any more."""
+of what came before. Each one lies in a new folder. ``drop`` removes those that no
+DataFrame needs any more, ``release`` all that this process made."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hostpulse.sinks import storage
 
-_staged: list[str] = []
+_staged: dict[DataFrame, str] = {}
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = storage.fresh_dir(spark, label)
-    _staged.append(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _staged[table] = path
+    return table
+
+
+def drop(*tables: DataFrame) -> None:
+    for table in tables:
+        if path := _staged.pop(table, None):
+            storage.remove_own(table.sparkSession, path)
 
 
-def release(spark: SparkSession) -> None:
-    while _staged:
-        storage.remove_own(spark, _staged.pop())
+def release(spark: SparkSession, keep: Collection[DataFrame] = ()) -> None:
+    drop(*[table for table in _staged if table not in keep])
