@@ -27,8 +27,11 @@ from tokenizers import Tokenizer
 
 from hostpulse.llm.arrow import batched
 
-#: Words encoded lately whose ids a worker keeps, and as many from before.
-WORDS_KEPT = 300_000
+#: Words encoded lately whose ids a worker keeps, and as many from before, the most
+#: letters of such a word, and verdicts on pairs of tokens that it keeps.
+WORDS_KEPT, LETTERS_KEPT, PAIRS_KEPT = 100_000, 40, 200_000
+#: Places of a word for which the tokens that start there are held at once.
+BLOCK = 4096
 #: Texts with other characters are split by the tokenizers library itself, as
 #: versions of Unicode differ on later ones, and languages on what white space is.
 UNUSUAL = re.compile("[^\x00-\x1b\x20-\u052f]")
@@ -55,6 +58,7 @@ class WordEncoder:
         for token in self._ids:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
+        self._longest = max(map(len, self._ids))
         self._compatible: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -81,6 +85,8 @@ class WordEncoder:
     def _fits(self, before: str, token: str) -> bool:
         pair = before, token
         if pair not in self._compatible:
+            if len(self._compatible) >= PAIRS_KEPT:
+                self._compatible.clear()
             self._compatible[pair] = self._merged(before + token) == [x for x in pair if x]
         return self._compatible[pair]
 
@@ -93,15 +99,22 @@ class WordEncoder:
                 return self._backtrack(word)
         return path
 
+    def _starting(self, word: str, first: int) -> list[list[str]]:
+        """The tokens, short ones first, that start at each place of a block."""
+        starting: list[list[str]] = [[] for _ in range(min(BLOCK, len(word) - first))]
+        for last, token in self._automaton.iter(word[first : first + BLOCK + self._longest]):
+            if (at := last + 1 - len(token)) < len(starting):
+                starting[at].append(token)
+        return starting
+
     def _backtrack(self, word: str) -> list[str]:
-        starting: list[list[str]] = [[] for _ in word]
-        for last, token in self._automaton.iter(word):
-            starting[last + 1 - len(token)].append(token)
         given_up, known, path, before, at = set(), self._compatible, [], "", 0
+        first, starting = 0, self._starting(word, 0)
         while at < len(word):
-            tokens = starting[at]
-            while tokens:
-                token = tokens.pop()
+            if not first <= at < first + BLOCK:
+                first = at - at % BLOCK
+                starting = self._starting(word, first)
+            for token in reversed(starting[at - first]):
                 pair = before, token
                 if at + len(token) not in given_up and (known[pair] if pair in known else self._fits(*pair)):
                     path.append(token)
@@ -115,9 +128,10 @@ class WordEncoder:
         return path
 
     def _keep(self, text: str, ids: bytes) -> bytes:
-        if len(self._words) >= WORDS_KEPT:
-            self._older, self._words = self._words, {}
-        self._words[text] = ids
+        if len(text) <= LETTERS_KEPT:
+            if len(self._words) >= WORDS_KEPT:
+                self._older, self._words = self._words, {}
+            self._words[text] = ids
         return ids
 
     def _word(self, word: str) -> bytes:

@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostpulse.llm.arrow import batched
 from hostpulse.llm.linking import Comparison, component_ids, links_within, parity, set_id, shingles
 from hostpulse.llm.staging import stage
 
@@ -71,10 +72,10 @@ def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarra
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = shared.value
-        for batch in batches:
+        for _, texts in batched(batches):
             seen, posted = set(), []
-            for text in batch["text"]:
-                found = shingles(text.as_py(), words)
+            for text in texts:
+                found = shingles(text, words)
                 own = set_id(found)
                 if own in seen or not len(found):
                     continue
@@ -86,7 +87,7 @@ def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarra
             if posted:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*posted)], ["region", "spread", "set_id", "n", "place"])
 
-    posted = documents.select("text").mapInArrow(post, "region long, spread int, set_id long, n int, place int")
+    posted = documents.select("doc_id", "text").mapInArrow(post, "region long, spread int, set_id long, n int, place int")
     near = Window.partitionBy("region", "spread")
     alone = (F.col("spread") == 0) & (F.min("set_id").over(near) == F.max("set_id").over(near))
     return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id", "n", "place").distinct(), "regions")
