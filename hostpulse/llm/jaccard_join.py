@@ -33,21 +33,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostpulse.llm.arrow import batched
-from hostpulse.llm.linking import Comparison, component_ids, links_within, parity, set_id, shingles
-from hostpulse.llm.staging import stage
+from hostpulse.llm.linking import Comparison, component_ids, distinct_sketches, folded, links_within, parity, set_id, shingles
+from hostpulse.llm.staging import drop, stage
 
 #: Tasks that the texts around one frequent shingle are spread over.
 SPREAD = 64
 
 
 def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
-    """A row per document (``doc_id``, ``n_shingles``, ``set_id``, ``parity``), and rows with
-    ``shingle`` and ``uses`` for what is frequent within a batch of texts."""
+    """A row per document (``doc_id``, ``n_shingles``, ``set_id``), with sketches for
+    the first of equal sets in a batch, and rows with ``shingle`` and ``uses`` for
+    what is frequent within a batch."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), words) for text in batch["text"]]
             ids = [set_id(s) for s in sets]
+            first = {i: row for row, i in reversed([*enumerate(ids)])}
+            sketches = [parity(s) if first[i] == row and len(s) else None for row, (i, s) in enumerate(zip(ids, sets))]
             found, uses = np.unique(np.concatenate([*{i: s for i, s in zip(ids, sets)}.values(), np.zeros(0, np.int64)]), return_counts=True)
             often = uses >= max(4, frequent * len(sets))
             n, m = len(sets), int(often.sum())
@@ -56,13 +59,13 @@ def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
                     pa.concat_arrays([batch["doc_id"], pa.nulls(m, pa.int64())]), pa.array([*map(len, sets), *[None] * m], pa.int64()),
                     pa.array([*ids, *[None] * m], pa.int64()), pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found[often])]),
                     pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(uses[often])]),
-                    pa.array([*map(parity, sets), *[None] * m], pa.list_(pa.int64())),
+                    pa.array([*sketches, *[None] * m], pa.binary()), pa.array([*(x and folded(x) for x in sketches), *[None] * m], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_id", "shingle", "uses", "parity"],
+                ["doc_id", "n_shingles", "set_id", "shingle", "uses", "parity", "short"],
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return stage(texts.mapInArrow(read, "doc_id long, n_shingles long, set_id long, shingle long, uses long, parity array<long>"), "shingle-sets")
+    return stage(texts.mapInArrow(read, "doc_id long, n_shingles long, set_id long, shingle long, uses long, parity binary, short array<long>"), "shingle-sets")
 
 
 def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -112,8 +115,9 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
     often = often.where(F.col("uses") >= frequent * listed.count()).select("shingle").toArrow()["shingle"].to_numpy()
 
     members = _windows(_regions(documents, words, percent, np.sort(often)), percent)
-    sketches = read.where("set_id is not null").groupBy("set_id").agg(F.first("parity").alias("parity"))
-    links = links_within(members, sketches, percent, Comparison(documents, listed, words, percent).linked)
+    sketches = distinct_sketches(read)
+    links = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
+    drop(sketches)
     return component_ids(listed, links)
 
 

@@ -18,8 +18,9 @@ from hostpulse.llm.arrow import batched
 from hostpulse.llm.components import connected_components
 from hostpulse.llm.staging import drop, stage
 
-#: Bits of a parity sketch, and size of groups whose members carry one.
-BITS, BUSY = 512, 12
+#: Bits of the shortest parity sketch, bits for each shingle, and size of groups
+#: whose members carry a short sketch.
+BITS, BITS_EACH, BUSY = 512, 4, 12
 #: Ids that are sent to every task; more are joined by a shuffle.
 FEW_IDS = 1_000_000
 #: In each turn, so many times as many pivots are drawn in a group as in the last.
@@ -46,11 +47,17 @@ def set_id(shingle_set: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingle_set.tobytes())).view(np.int64))
 
 
-def parity(shingle_set: np.ndarray) -> list[int]:
+def parity(shingle_set: np.ndarray) -> bytes:
     """A sketch whose bits tell whether an odd number of shingles fall on them. Two
-    sketches differ in as many bits at most as the sets in shingles."""
-    odd = np.bincount(shingle_set & (BITS - 1), minlength=BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+    sketches differ in as many bits at most as the sets in shingles. Its length is a
+    power of two, and its halves combined are the sketch of half the length."""
+    bits = max(BITS, 1 << (BITS_EACH * len(shingle_set)).bit_length())
+    return np.packbits((np.bincount(shingle_set & (bits - 1), minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def folded(sketch: bytes, size: int = BITS // 8) -> np.ndarray:
+    """The sketch of ``size`` bytes that a longer one holds."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, size // 8))
 
 
 class Comparison:
@@ -58,9 +65,29 @@ class Comparison:
 
     Sets that only documents without an id hold are looked for among all of those."""
 
-    def __init__(self, documents: DataFrame, listed: DataFrame, words: int, percent: int) -> None:
+    def __init__(self, documents: DataFrame, listed: DataFrame, sketches: DataFrame, words: int, percent: int) -> None:
         self._texts = documents.select(F.col("doc_id").cast("long"), "text")
-        self._listed, self._words, self._percent = listed, words, percent
+        self._listed, self._sketches, self._words, self._percent = listed, sketches, words, percent
+
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` whose sketches don't rule out that they are similar."""
+        percent = self._percent
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = []
+                for n, m, one, other in zip(*(batch[c].to_pylist() for c in ("one_n", "other_n", "one_parity", "other_parity"))):
+                    size = min(len(one), len(other))
+                    apart = int(np.bitwise_count((folded(one, size) ^ folded(other, size)).view(np.uint64)).sum())  # of signed ones it counts the absolute value's
+                    keep.append((100 + percent) * apart <= (100 - percent) * (n + m))
+                yield batch.filter(pa.array(keep, pa.bool_())).select(["one", "other"])
+
+        ids = stage(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct(), "compared-ids")
+        chosen = self._sketches.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "set_id")
+        one, other = (chosen.select(*(F.col(c).alias(f"{side}_{c}".replace("_set_id", "")) for c in ("set_id", "n", "parity"))) for side in ("one", "other"))
+        left = stage(pairs.join(one, "one").join(other, "other").mapInArrow(compare, "one long, other long"), "plausible-pairs")
+        drop(ids)
+        return left
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         words = self._words
@@ -93,13 +120,14 @@ class Comparison:
 
     def linked(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` (``one``, ``other``) that are similar enough."""
+        pairs = self._plausible(pairs)
         sets = self._sets(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct())
         one, other = (sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in ("one", "other"))
         both = pairs.join(one, "one").join(other, "other")
         overlap = F.size(F.array_intersect("one_set", "other_set"))
         enough = (100 + self._percent) * overlap >= self._percent * (F.size("one_set") + F.size("other_set"))
         found = stage(both.where(enough).select("one", "other"), "links")
-        drop(sets)
+        drop(sets, pairs)
         return found
 
 
@@ -109,7 +137,7 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
     ``members`` has a row for each ``group`` and ``set_id`` in it, with the set's
     size ``n``. ``place`` is the number of shingles that it has before any that it
     can share with others of the group. ``home`` is false where the set is only a
-    copy; two copies needn't be compared. ``sketches`` has the ``parity`` of each set.
+    copy; two copies needn't be compared. ``sketches`` has a ``short`` one of each set.
 
     Some members of each group are its pivots. The others are compared with them
     unless sizes, places or sketches rule out that they are similar, and ``linked``
@@ -127,7 +155,8 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
         roots = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("home").alias("needed"), F.count("*").alias("all"))
         members = members.join(roots.where("needed and low < high").select("group", "all"), "group")
         if not pivots:
-            busy = members.where(F.col("all") >= BUSY).select("set_id").distinct().join(sketches, "set_id").withColumnRenamed("set_id", "sketched")
+            busy = members.where(F.col("all") >= BUSY).select(F.col("set_id").alias("sketched")).distinct()
+            busy = busy.join(sketches.select(F.col("set_id").alias("sketched"), F.col("short").alias("parity")), "sketched")
             members = members.drop("parity").join(busy, (F.col("set_id") == F.col("sketched")) & (F.col("all") >= BUSY), "left")
         members = stage(members.select(*columns), "open-members")
         drop(*used)
@@ -186,3 +215,9 @@ def component_ids(listed: DataFrame, links: DataFrame | None) -> DataFrame:
     smallest = stage(smallest.where("size > 1").drop("size"), "smallest-ids")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
     return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def distinct_sketches(read: DataFrame) -> DataFrame:
+    """``set_id``, ``n``, ``parity`` and ``short`` of every set in ``read``."""
+    sets = read.where("parity is not null").groupBy("set_id")
+    return stage(sets.agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"), F.first("short").alias("short")), "sketches")

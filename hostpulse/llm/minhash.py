@@ -7,8 +7,7 @@ two permutations stand for hundreds.
 
 Signatures are cut into bands; texts that agree in a whole band share a group.
 Two texts at the limit of 80 % share none of 40 bands of 6 coordinates in 5 of a
-million cases. The share of equal coordinates then rules out most pairs that met by
-chance: it would have to lie six standard deviations below what is expected.
+million cases. Pairs that met in a band are confirmed on their full sets.
 
 Defined results: a text with fewer words than a shingle has is one shingle as a
 whole. Null, empty and blank texts have no shingles and are linked with nothing.
@@ -17,7 +16,6 @@ Documents without an id link others too."""
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostpulse.llm.linking import Comparison, component_ids, links_within, parity, set_id, shingles
-from hostpulse.llm.staging import stage
+from hostpulse.llm.linking import Comparison, component_ids, distinct_sketches, folded, links_within, parity, set_id, shingles
+from hostpulse.llm.staging import drop, stage
 
 BANDS, ROWS = 40, 6
 PLACES = 20  # bits
@@ -62,44 +60,30 @@ def bands(signatures: np.ndarray) -> np.ndarray:
 
 def _signed(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``set_id`` of every document; for the first
-    of equal sets in a batch also its ``bands``, ``sketch``, a byte of each
-    coordinate, and ``parity``."""
+    of equal sets in a batch also its ``bands`` and sketches."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, first, signatures, parities = [], [], {}, [], [None] * len(batch)
+            sizes, ids, seen, first, signatures = [], [], set(), [], []
+            sketches = [None] * len(batch)
             for row, text in enumerate(batch["text"]):
                 found = shingles(text.as_py(), words)
                 sizes.append(len(found))
                 ids.append(set_id(found))
-                if len(found) and ids[-1] not in first:
-                    first[ids[-1]] = row
+                if len(found) and ids[-1] not in seen:
+                    seen.add(ids[-1])
+                    first.append(row)
                     signatures.append(signature(found))
-                    parities[row] = parity(found)
-            groups, sketches = [None] * len(ids), [None] * len(ids)
-            if signatures:
-                for row, hashes, lowest in zip(first.values(), bands(np.array(signatures)), signatures):
-                    groups[row], sketches[row] = hashes, lowest.astype(np.uint8).tobytes()
+                    sketches[row] = parity(found)
+            groups = [None] * len(ids)
+            for row, hashes in zip(first, bands(np.array(signatures, np.uint32))):
+                groups[row] = hashes
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(groups, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(parities, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands", "sketch", "parity"])
+            columns.append(pa.array([x and folded(x) for x in sketches], pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands", "parity", "short"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return stage(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary, parity array<long>"), "signatures")
-
-
-def _alike(signed: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose signatures don't rule out that they are similar."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("one_sketch", "other_sketch"))
-            yield batch.filter(pa.array((one == other).sum(1) >= fewest)).select(["one", "other"])
-
-    n, p = BANDS * ROWS, percent / 100
-    fewest = n * p - 6 * math.sqrt(n * p * (1 - p))
-    sketches = signed.where("sketch is not null").groupBy("set_id").agg(F.first("sketch").alias("sketch"))
-    one, other = (sketches.select(F.col("set_id").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in ("one", "other"))
-    return stage(pairs.join(one, "one").join(other, "other").mapInArrow(compare, "one long, other long"), "alike")
+    return stage(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, bands array<long>, parity binary, short array<long>"), "signatures")
 
 
 def near_copies(documents: DataFrame, percent: int = 80, words: int = 4) -> DataFrame:
@@ -108,10 +92,9 @@ def near_copies(documents: DataFrame, percent: int = 80, words: int = 4) -> Data
     for one document of each component."""
     signed = _signed(documents, words)
     listed = signed.select("doc_id", "n_shingles", "set_id")
-    hashed = signed.where("bands is not null")
-    members = hashed.select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place"), F.lit(True).alias("home"))
-    sketches = hashed.groupBy("set_id").agg(F.first("parity").alias("parity"))
-    comparison = Comparison(documents, listed, words, percent)
-    links = links_within(members, sketches, percent, lambda pairs: comparison.linked(_alike(signed, pairs, percent)))
+    members = signed.where("bands is not null").select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place"), F.lit(True).alias("home"))
+    sketches = distinct_sketches(signed)
+    links = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
+    drop(sketches)
     found = component_ids(listed, links)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
