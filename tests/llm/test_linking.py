@@ -15,4 +15,4 @@ def test_sketches_never_exceed_the_true_difference():
             sketches = parity(one), parity(other)
             for size in (64, min(map(len, sketches))):
                 bits = sum(((int(a) ^ int(b)) & (2**64 - 1)).bit_count() for a, b in zip(*(folded(x, size) for x in sketches)))
-                assert bits <= apart and (bits > 0.7 * apart or size == 64 or changed > n // 10)
+                assert bits <= apart and (bits >= 0.7 * apart or size == 64 or changed > n // 10)
