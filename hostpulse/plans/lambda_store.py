@@ -139,16 +139,21 @@ def speed_runs(spark: SparkSession, store: str) -> list[int]:
     return [int(t) for t in publish.versions(spark, _root(store, SPEED), prefix=RUN_PREFIX)]
 
 
+def read_speed_files(spark: SparkSession, store: str, runs: list[int] | None = None) -> DataFrame | None:
+    """The files of the given or all complete speed runs."""
+    runs = speed_runs(spark, store) if runs is None else runs
+    paths = [publish.version_path(_root(store, SPEED), run_tag(r), RUN_PREFIX) for r in runs]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def read_speed_deltas(
     spark: SparkSession, store: str, after_batch: int | None = None, runs: list[int] | None = None
 ) -> DataFrame | None:
     """The stored deltas (with ``ingest_batch``) of the given or all complete
     runs, restricted to arrival batches after ``after_batch``."""
-    runs = speed_runs(spark, store) if runs is None else runs
-    if not runs:
+    deltas = read_speed_files(spark, store, runs)
+    if deltas is None:
         return None
-    paths = [publish.version_path(_root(store, SPEED), run_tag(r), RUN_PREFIX) for r in runs]
-    deltas = spark.read.parquet(*paths)
     if after_batch is not None:
         deltas = deltas.where(F.col("ingest_batch") > after_batch)
     return deltas.select(*VIEW_COLUMNS, "ingest_batch")
@@ -157,8 +162,13 @@ def read_speed_deltas(
 def compact_speed(spark: SparkSession, store: str) -> str | None:
     """Fold all speed runs into one per-second view, published as version R,
     the highest run folded in. Starts from the previous compaction, so each run
-    is read once; the run files stay for readers that need arrival batches."""
+    is read once; the run files stay for readers that need arrival batches.
+
+    Stops before the first run that a stream has claimed and not written yet:
+    readers look for runs above R only."""
     runs = speed_runs(spark, store)
+    waiting = storage.first_unfinished(spark, _root(store, SPEED), runs)
+    runs = [r for r in runs if waiting is None or r < waiting]
     if not runs:
         return None
     highest = runs[-1]

@@ -43,10 +43,10 @@ def commits(spark: SparkSession, root: str) -> list[int]:
 
 def _newest(spark: SparkSession, root: str) -> tuple[int, dict]:
     """Number and record of the newest commit; -1 for an empty store."""
-    done = commits(spark, root)
-    if not done:
-        return -1, {"applied": [], "days": {}, "streams": {}}
-    return done[-1], json.loads(storage.read_marker(spark, f"{root}/{_COMMITS}/{_seq_name(done[-1])}"))
+    for seq in reversed(commits(spark, root)):
+        if record := storage.read_marker(spark, f"{root}/{_COMMITS}/{_seq_name(seq)}"):  # else cut short
+            return seq, json.loads(record)
+    return -1, {"applied": [], "days": {}, "streams": {}}
 
 
 def applied_batches(spark: SparkSession, root: str) -> set[int]:

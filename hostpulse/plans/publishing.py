@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hostpulse.functions.time import resolve_range
 from hostpulse.operators import rollups, serving
-from hostpulse.plans import lambda_store, minute_store
+from hostpulse.plans import lambda_store, minute_store, retention
 from hostpulse.plans.tables import read_table
 from hostpulse.schemas import SAMPLE_COLUMNS, SAMPLE_SCHEMA, VIEW_COLUMNS
 from hostpulse.sinks import exports, storage
@@ -153,3 +153,28 @@ def upsert_minute_view_job(spark: SparkSession, tables_dir: str, store: str | No
     minute_store.init_minute_store(spark, root, views.from_batch_layout(read_table(spark, tables_dir, "minute_view")))
     minute_store.upsert_samples(spark, root, read_table(spark, tables_dir, "samples"))
     return minute_store.read_minute_store(spark, root)
+
+
+def publish_serving_folder_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Refresh the batch view in a folder that plain Parquet readers use: first with
+    the samples up to the middle arrival batch, then with all. Returns what such a
+    reader finds afterwards."""
+    folder = _out(spark, folder, "serving-folder")
+    samples = read_table(spark, tables_dir, "samples")
+    for rows in (samples.where(F.col("ingest_batch") <= middle_batch(samples)), samples):
+        exports.publish_file(rollups.minute_rollup(rows), folder)
+    return spark.read.parquet(f"{folder}/*.parquet")
+
+
+def retire_covered_data_job(spark: SparkSession, tables_dir: str, age: int = 0, store: str | None = None) -> DataFrame:
+    """Load a store from the samples, publish its batch view up to the middle arrival
+    batch in place of an earlier one, delete what that covers, and list the rows that
+    remain of each arrival batch."""
+    store = _out(spark, store, "telemetry-store")
+    samples = read_table(spark, tables_dir, "samples")
+    retention.load_store(samples, store)
+    low, middle = samples.agg(F.min("ingest_batch")).first()[0], middle_batch(samples)
+    for upto in sorted({int(low), middle}):
+        lambda_store.refresh_batch_view(samples, store, upto, incremental=True)
+    retention.retire_covered(spark, store, age)
+    return retention.stored_rows(spark, store)

@@ -10,13 +10,16 @@ adding to it. Nothing here deletes a path it did not create in the same run.
 from __future__ import annotations
 
 import hashlib
+import os
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import SparkSession
 
 _WORK_CONF = "spark.checkpoint.dir"
+#: What this process has moved into place, and so may remove again.
+_placed: set[str] = set()
 
 
 def _jvm(spark: SparkSession):
@@ -60,7 +63,38 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if fs.exists(d):
         return False
     fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
+    if not fs.rename(s, d):
+        return False
+    _placed.add(qualify(spark, dst))
+    return True
+
+
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the file ``src`` over ``dst`` in one step: at every moment readers find
+    the old file or the new one there."""
+    fs, s = _fs(spark, src)
+    d = _path(spark, dst)
+    fs.mkdirs(d.getParent())
+    if fs.getScheme() == "file":
+        # Hadoop's own steps would delete the old file first. The checksum beside
+        # the new one stays behind, as no reader may find it with the other file.
+        os.replace(*(str(fs.makeQualified(p).toUri().getPath()) for p in (s, d)))
+        return
+    jvm = _jvm(spark)
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(s), fs.makeQualified(d), overwrite)
+
+
+def remove_placed(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process moved into place; False for any other,
+    which stays."""
+    if (name := qualify(spark, path)) not in _placed:
+        return False
+    remove_own(spark, path)
+    _placed.discard(name)
+    return True
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -78,15 +112,24 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isFile())
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
-    """Create a small marker file; False when there is one, which stays as it is."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
+def write_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small marker file; False when there is one, which stays as it is.
+
+    It is written under another name first, so a marker is never half there. An
+    empty one, left by a run that was stopped, counts as none and moves aside."""
+    if read_marker(spark, path):
         return False
-    out = fs.create(p, False)
+    folder, name = path.rsplit("/", 1)
+    fs, staged = _fs(spark, f"{folder}/_staging/{name}-{new_tag()}")
+    out = fs.create(staged, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    return True
+    if exists(spark, path) and not read_marker(spark, path):
+        rename(spark, path, f"{folder}/_incomplete/{name}-{new_tag()}")
+    placed = rename(spark, str(staged), path)
+    if not placed:
+        fs.delete(staged, False)
+    return placed
 
 
 def claim_number(spark: SparkSession, store: str, owner: str, first_free: Callable[[], int]) -> int:
@@ -95,16 +138,23 @@ def claim_number(spark: SparkSession, store: str, owner: str, first_free: Callab
     it even if nothing is written; later calls, as of a replay, find it again."""
     key = hashlib.sha1(owner.encode()).hexdigest()
     claims = f"{store.rstrip('/')}/_claims"
-    recorded = read_marker(spark, f"{claims}/owners/{key}")
-    if recorded is not None:
+    if recorded := read_marker(spark, f"{claims}/owners/{key}"):
         return int(recorded)
-    number = first_free()
+    # A replay after a stop within this function searches from the same number.
+    write_marker(spark, f"{claims}/searches/{key}", str(first_free()))
+    number = int(read_marker(spark, f"{claims}/searches/{key}"))
     while not write_marker(spark, f"{claims}/numbers/{number}", key) and read_marker(spark, f"{claims}/numbers/{number}") != key:
         number += 1
     write_marker(spark, f"{claims}/owners/{key}", str(number))
     return number
 
 
+def first_unfinished(spark: SparkSession, store: str, finished: Collection[int]) -> int | None:
+    """The lowest claimed number whose owner hasn't written yet."""
+    claimed = {int(n) for n in list_files(spark, f"{store.rstrip('/')}/_claims/numbers")}
+    return min(claimed - set(finished), default=None)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -95,9 +95,12 @@ def stream_ingest(
     return with_trigger(writer, trigger).start()
 
 
+def _arrival_batches(spark: SparkSession, store: str) -> list[int]:
+    return [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, f"{store}/master") if d.startswith("ingest_batch=")]
+
+
 def _next_arrival_batch(spark: SparkSession, store: str) -> int:
-    seen = [int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, f"{store}/master") if d.startswith("ingest_batch=")]
-    return max(seen) + 1 if seen else 0
+    return max(_arrival_batches(spark, store), default=-1) + 1
 
 
 def read_master_log(spark: SparkSession, store: str) -> DataFrame:
@@ -124,5 +127,15 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
 def refresh_store(spark: SparkSession, store: str, upto: int | None = None, incremental: bool = True) -> tuple[int, str]:
     """Refresh the store's batch view from its own master log, by default
     incrementally from the newest earlier version; the master log is
-    partitioned by ``ingest_batch``, so only the new batches are read."""
+    partitioned by ``ingest_batch``, so only the new batches are read.
+
+    Covers no batch from the first one on that a stream has claimed and not
+    written yet, whatever ``upto`` says: a view never looks back at the batches it
+    covers, so rows that arrive there later would be lost."""
+    batches = _arrival_batches(spark, store)
+    waiting = storage.first_unfinished(spark, store, [b for b in batches if storage.is_complete(spark, _batch_dir(f"{store}/master", b))])
+    ready = [b for b in batches if waiting is None or b < waiting]
+    if not ready:
+        raise ValueError("no arrival batch is complete yet")
+    upto = max(ready) if upto is None else min(upto, max(ready))
     return lambda_store.refresh_batch_view(read_master_log(spark, store), store, upto, incremental=incremental)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostpulse.operators import rollups
-from hostpulse.plans import lambda_store, minute_store
+from hostpulse.plans import lambda_store, minute_store, retention
 from hostpulse.schemas import SAMPLE_SCHEMA, VIEW_COLUMNS
 from hostpulse.sinks import exports, storage
 from hostpulse.sources import views
@@ -169,3 +169,66 @@ def test_incremental_refresh_equals_full_recompute(spark, scratch):
     _, inc = lambda_store.refresh_batch_view(data, inc_store, upto=9, incremental=True)
     _, full = lambda_store.refresh_batch_view(data, full_store, upto=9)
     assert rows_of(lambda_store.read_view_version(spark, inc)) == rows_of(lambda_store.read_view_version(spark, full))
+
+
+def test_a_stopped_export_leaves_a_readable_one(spark, scratch, monkeypatch):
+    root, view = os.path.join(scratch, "export"), rollups.minute_rollup(samples(spark))
+    exports.write_batch_layout(view, root)
+    move, moves = storage.rename, []
+    monkeypatch.setattr(storage, "rename", lambda *a: moves.append(a) or (1 / 0 if len(moves) == 2 else move(*a)))
+    with pytest.raises(ZeroDivisionError):
+        exports.write_batch_layout(view.where("service_id = 1"), root)
+    monkeypatch.setattr(storage, "rename", move)
+    assert exports.read_export(spark, root).count() == view.count()
+    exports.write_batch_layout(view.where("service_id = 1"), root)
+    assert exports.read_export(spark, root).count() == view.where("service_id = 1").count()
+
+
+def test_a_serving_folder_holds_one_view_at_every_step(spark, scratch, monkeypatch):
+    folder, view = os.path.join(scratch, "served"), rollups.minute_rollup(samples(spark))
+    served = lambda: spark.read.parquet(f"{folder}/*.parquet").count()
+    exports.publish_file(view, folder)
+    for step in ("list_files", "replace_file"):
+        with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+            stopped.setattr(storage, step, lambda *a: 1 / 0)
+            exports.publish_file(view.where("service_id = 1"), folder)
+        assert served() == view.count()
+    exports.publish_file(view.where("service_id = 1"), folder)
+    assert served() == view.where("service_id = 1").count()
+
+
+def test_retirement_frees_space_and_changes_no_report(spark, scratch, monkeypatch):
+    store, data = os.path.join(scratch, "store"), samples(spark)
+    retention.load_store(data, store)
+    for upto in (2, 6):
+        lambda_store.refresh_batch_view(data, store, upto)
+    before = rows_of(lambda_store.lambda_minute_view(spark, store, 6))
+    assert before == rows_of(rollups.minute_rollup(data))
+    for age, left in ((3, range(4, 10)), (0, range(7, 10)), (0, range(7, 10))):
+        assert retention.retire_covered(spark, store, age) == []
+        folders = [d for d in storage.list_dirs(spark, f"{store}/recent") if d.startswith("ingest")]
+        assert folders == [f"ingest_batch={b}" for b in left] and lambda_store.speed_runs(spark, store) == [*left]
+        assert rows_of(lambda_store.lambda_minute_view(spark, store, 6)) == before
+    assert lambda_store.batch_versions(spark, store) == [6]
+    lambda_store.refresh_batch_view(data, store, 8)
+    monkeypatch.setattr(storage, "_placed", set())  # as in a later process
+    assert len(retention.retire_covered(spark, store)) == 5 and lambda_store.batch_versions(spark, store) == [6, 8]
+
+
+def test_an_empty_marker_counts_as_none(spark, scratch):
+    store = os.path.join(scratch, "claims")
+    assert [storage.claim_number(spark, store, owner, lambda: 0) for owner in ("a", "b", "a")] == [0, 1, 0]
+    for folder, _, names in os.walk(f"{store}/_claims/owners"):
+        for name in names:
+            open(os.path.join(folder, name), "w").close()  # deliberately cut short
+    assert [storage.claim_number(spark, store, owner, lambda: 5) for owner in ("b", "c", "a")] == [1, 5, 0]
+
+
+def test_compaction_waits_for_claimed_runs(spark, scratch):
+    store, data = os.path.join(scratch, "store"), samples(spark)
+    first, second = (lambda_store.claim_run(spark, store, owner) for owner in ("first", "second"))
+    lambda_store.write_speed_deltas(data.where("ingest_batch >= 5"), store, second)
+    assert lambda_store.compact_speed(spark, store) is None
+    lambda_store.write_speed_deltas(data.where("ingest_batch < 5"), store, first)
+    lambda_store.compact_speed(spark, store)
+    assert rows_of(lambda_store.read_speed_view(spark, store)) == rows_of(rollups.second_rollup(data))

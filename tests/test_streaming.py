@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,3 +209,19 @@ def test_streams_that_take_turns_lose_and_double_nothing(spark, scratch):
     assert count(lambda_store.read_speed_view(spark, store)) == samples.count()
     assert count(lambda_store.read_speed_view(spark, f"{store}-speed")) == samples.count()
     assert count(minute_store.read_minute_store(spark, minutes)) == samples.count()
+
+
+def test_a_refresh_waits_for_batches_that_a_stopped_stream_has_claimed(spark, scratch, monkeypatch):
+    store, landings = os.path.join(scratch, "store"), [os.path.join(scratch, f"landing-{i}") for i in (0, 1)]
+    sent = [_land_datagrams(spark, landings[i], CASES, 100 * i) for i in (0, 1)]
+    start = lambda i: run(ingest.stream_ingest(spark, landings[i], store, os.path.join(scratch, f"cp-{i}"), TO_END))
+    with monkeypatch.context() as stopped, pytest.raises(Exception):
+        stopped.setattr(ingest, "ingest_batch", lambda *a: 1 / 0)
+        start(0)
+    start(1)
+    with pytest.raises(ValueError, match="complete"):
+        ingest.refresh_store(spark, store)
+    start(0)
+    ingest.refresh_store(spark, store)
+    view = lambda_store.lambda_minute_view(spark, store, 10**6)
+    assert view.agg(F.sum("sample_count")).first()[0] == wire.wire_samples(sent[0].unionByName(sent[1])).count()
