@@ -33,6 +33,8 @@ _READING = ("ts", "system_ticks", "total_ticks") + tuple(b for _, b in _BYTE_COL
 # bridged in blocks of 1,000 (about six weeks).
 PAIR_SPAN_SECONDS = 3600
 SPANS_PER_BLOCK = 1000
+# Samples look their reading up among those of ten minutes.
+LOOKUP_SECONDS = 600
 
 
 def _gib(c: Column) -> Column:
@@ -190,3 +192,30 @@ def host_reboots(
         F.col("ts").alias("previous_ts"),
         F.col("total_ticks").alias("previous_total_ticks"),
     )
+
+
+def with_reading_in_force(samples: DataFrame, counters: DataFrame, span_seconds: int = LOOKUP_SECONDS) -> DataFrame:
+    """Each sample, unchanged, with the newest reading of its service's host that is
+    not younger: ``reading_ts`` and its capacities in GiB as ``host_*``. All are
+    NULL where there is none. Readings of one second count as one, with the largest
+    value of each field.
+
+    Samples and readings meet by equality of service and time span, so Spark can
+    split the spans of a busy service further. A span's readings are one row, which
+    also holds the last reading before it; only these rows are put in order."""
+    spans_of = F.floor(F.col("ts") / F.lit(span_seconds)).alias("_span")
+    reading = F.struct(F.col("ts").alias("reading_ts"), *[_gib(F.col(b)).alias(f"host_{name}") for name, b in _BYTE_COLUMNS])
+    own = (
+        counters.groupBy("service_id", "ts")
+        .agg(*[F.max(b).alias(b) for _, b in _BYTE_COLUMNS])
+        .groupBy("service_id", spans_of)
+        .agg(F.array_sort(F.collect_list(reading)).alias("readings"))
+    )
+    spans = own.join(samples.select("service_id", spans_of).distinct(), ["service_id", "_span"], "full")
+    earlier = Window.partitionBy("service_id").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    last_before = F.last(F.try_element_at("readings", F.lit(-1)), ignorenulls=True).over(earlier)
+    in_force = spans.select("service_id", "_span", last_before.alias("_before"), F.col("readings").alias("_readings"))
+    joined = samples.withColumn("_span", spans_of).join(in_force, ["service_id", "_span"], "left")
+    started = F.filter("_readings", lambda r: r["reading_ts"] <= F.col("ts"))
+    found = F.coalesce(F.try_element_at(started, F.lit(-1)), F.col("_before"))
+    return joined.withColumn("_found", found).select(*samples.columns, "_found.*")

@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostpulse.functions.time import resolve_range
-from hostpulse.operators import rollups, serving
+from hostpulse.operators import percentiles, rollups, serving
 from hostpulse.plans import lambda_store, minute_store, retention
 from hostpulse.plans.tables import read_table
 from hostpulse.schemas import SAMPLE_COLUMNS, SAMPLE_SCHEMA, VIEW_COLUMNS
-from hostpulse.sinks import exports, storage
-from hostpulse.sinks.sample_log import append_sample_log
+from hostpulse.sinks import exports, publish, storage
+from hostpulse.sinks.sample_log import append_sample_log, repair_sample_log
 from hostpulse.sources import archive, sample_log, views
 
 
 # Range of the report over the maintained store, as d/m/Y H:M text in UTC.
 STORE_REPORT_WINDOW = ("02/03/2026 04:00", "02/03/2026 06:00")
+PERCENTILES_WINDOW = ("02/03/2026 01:00", "02/03/2026 05:00")
 
 
 def _out(spark: SparkSession, given: str | None, label: str) -> str:
@@ -178,3 +179,24 @@ def retire_covered_data_job(spark: SparkSession, tables_dir: str, age: int = 0,
         lambda_store.refresh_batch_view(samples, store, upto, incremental=True)
     retention.retire_covered(spark, store, age)
     return retention.stored_rows(spark, store)
+
+
+def range_percentiles_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start: int | str = PERCENTILES_WINDOW[0],
+    end: int | str = PERCENTILES_WINDOW[1],
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store a summary of each service, minute and metric, and report the median, the
+    95th and the 99th percentile over a range from these summaries."""
+    resolve_range(start, end)
+    summaries = percentiles.minute_summaries(read_table(spark, tables_dir, "samples"))
+    stored = publish.publish(lambda_store.with_day(summaries), _out(spark, out_dir, "summaries"), partition_by=["day"])
+    return percentiles.range_percentiles(spark.read.parquet(stored), start, end)
+
+
+def repair_sample_log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a log that batch runs accept from the raw log lines, with full service
+    names replaced by their ids. Returns the invalid lines and what became of them."""
+    return repair_sample_log(read_table(spark, tables_dir, "log_lines"), _out(spark, out_dir, "repaired-log"))

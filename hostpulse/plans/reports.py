@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostpulse.functions.time import resolve_range
-from hostpulse.operators import counters, ordering, rollups, serving, text
+from hostpulse.operators import availability, baselines, counters, ordering, rollups, serving, text
 from hostpulse.plans.tables import read_table
 from hostpulse.schemas import SAMPLE_COLUMNS, VIEW_COLUMNS
 from hostpulse.sources import views
@@ -267,6 +267,39 @@ def disk_full_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.disk_full_forecast(minute_view(spark, tables_dir))
 
 
+# -- failures and changes ----------------------------------------------------------
+
+
+def service_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of every service, and whether it came back."""
+    return availability.service_outages(minute_view(spark, tables_dir))
+
+
+def services_down_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many services were down at the same time, over the whole history."""
+    return availability.services_down_timeline(minute_view(spark, tables_dir))
+
+
+def fleet_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RAM and disk of the whole fleet for every hour, total and free."""
+    return availability.fleet_capacity(minute_view(spark, tables_dir))
+
+
+def unusual_minutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes with a CPU load far from what is usual at that hour of the week."""
+    return baselines.unusual_minutes(minute_view(spark, tables_dir))
+
+
+def level_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a service's CPU load or free memory or disk moved to a new level."""
+    return baselines.level_shifts(minute_view(spark, tables_dir))
+
+
+def samples_with_host_reading_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sample with the raw host reading in force at its time."""
+    return counters.with_reading_in_force(samples(spark, tables_dir), read_table(spark, tables_dir, "host_counters"))
+
+
 # -- text ---------------------------------------------------------------------
 
 

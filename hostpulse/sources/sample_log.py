@@ -94,6 +94,14 @@ def invalid_sample_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(~line_is_valid(F.col(line_col)))
 
 
+def repaired_line(line: Column) -> Column:
+    """An invalid line whose first field is a full service name, such as ``api-12``,
+    with the id from that name in its place; NULL where that doesn't make it valid."""
+    name = _field(line, 0)
+    mended = F.concat(F.get(F.split(name, "-", -1), 1), F.substring(line, F.length(name) + 1, F.length(line)))
+    return F.when(line_is_valid(mended), mended)
+
+
 def scan_samples(spark: SparkSession, *paths: str) -> DataFrame:
     """Read CSV log files leniently. Partition columns in the paths (such as
     ``ingest_batch=N``) are kept."""

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostpulse.plans import lambda_store
-from hostpulse.schemas import METRICS
+from hostpulse.schemas import METRICS, SAMPLE_COLUMNS
 from hostpulse.sinks import storage
-from hostpulse.sources import sample_log, wire
+from hostpulse.sources import archive, sample_log, wire
 from hostpulse.streaming._common import DATAGRAM_SCHEMA, micro_batch, read_files, with_trigger
 
 
@@ -62,6 +62,18 @@ def ingest_batch(datagrams: DataFrame, store: str, batch_id: int, payload_col: s
         decoded.unpersist()
 
 
+def seed_from_archive(lines: DataFrame, store: str) -> int:
+    """Put the samples of JSON-lines archive ``lines`` into the store's logs, as one
+    arrival batch whose number is returned. Any invalid line fails the call, which
+    then adds nothing; a call for a store that has been seeded finds it done."""
+    spark = lines.sparkSession
+    number = storage.claim_number(spark, store, "archive", lambda: _next_arrival_batch(spark, store))
+    samples = archive.archive_samples(lines).select(*SAMPLE_COLUMNS)
+    for log in ("master", "recent"):
+        _write_once(samples, _batch_dir(f"{store}/{log}", number), "csv", {"header": "false"})
+    return number
+
+
 def stream_ingest(
     spark: SparkSession,
     landing: str,

@@ -74,3 +74,29 @@ def test_scan_samples_reads_partitioned_logs(spark, scratch):
     append_sample_log(df, log, partition_by=("ingest_batch",))
     got = sample_log.scan_samples(spark, log).collect()
     assert got[0].ingest_batch == 3 and got[0].service_id == 1
+
+
+def test_repaired_log_is_accepted_and_needs_no_further_repair(spark, scratch):
+    from hostpulse.sinks.sample_log import repair_sample_log
+
+    numbers = ",100,0.5,1,2,3,4"
+    cases = {  # made-up lines and what a repair makes of them
+        "5" + numbers: None,
+        "api-12" + numbers: "12" + numbers,
+        "api-12-x" + numbers + ",later": "12" + numbers + ",later",
+        "api-+7" + numbers: "+7" + numbers,
+        "api-x" + numbers: None,
+        "api" + numbers: None,
+        "-" + numbers: None,
+        "api-12,100,0.5": None,
+        "api-99999999999" + numbers: None,
+        "": None,
+    }
+    lines = spark.createDataFrame([(i, i % 2, line) for i, line in enumerate([*cases, "api-12" + numbers])], "line_id long, ingest_batch long, line string")
+    invalid = repair_sample_log(lines, f"{scratch}/first").collect()
+    assert len(invalid) == len(lines.collect()) - 1
+    assert all(r.repaired_line == cases[r.line] for r in invalid)
+    log = sample_log.scan_samples_strict(spark, f"{scratch}/first/log")
+    assert sorted((r.service_id, r.ingest_batch) for r in log.collect()) == [(5, 0), (7, 1), (12, 0), (12, 0), (12, 1)]
+    again = spark.read.text(f"{scratch}/first/log").selectExpr("monotonically_increasing_id() as line_id", "ingest_batch", "value as line")
+    assert repair_sample_log(again, f"{scratch}/second").count() == 0
