@@ -41,14 +41,16 @@ class Classifier:
     bias: float
 
     def score(self, text: str | None) -> float:
-        words = words_of(text)
+        return self.score_words(words_of(text))
+
+    def score_words(self, words: np.ndarray) -> float:
         places = np.searchsorted(self.vocabulary, words)
         places[places == len(self.vocabulary)] = 0
         known = self.vocabulary[places] == words if len(self.vocabulary) else np.zeros(0, bool)
         return float(1 / (1 + np.exp(-(self.bias + self.weights[places[known]].sum() if len(self.vocabulary) else self.bias))))
 
 
-def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_score: float = 4.5, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> Classifier:
+def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_score: float, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> Classifier:
     """Minimises the non-negative risk with the logistic loss.
 
     ``toxic`` and ``unlabelled`` hold the word hashes of one text each. Only words
@@ -91,6 +93,35 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, m
     return Classifier(vocabulary, weights, float(bias))
 
 
+def estimated_error(classifier_scores: np.ndarray, toxic: np.ndarray, prior: float) -> float:
+    """Share of wrong decisions, as far as confirmed toxic and unlabelled texts show it:
+    toxic texts that were missed, and flagged unlabelled ones beyond the share that
+    is toxic and was found."""
+    flagged = classifier_scores >= 0.5
+    found = flagged[toxic].mean()
+    return prior * (1 - found) + max(0.0, flagged[~toxic].mean() - prior * found)
+
+
+def choose_min_score(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, candidates: tuple[float, ...] = (2, 3, 4, 5, 6), folds: int = 3) -> float:
+    """The limit for selecting words with the smallest estimated error on texts that the
+    classifier was not trained on; of equal ones, the strictest. Copies of a text share
+    a fold. With too few texts for all folds, the strictest limit."""
+    texts, is_toxic = [*toxic, *unlabelled], np.arange(len(toxic) + len(unlabelled)) < len(toxic)
+    fold = np.array([int(np.bitwise_xor.reduce(words, initial=np.uint64(0)) % np.uint64(folds)) for words in texts], dtype=int)
+    if any(not (is_toxic & (fold == f)).any() or not (~is_toxic & (fold == f)).any() for f in range(folds)):
+        return max(candidates)
+
+    def error(min_score: float) -> float:
+        total = 0.0
+        for f in range(folds):
+            learned, judged = np.flatnonzero(fold != f), np.flatnonzero(fold == f)
+            classifier = train([texts[i] for i in learned if is_toxic[i]], [texts[i] for i in learned if not is_toxic[i]], prior, min_score)
+            total += estimated_error(np.array([classifier.score_words(texts[i]) for i in judged]), is_toxic[judged], prior)
+        return total / folds
+
+    return min(sorted(candidates, reverse=True), key=error)
+
+
 def _sampled_words(documents: DataFrame, ids: DataFrame, most: int, seed: int) -> list[np.ndarray]:
     """Word hashes of the texts of at most ``most`` of ``ids``."""
     chosen = ids.distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most)
@@ -106,11 +137,12 @@ def _sampled_words(documents: DataFrame, ids: DataFrame, most: int, seed: int) -
 
 def fit(documents: DataFrame, labels: DataFrame, max_toxic: int = 5000, max_unlabelled: int = 15000, seed: int = 5) -> Classifier:
     """Trains on ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``,
-    ``toxic``). The labels' mean is the class prior."""
+    ``toxic``). The labels' mean is the class prior. Cross-validation on the same texts
+    sets how clearly a word must tell the two apart."""
     prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     toxic = _sampled_words(documents, labels.where("toxic = 1").select("doc_id"), max_toxic, seed)
     unlabelled = _sampled_words(documents, documents.select("doc_id"), max_unlabelled, seed + 1)
-    return train(toxic, unlabelled, prior)
+    return train(toxic, unlabelled, prior, choose_min_score(toxic, unlabelled, prior))
 
 
 def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
