@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from hostpulse.llm.staging import drop, stage
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one root, which has none itself."""
+    ends = edges.select(F.col("node").alias("end"), F.lit(1).alias("roots"), F.lit(False).alias("is_root"))
+    ends = ends.unionAll(edges.select("root", F.lit(0), F.lit(True)))
+    ends = ends.groupBy("end").agg(F.sum("roots").alias("roots"), F.bool_or("is_root").alias("is_root"))
+    return ends.where("roots > 1 or (roots > 0 and is_root)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is linked with, for every
-    node of ``links`` (``one``, ``other``).
+    node of ``links`` (``one``, ``other``) but the roots.
 
     Every node hands its larger neighbours, then its smaller ones, over to the
     smallest neighbour it knows (large-star and small-star steps), until each
     component is a star. The number of steps grows with the logarithm of the
     component's size, and no node's neighbours are gathered in one row."""
     edges = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")).where("node > root").distinct()
-    edges, before = stage(edges, "links"), None
-    while True:
+    edges = stage(edges, "links")
+    while not _are_stars(edges):
         both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         smallest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
         larger = both.join(smallest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
@@ -26,7 +34,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(smallest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         last, edges = edges, stage(smaller.unionAll(smallest.withColumnRenamed("low", "root")).distinct(), "links")
         drop(last)
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if now == before:
-            return edges
-        before = now
+    return edges
+
+
+def merged_components(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """What ``connected_components`` gives for ``links`` and those that led to
+    ``roots`` together. Only whole components are linked anew, so this costs little
+    where few of them meet. ``roots`` is removed."""
+    if roots is None:
+        return connected_components(links)
+    for end in ("one", "other"):
+        known = roots.select(F.col("node").alias(end), F.col("root").alias("known"))
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    met = connected_components(links)
+    moved = roots.join(met.select(F.col("node").alias("root"), F.col("root").alias("low")), "root", "left")
+    merged = stage(moved.select("node", F.coalesce("low", "root").alias("root")).unionAll(met), "roots")
+    drop(roots, met)
+    return merged

@@ -116,9 +116,9 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
 
     members = _windows(_regions(documents, words, percent, np.sort(often)), percent)
     sketches = distinct_sketches(read)
-    links = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
+    roots = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
     drop(sketches)
-    return component_ids(listed, links)
+    return component_ids(listed, roots)
 
 
 def drop_similar(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:

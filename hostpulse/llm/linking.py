@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostpulse.llm.arrow import batched
-from hostpulse.llm.components import connected_components
+from hostpulse.llm.components import merged_components
 from hostpulse.llm.staging import drop, stage
 
 #: Bits of the shortest parity sketch, bits for each shingle, and size of groups
@@ -132,7 +132,8 @@ class Comparison:
 
 
 def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """Links that connect all similar sets of each group, or None without any.
+    """The ``node`` and ``root`` of all sets that similar ones of their groups lead to
+    a smaller ``set_id`` from, or None without any.
 
     ``members`` has a row for each ``group`` and ``set_id`` in it, with the set's
     size ``n``. ``place`` is the number of shingles that it has before any that it
@@ -150,7 +151,7 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
     the others, each set is compared with the pivot alone that it meets most often."""
     columns = ["group", "set_id", "n", "place", "home", "root", "size", "parity"]
     members = with_roots(members, None).withColumn("parity", F.lit(None).cast("array<long>"))
-    links, tried, pivots, used = None, None, 0, ()
+    found, tried, pivots, used = None, None, 0, ()
     while True:
         roots = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("home").alias("needed"), F.count("*").alias("all"))
         members = members.join(roots.where("needed and low < high").select("group", "all"), "group")
@@ -165,7 +166,7 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
         used = members, drawn
         if drawn.isEmpty():
             drop(*used)
-            return links
+            return found
         pairs = members.join(drawn, (F.col("group") == F.col("pivot_group")) & _comparable(percent))
         pairs = pairs.select(F.least("pivot_set_id", "set_id").alias("one"), F.greatest("pivot_set_id", "set_id").alias("other"))
         if pivots:
@@ -176,10 +177,11 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
             pairs = pairs.groupBy("one", "other").count().groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
         pairs = stage(pairs.join(tried, ["one", "other"], "left_anti") if tried else pairs, "pairs")
         tried = tried.unionAll(pairs) if tried else pairs
-        found = linked(pairs)
-        if not found.isEmpty():
-            links = links.unionAll(found) if links else found
-            members = with_roots(members.drop("root", "size"), links)
+        links = linked(pairs)
+        if not links.isEmpty():
+            found = merged_components(found, links)
+            members = with_roots(members.drop("root", "size"), found)
+        drop(links)
         pivots = pivots * MORE_PIVOTS or 2
 
 
@@ -195,22 +197,22 @@ def _comparable(percent: int) -> Column:
     )
 
 
-def with_roots(rows: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``rows`` with the ``root`` that links lead to from each ``set_id``, and the
-    ``size`` of that component."""
-    if links is None:
+def with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``rows`` with the ``root`` of each ``set_id``, and the ``size`` of that
+    component."""
+    if roots is None:
         return rows.withColumns({"root": F.col("set_id"), "size": F.lit(1).cast("long")})
-    found = connected_components(links).withColumnRenamed("node", "set_id")
+    found = roots.withColumnRenamed("node", "set_id")
     sizes = found.groupBy("root").agg((F.count("*") + 1).alias("size"))
     found = found.join(sizes, "root").unionAll(sizes.select("root", F.col("root").alias("set_id"), "size"))
     return rows.join(found, "set_id", "left").withColumns({"root": F.coalesce("root", "set_id"), "size": F.coalesce("size", F.lit(1))})
 
 
-def component_ids(listed: DataFrame, links: DataFrame | None) -> DataFrame:
+def component_ids(listed: DataFrame, roots: DataFrame | None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of the documents in
     ``listed`` (which has ``set_id`` too). Copies share a set, so they belong
     together without any link. Documents without shingles stay alone."""
-    rooted = stage(with_roots(listed, links).drop("size"), "rooted")
+    rooted = stage(with_roots(listed, roots).drop("size"), "rooted")
     smallest = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
     smallest = stage(smallest.where("size > 1").drop("size"), "smallest-ids")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))

@@ -94,7 +94,7 @@ def near_copies(documents: DataFrame, percent: int = 80, words: int = 4) -> Data
     listed = signed.select("doc_id", "n_shingles", "set_id")
     members = signed.where("bands is not null").select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place"), F.lit(True).alias("home"))
     sketches = distinct_sketches(signed)
-    links = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
+    roots = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
     drop(sketches)
-    found = component_ids(listed, links)
+    found = component_ids(listed, roots)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

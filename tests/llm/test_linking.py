@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from hostpulse.llm.components import merged_components
 from hostpulse.llm.linking import folded, parity
 
 
@@ -16,3 +17,17 @@ def test_sketches_never_exceed_the_true_difference():
             for size in (64, min(map(len, sketches))):
                 bits = sum(((int(a) ^ int(b)) & (2**64 - 1)).bit_count() for a, b in zip(*(folded(x, size) for x in sketches)))
                 assert bits <= apart and (bits >= 0.7 * apart or size == 64 or changed > n // 10)
+
+
+def test_components_merged_in_turns_equal_those_found_at_once(spark):
+    draw = np.random.default_rng(2)
+    turns = [[(int(a), int(b)) for a, b in draw.integers(0, 150, (n, 2))] for n in (30, 1, 25, 40)]
+    roots, links = None, []
+    for turn in turns:
+        links += turn
+        roots = merged_components(roots, spark.createDataFrame(turn, "one long, other long"))
+        want = {i: i for i in range(150)}
+        while any(want[a] != want[b] for a, b in links):
+            for a, b in links:
+                want[a] = want[b] = min(want[a], want[b])
+        assert sorted(map(tuple, roots.collect())) == sorted((i, root) for i, root in want.items() if i != root)
