@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostpulse.functions.time import resolve_range
-from hostpulse.operators import availability, baselines, counters, ordering, rollups, serving, text
+from hostpulse.operators import availability, baselines, comovement, counters, ordering, rollups, serving, text
 from hostpulse.plans.tables import read_table
 from hostpulse.schemas import SAMPLE_COLUMNS, VIEW_COLUMNS
 from hostpulse.sources import views
@@ -295,6 +295,11 @@ def level_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baselines.level_shifts(minute_view(spark, tables_dir))
 
 
+def services_moving_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of services whose memory use rises and falls together."""
+    return comovement.services_moving_together(minute_view(spark, tables_dir))
+
+
 def samples_with_host_reading_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sample with the raw host reading in force at its time."""
     return counters.with_reading_in_force(samples(spark, tables_dir), read_table(spark, tables_dir, "host_counters"))
