@@ -20,26 +20,40 @@ from hostpulse.functions.time import floor_to, minute_start, resolve_range
 from hostpulse.schemas import METRICS
 
 PIECES = 800
+SAMPLES_PER_TASK = 200_000
 DAY_SECONDS = 86400
 
 
 def _cut(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Points (``value, weight``) of each key, with pieces of equal rank joined."""
-    distinct = points.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
-    ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("weight").over(ordered), F.lit(0))
-    total = F.sum("weight").over(Window.partitionBy(*keys))
-    ranked = distinct.withColumn("piece", F.floor(below * PIECES / total))
-    return ranked.groupBy(*keys, "piece").agg(F.max("value").alias("value"), F.sum("weight").alias("weight"))
+    """Points (``value, weight``) of each key, with pieces of equal rank joined.
+
+    All windows share one order, so the points are sorted once and no table of
+    distinct values is kept in memory."""
+    ordered = Window.partitionBy(*keys).orderBy("value")
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    equal = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    ranked = points.select(
+        *keys,
+        "value",
+        F.sum("weight").over(ordered).alias("reached"),
+        F.sum("weight").over(equal).alias("equal"),
+        F.sum("weight").over(everything).alias("total"),
+    )
+    pieces = ranked.withColumn("piece", F.floor((F.col("reached") - F.col("equal")) * PIECES / F.col("total")))
+    last = pieces.withColumn("next_piece", F.lead("piece").over(ordered)).where("next_piece is null or next_piece > piece")
+    return last.select(*keys, "value", (F.col("reached") - F.lag("reached", 1, 0).over(ordered)).alias("weight"))
 
 
 def minute_summaries(samples: DataFrame) -> DataFrame:
     """One summary per service, minute and metric: ``service_id, bucket_ts, metric,
-    sample_count, points``."""
+    sample_count, points``.
+
+    The number of tasks follows the number of samples, so that the memory of each
+    doesn't grow with the log."""
     keys = ["service_id", "bucket_ts", "metric"]
-    values = samples.select("service_id", minute_start("ts").alias("bucket_ts"), *METRICS).unpivot(
-        keys[:2], list(METRICS), "metric", "value"
-    )
+    tasks = samples.count() // SAMPLES_PER_TASK + 1
+    minutes = samples.select("service_id", minute_start("ts").alias("bucket_ts"), *METRICS).repartition(tasks, *keys[:2])
+    values = minutes.select(*keys[:2], F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS])))
     points = _cut(values.where("value is not null").withColumn("weight", F.lit(1).cast("bigint")), keys)
     return points.groupBy(*keys).agg(
         F.sum("weight").alias("sample_count"), F.array_sort(F.collect_list(F.struct("value", "weight"))).alias("points")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from hostpulse.operators import percentiles
 from hostpulse.operators.percentiles import PIECES, minute_summaries, range_percentiles
 from hostpulse.plans import publishing, reports
 from hostpulse.schemas import METRICS, SAMPLE_SCHEMA
@@ -62,3 +63,10 @@ def test_bad_ranges_and_empty_tables(spark):
     for bounds in (("02/03/2026 05:00", "02/03/2026 01:00"), ("2026-03-02", "02/03/2026 01:00")):
         with pytest.raises(ValueError):
             range_percentiles(empty, *bounds)
+
+
+def test_more_samples_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(percentiles, "SAMPLES_PER_TASK", 100, raising=False)
+    samples = spark.createDataFrame([(i % 7, 60 * i, 0.5, 1.0, 2.0, 3.0, 4.0) for i in range(1000)], SAMPLE_SCHEMA)
+    assert minute_summaries(samples).rdd.getNumPartitions() == 11
+    assert minute_summaries(samples.limit(250)).rdd.getNumPartitions() == 3
