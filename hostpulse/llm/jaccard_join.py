@@ -25,7 +25,7 @@ Documents without an id link others too; where links lead to no id at all,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,20 @@ from hostpulse.llm.staging import drop, stage
 
 #: Tasks that the texts around one frequent shingle are spread over.
 SPREAD = 64
+#: Ranges of hashes in which shingles are counted one after the other.
+RANGES = 16
+
+
+def frequent_shingles(sets: Collection[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that at least ``least`` of the sorted ``sets`` hold, and how many
+    do. Counting one range of hashes at a time takes little memory beside the sets."""
+    bounds = np.arange(1 - RANGES // 2, RANGES // 2) * (2**64 // RANGES)
+    cuts = [np.r_[0, np.searchsorted(s, bounds), len(s)].astype(np.int32) for s in sets]
+    often = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for i in range(RANGES):
+        found, uses = np.unique(np.concatenate([np.zeros(0, np.int64), *(s[c[i] : c[i + 1]] for s, c in zip(sets, cuts))]), return_counts=True)
+        often.append((found[uses >= least], uses[uses >= least]))
+    return tuple(map(np.concatenate, zip(*often)))
 
 
 def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
@@ -51,14 +65,13 @@ def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
             ids = [set_id(s) for s in sets]
             first = {i: row for row, i in reversed([*enumerate(ids)])}
             sketches = [parity(s) if first[i] == row and len(s) else None for row, (i, s) in enumerate(zip(ids, sets))]
-            found, uses = np.unique(np.concatenate([*{i: s for i, s in zip(ids, sets)}.values(), np.zeros(0, np.int64)]), return_counts=True)
-            often = uses >= max(4, frequent * len(sets))
-            n, m = len(sets), int(often.sum())
+            often, uses = frequent_shingles({i: s for i, s in zip(ids, sets)}.values(), max(4, frequent * len(sets)))
+            n, m = len(sets), len(often)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.concat_arrays([batch["doc_id"], pa.nulls(m, pa.int64())]), pa.array([*map(len, sets), *[None] * m], pa.int64()),
-                    pa.array([*ids, *[None] * m], pa.int64()), pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found[often])]),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(uses[often])]),
+                    pa.array([*ids, *[None] * m], pa.int64()), pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(often)]),
+                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(uses)]),
                     pa.array([*sketches, *[None] * m], pa.binary()), pa.array([*(x and folded(x) for x in sketches), *[None] * m], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "set_id", "shingle", "uses", "parity", "short"],

@@ -1,7 +1,10 @@
 """What sketches may say about the distance of sets."""
 
+import tracemalloc
+
 import numpy as np
 
+from hostpulse.llm import jaccard_join
 from hostpulse.llm.components import merged_components
 from hostpulse.llm.linking import folded, parity
 
@@ -31,3 +34,19 @@ def test_components_merged_in_turns_equal_those_found_at_once(spark):
             for a, b in links:
                 want[a] = want[b] = min(want[a], want[b])
         assert sorted(map(tuple, roots.collect())) == sorted((i, root) for i, root in want.items() if i != root)
+
+
+def test_frequent_shingles_are_counted_in_little_memory():
+    draw = np.random.default_rng(8)
+    shared = draw.integers(-(2**63), 2**63 - 1, 50)
+    sets = [np.unique(np.r_[draw.choice(shared, 12), draw.integers(-(2**63), 2**63 - 1, 600)]) for _ in range(2000)]
+    found, uses = np.unique(np.concatenate(sets), return_counts=True)
+    tracemalloc.start()
+    try:
+        often, counts = jaccard_join.frequent_shingles(sets, 4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert often.tolist() == found[uses >= 4].tolist() and counts.tolist() == uses[uses >= 4].tolist()
+    assert len(often) == 50 and peak < sum(s.nbytes for s in sets) / 2
+    assert [len(column) for column in jaccard_join.frequent_shingles([], 4)] == [0, 0]
