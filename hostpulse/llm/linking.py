@@ -151,10 +151,9 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
     the others, each set is compared with the pivot alone that it meets most often."""
     columns = ["group", "set_id", "n", "place", "home", "root", "size", "parity"]
     members = with_roots(members, None).withColumn("parity", F.lit(None).cast("array<long>"))
-    found, tried, pivots, used = None, None, 0, ()
+    found, tried, pivots, used, gone = None, None, 0, (), None
     while True:
-        roots = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("home").alias("needed"), F.count("*").alias("all"))
-        members = members.join(roots.where("needed and low < high").select("group", "all"), "group")
+        members = _in_open_groups(members, gone)
         if not pivots:
             busy = members.where(F.col("all") >= BUSY).select(F.col("set_id").alias("sketched")).distinct()
             busy = busy.join(sketches.select(F.col("set_id").alias("sketched"), F.col("short").alias("parity")), "sketched")
@@ -171,8 +170,7 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
         pairs = pairs.select(F.least("pivot_set_id", "set_id").alias("one"), F.greatest("pivot_set_id", "set_id").alias("other"))
         if pivots:
             pairs = pairs.distinct()
-            last = drawn.groupBy(F.col("pivot_group").alias("group")).agg(F.max(F.struct("pivot_size", "pivot_set_id")).alias("last"))
-            members = members.join(last, "group").where(F.struct("size", "set_id") > F.col("last")).select(*columns)
+            members, gone = (rows.withColumn("drawn_size", F.col("size")) for rows in (members, drawn.select(*(F.col(f"pivot_{c}").alias(c) for c in columns))))
         else:
             pairs = pairs.groupBy("one", "other").count().groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
         pairs = stage(pairs.join(tried, ["one", "other"], "left_anti") if tried else pairs, "pairs")
@@ -181,10 +179,29 @@ def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked:
         if not links.isEmpty():
             found = merged_components(found, links)
             members = with_roots(members.drop("root", "size"), found)
+            gone = gone and with_roots(gone.drop("root", "size"), found)
         drop(links)
         pivots = pivots * MORE_PIVOTS or 2
 
 
+def _in_open_groups(members: DataFrame, gone: DataFrame | None) -> DataFrame:
+    """The ``members`` without the pivots in ``gone``, as far as their groups then hold
+    more than one component; ``all`` counts those of the group.
+
+    The pivots are subtracted from the counts of each component, so groups that
+    are connected by now are left out in the same join as the pivots."""
+    if gone is None:
+        groups = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("home").alias("needed"), F.count("*").alias("all"))
+        return members.join(groups.where("needed and low < high").select("group", "all"), "group")
+    last = F.struct("drawn_size", "set_id")
+    counted = members.select("group", "root", "home", F.lit(1).alias("left"), F.when(F.lit(False), last).alias("last"))
+    counted = counted.unionAll(gone.select("group", "root", "home", F.lit(-1), last))
+    roots = counted.groupBy("group", "root").agg(F.sum("left").alias("left"), F.sum(F.col("left") * F.col("home").cast("int")).alias("homes"), F.max("last").alias("last"))
+    root = F.when(F.col("left") > 0, F.col("root"))
+    groups = roots.groupBy("group").agg(F.min(root).alias("low"), F.max(root).alias("high"), F.sum("homes").alias("homes"), F.sum("left").alias("all"), F.max("last").alias("last"))
+    return members.join(groups.where("homes > 0 and low < high").select("group", "all", "last"), "group").where(last > F.col("last"))
+
+
 def _comparable(percent: int) -> Column:
     """Whether a member and a pivot aren't connected yet and can be similar."""
     n, other = F.col("n"), F.col("pivot_n")

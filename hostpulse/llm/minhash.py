@@ -92,7 +92,7 @@ def near_copies(documents: DataFrame, percent: int = 80, words: int = 4) -> Data
     for one document of each component."""
     signed = _signed(documents, words)
     listed = signed.select("doc_id", "n_shingles", "set_id")
-    members = signed.where("bands is not null").select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place"), F.lit(True).alias("home"))
+    members = signed.where("bands is not null").dropDuplicates(["set_id"]).select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place"), F.lit(True).alias("home"))
     sketches = distinct_sketches(signed)
     roots = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
     drop(sketches)

@@ -6,7 +6,7 @@ import numpy as np
 
 from hostpulse.llm import jaccard_join
 from hostpulse.llm.components import merged_components
-from hostpulse.llm.linking import folded, parity
+from hostpulse.llm.linking import _in_open_groups, folded, parity
 
 
 def test_sketches_never_exceed_the_true_difference():
@@ -50,3 +50,11 @@ def test_frequent_shingles_are_counted_in_little_memory():
     assert often.tolist() == found[uses >= 4].tolist() and counts.tolist() == uses[uses >= 4].tolist()
     assert len(often) == 50 and peak < sum(s.nbytes for s in sets) / 2
     assert [len(column) for column in jaccard_join.frequent_shingles([], 4)] == [0, 0]
+
+
+def test_groups_close_with_the_pivots_that_stood_apart(spark):
+    kind = "group long, set_id long, home boolean, root long, drawn_size long"
+    apart = [(1, 5, True, 5, 1), (2, 5, True, 5, 1), (3, 5, True, 5, 1)]
+    others = [(1, 7, True, 6, 3), (1, 8, True, 6, 3), (2, 7, True, 6, 3), (2, 9, True, 9, 3), (3, 7, False, 6, 3), (3, 9, False, 9, 3)]
+    left = _in_open_groups(spark.createDataFrame([*apart, *others], kind), spark.createDataFrame(apart, kind))
+    assert sorted((r.group, r.set_id, r["all"]) for r in left.collect()) == [(2, 7, 2), (2, 9, 2)]
