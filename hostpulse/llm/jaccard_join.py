@@ -40,6 +40,8 @@ from hostpulse.llm.staging import drop, stage
 SPREAD = 64
 #: Ranges of hashes in which shingles are counted one after the other.
 RANGES = 16
+#: Texts whose shingles a task holds while it looks for frequent ones.
+TEXTS = 2500
 
 
 def frequent_shingles(sets: Collection[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -54,31 +56,39 @@ def frequent_shingles(sets: Collection[np.ndarray], least: float) -> tuple[np.nd
     return tuple(map(np.concatenate, zip(*often)))
 
 
+def read_sets(batches: Iterator[pa.RecordBatch], words: int, frequent: float) -> Iterator[pa.RecordBatch]:
+    """What ``_read_sets`` returns. Only the shingles of ``TEXTS`` texts are held at a
+    time, and none while the next batch arrives."""
+
+    def read(part: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingles(text.as_py(), words) for text in part["text"]]
+        ids = [set_id(s) for s in sets]
+        first = {i: row for row, i in reversed([*enumerate(ids)])}
+        sketches = [parity(s) if first[i] == row and len(s) else None for row, (i, s) in enumerate(zip(ids, sets))]
+        often, uses = frequent_shingles({i: s for i, s in zip(ids, sets)}.values(), max(4, frequent * len(sets)))
+        n, m = len(sets), len(often)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([part["doc_id"], pa.nulls(m, pa.int64())]), pa.array([*map(len, sets), *[None] * m], pa.int64()),
+                pa.array([*ids, *[None] * m], pa.int64()), pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(often)]),
+                pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(uses)]),
+                pa.array([*sketches, *[None] * m], pa.binary()), pa.array([*(x and folded(x) for x in sketches), *[None] * m], pa.list_(pa.int64())),
+            ],
+            ["doc_id", "n_shingles", "set_id", "shingle", "uses", "parity", "short"],
+        )
+
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield read(batch.slice(start, TEXTS))
+
+
 def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
     """A row per document (``doc_id``, ``n_shingles``, ``set_id``), with sketches for
-    the first of equal sets in a batch, and rows with ``shingle`` and ``uses`` for
-    what is frequent within a batch."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text.as_py(), words) for text in batch["text"]]
-            ids = [set_id(s) for s in sets]
-            first = {i: row for row, i in reversed([*enumerate(ids)])}
-            sketches = [parity(s) if first[i] == row and len(s) else None for row, (i, s) in enumerate(zip(ids, sets))]
-            often, uses = frequent_shingles({i: s for i, s in zip(ids, sets)}.values(), max(4, frequent * len(sets)))
-            n, m = len(sets), len(often)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([batch["doc_id"], pa.nulls(m, pa.int64())]), pa.array([*map(len, sets), *[None] * m], pa.int64()),
-                    pa.array([*ids, *[None] * m], pa.int64()), pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(often)]),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(uses)]),
-                    pa.array([*sketches, *[None] * m], pa.binary()), pa.array([*(x and folded(x) for x in sketches), *[None] * m], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "n_shingles", "set_id", "shingle", "uses", "parity", "short"],
-            )
-
+    the first of equal sets in some thousand texts, and rows with ``shingle`` and
+    ``uses`` for what is frequent within these."""
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return stage(texts.mapInArrow(read, "doc_id long, n_shingles long, set_id long, shingle long, uses long, parity binary, short array<long>"), "shingle-sets")
+    kind = "doc_id long, n_shingles long, set_id long, shingle long, uses long, parity binary, short array<long>"
+    return stage(texts.mapInArrow(lambda batches: read_sets(batches, words, frequent), kind), "shingle-sets")
 
 
 def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:

@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from hostpulse.llm import jaccard_join
 from hostpulse.llm.components import merged_components
@@ -52,6 +53,18 @@ def test_frequent_shingles_are_counted_in_little_memory():
     assert [len(column) for column in jaccard_join.frequent_shingles([], 4)] == [0, 0]
 
 
+def test_reading_holds_the_shingles_of_few_texts_at_a_time():
+    texts = [" ".join(f"{i}x{k}" for k in range(120)) for i in range(12000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    tracemalloc.start()
+    try:
+        sizes = [n for part in jaccard_join.read_sets(iter([batch]), 5, 0.001) for n in part["n_shingles"].to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [116] * len(texts) and peak < 8 * sum(sizes)
+
+
 def test_groups_close_with_the_pivots_that_stood_apart(spark):
     kind = "group long, set_id long, home boolean, root long, drawn_size long"
     apart = [(1, 5, True, 5, 1), (2, 5, True, 5, 1), (3, 5, True, 5, 1)]
