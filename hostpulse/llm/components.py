@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from hostpulse.llm.staging import drop, stage
 
+#: Ids that are sent to every task; more are joined by a shuffle.
+FEW_IDS = 1_000_000
+
+
+def if_few(ids: DataFrame, staged: DataFrame) -> DataFrame:
+    """``ids``, to be sent to every task unless the table they come from is long. It has
+    a row for two of them."""
+    return F.broadcast(ids) if 2 * staged.count() <= FEW_IDS else ids
+
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node has one root, which has none itself."""
@@ -29,9 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         smallest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
-        larger = both.join(smallest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+        larger = both.join(if_few(smallest, edges), "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         smallest = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = larger.join(smallest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        smaller = larger.join(if_few(smallest, edges), "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         last, edges = edges, stage(smaller.unionAll(smallest.withColumnRenamed("low", "root")).distinct(), "links")
         drop(last)
     return edges
@@ -45,9 +54,9 @@ def merged_components(roots: DataFrame | None, links: DataFrame) -> DataFrame:
         return connected_components(links)
     for end in ("one", "other"):
         known = roots.select(F.col("node").alias(end), F.col("root").alias("known"))
-        links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+        links = links.join(if_few(known, roots), end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
     met = connected_components(links)
-    moved = roots.join(met.select(F.col("node").alias("root"), F.col("root").alias("low")), "root", "left")
+    moved = roots.join(if_few(met.select(F.col("node").alias("root"), F.col("root").alias("low")), met), "root", "left")
     merged = stage(moved.select("node", F.coalesce("low", "root").alias("root")).unionAll(met), "roots")
     drop(roots, met)
     return merged

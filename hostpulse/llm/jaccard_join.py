@@ -11,11 +11,11 @@ draws no region around texts that hold enough else.
 Regions are cut into windows of size, the distance to the empty set. Similar sets
 lie in the same window or in neighbouring ones, so each set is copied to the next.
 
-Within a window sets are pivots themselves. How many shingles a set has before the
-one that names the region bounds its distance to the others, which leaves few pairs
-that are not similar. Sets within the radius of a pivot are linked through it, and
-the rest goes on recursively with new pivots, until all sets of a window are
-connected or none is left. Sketches of sets in large windows bound distances too.
+Sets that meet in small regions are counted: similar ones share so many of the
+shingles that name regions that few other pairs reach that number. In large regions
+sets are pivots themselves. Sets within the radius of a pivot are linked through it, and
+the rest goes on with new pivots, until all sets of a window are connected or none is
+left. Sketches of the sets bound their distances from below.
 
 Defined results: a text with fewer words than a shingle has is one shingle as a
 whole. Null, empty and blank texts have no shingles and are linked with nothing.
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostpulse.llm.arrow import batched
-from hostpulse.llm.linking import Comparison, component_ids, distinct_sketches, folded, links_within, parity, set_id, shingles
+from hostpulse.llm.linking import Comparison, component_ids, distinct_sketches, links_within, parity, set_id, shingles, short_sketch
 from hostpulse.llm.staging import drop, stage
 
 #: Tasks that the texts around one frequent shingle are spread over.
@@ -72,7 +72,7 @@ def read_sets(batches: Iterator[pa.RecordBatch], words: int, frequent: float) ->
                 pa.concat_arrays([part["doc_id"], pa.nulls(m, pa.int64())]), pa.array([*map(len, sets), *[None] * m], pa.int64()),
                 pa.array([*ids, *[None] * m], pa.int64()), pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(often)]),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(uses)]),
-                pa.array([*sketches, *[None] * m], pa.binary()), pa.array([*(x and folded(x) for x in sketches), *[None] * m], pa.list_(pa.int64())),
+                pa.array([*sketches, *[None] * m], pa.binary()), pa.array([*(x and short_sketch(x) for x in sketches), *[None] * m], pa.list_(pa.int64())),
             ],
             ["doc_id", "n_shingles", "set_id", "shingle", "uses", "parity", "short"],
         )
@@ -92,8 +92,7 @@ def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
 
 
 def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``region``, ``set_id``, ``n`` and ``place`` (that of the region's shingle in
-    the set's order) of all sets that share a region with another."""
+    """``region``, ``set_id`` and ``n`` of all sets that share a region with another."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,21 +108,21 @@ def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarra
                 is_late = np.isin(found, late, assume_unique=True, kind="sort") if len(late) else np.zeros(len(found), bool)
                 first = np.argsort(is_late, kind="stable")[: len(found) + 1 + -percent * len(found) // 100]
                 n = len(first)
-                posted.append((found[first], is_late[first] * np.int32(1 + own % SPREAD), np.full(n, own), np.full(n, len(found), np.int32), np.arange(n, dtype=np.int32)))
+                posted.append((found[first], is_late[first] * np.int32(1 + own % SPREAD), np.full(n, own), np.full(n, len(found), np.int32)))
             if posted:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*posted)], ["region", "spread", "set_id", "n", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*posted)], ["region", "spread", "set_id", "n"])
 
-    posted = documents.select("doc_id", "text").mapInArrow(post, "region long, spread int, set_id long, n int, place int")
+    posted = documents.select("doc_id", "text").mapInArrow(post, "region long, spread int, set_id long, n int")
     near = Window.partitionBy("region", "spread")
     alone = (F.col("spread") == 0) & (F.min("set_id").over(near) == F.max("set_id").over(near))
-    return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id", "n", "place").distinct(), "regions")
+    return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id", "n").distinct(), "regions")
 
 
 def _windows(regions: DataFrame, percent: int) -> DataFrame:
     """Each set in the window of its size (``home``) and in the next one."""
     window = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
     placed = regions.withColumn("window", F.explode(F.array(window, window + 1)))
-    return placed.select(F.xxhash64("region", "window").alias("group"), "set_id", "n", "place", (F.col("window") == window).alias("home"))
+    return placed.select(F.xxhash64("region", "window").alias("group"), "set_id", "n", (F.col("window") == window).alias("home"))
 
 
 def similar_components(documents: DataFrame, percent: int = 75, words: int = 5, frequent: float = 0.001) -> DataFrame:
@@ -139,7 +138,8 @@ def similar_components(documents: DataFrame, percent: int = 75, words: int = 5,
 
     members = _windows(_regions(documents, words, percent, np.sort(often)), percent)
     sketches = distinct_sketches(read)
-    roots = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
+    linked = Comparison(documents, listed, sketches, words, percent).linked
+    roots = links_within(members, sketches, percent, linked, lambda n: F.ceil(percent * n / 100) - 1)
     drop(sketches)
     return component_ids(listed, roots)
 

@@ -15,16 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostpulse.llm.arrow import batched
-from hostpulse.llm.components import merged_components
+from hostpulse.llm.components import FEW_IDS, if_few, merged_components
 from hostpulse.llm.staging import drop, stage
 
 #: Bits of the shortest parity sketch, bits for each shingle, and size of groups
-#: whose members carry a short sketch.
+#: that are searched by pivots instead of pair by pair.
 BITS, BITS_EACH, BUSY = 512, 4, 12
-#: Ids that are sent to every task; more are joined by a shuffle.
-FEW_IDS = 1_000_000
-#: In each turn, so many times as many pivots are drawn in a group as in the last.
-MORE_PIVOTS = 4
+#: Pivots that a group has in the first turn, and how many times as many in each later one.
+FIRST_PIVOTS, MORE_PIVOTS = 4, 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,6 +58,12 @@ def folded(sketch: bytes, size: int = BITS // 8) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, size // 8))
 
 
+def short_sketch(sketch: bytes) -> np.ndarray:
+    """The sketch with a bit or two for each shingle, but ``BITS`` at least, that a longer
+    one holds."""
+    return folded(sketch, max(BITS // 8, len(sketch) // 4))
+
+
 class Comparison:
     """Exact overlaps of chosen pairs, read from the texts of one document per set.
 
@@ -82,14 +86,21 @@ class Comparison:
                     keep.append((100 + percent) * apart <= (100 - percent) * (n + m))
                 yield batch.filter(pa.array(keep, pa.bool_())).select(["one", "other"])
 
-        ids = stage(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct(), "compared-ids")
-        chosen = self._sketches.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "set_id")
-        one, other = (chosen.select(*(F.col(c).alias(f"{side}_{c}".replace("_set_id", "")) for c in ("set_id", "n", "parity"))) for side in ("one", "other"))
-        left = stage(pairs.join(one, "one").join(other, "other").mapInArrow(compare, "one long, other long"), "plausible-pairs")
-        drop(ids)
-        return left
-
-    def _sets(self, wanted: DataFrame) -> DataFrame:
+        one, other = F.col("one_end"), F.col("other_end")
+        both = self._with_ends(pairs, self._sketches.select("set_id", F.struct("n", "parity").alias("end")))
+        both = both.select("one", "other", one["n"].alias("one_n"), one["parity"].alias("one_parity"), other["n"].alias("other_n"), other["parity"].alias("other_parity"))
+        return stage(both.mapInArrow(compare, "one long, other long"), "plausible-pairs")
+
+    @staticmethod
+    def _with_ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``pairs`` with the ``end`` that ``sets`` has of both sides."""
+        sides = pairs.select("one", "other", F.explode(F.array("one", "other")).alias("set_id"))
+        found = sets.join(if_few(sides, pairs), "set_id")
+        ends = (F.first(F.when(F.col("set_id") == F.col(side), F.col("end")), ignorenulls=True).alias(f"{side}_end") for side in ("one", "other"))
+        return found.groupBy("one", "other").agg(*ends)
+
+    def _sets(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The shingles of the ``wanted`` sets, and the staged table that they need."""
         words = self._words
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +116,7 @@ class Comparison:
                 columns = [pa.array([i for i, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
 
-        chosen = stage(self._listed.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-ids")
+        chosen = stage(self._listed.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-ids")
         n, with_id = chosen.agg(F.count("*"), F.count("doc_id")).first()
         few = F.broadcast(chosen) if n <= FEW_IDS else chosen
         kind = "set_id long, shingles array<long>"
@@ -114,103 +125,121 @@ class Comparison:
             others = self._texts.where("doc_id is null").select(F.lit(None).cast("long").alias("set_id"), "text").mapInArrow(read, kind)
             others = others.join(chosen.where("doc_id is null").select("set_id"), "set_id", "left_semi")
             sets = sets.unionAll(others.dropDuplicates(["set_id"]))
-        sets = stage(sets, "sets")
-        drop(chosen)
-        return sets
+        return sets, chosen
 
     def linked(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` (``one``, ``other``) that are similar enough."""
         pairs = self._plausible(pairs)
-        sets = self._sets(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct())
-        one, other = (sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in ("one", "other"))
-        both = pairs.join(one, "one").join(other, "other")
-        overlap = F.size(F.array_intersect("one_set", "other_set"))
-        enough = (100 + self._percent) * overlap >= self._percent * (F.size("one_set") + F.size("other_set"))
+        wanted = pairs.select(F.explode(F.array("one", "other")).alias("set_id"))
+        sets, chosen = self._sets(if_few(wanted, pairs))
+        both = self._with_ends(pairs, sets.withColumnRenamed("shingles", "end"))
+        overlap = F.size(F.array_intersect("one_end", "other_end"))
+        enough = (100 + self._percent) * overlap >= self._percent * (F.size("one_end") + F.size("other_end"))
         found = stage(both.where(enough).select("one", "other"), "links")
-        drop(sets, pairs)
+        drop(chosen, pairs)
         return found
 
 
-def links_within(members: DataFrame, sketches: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def _pairs_in_small_groups(members: DataFrame, percent: int, unseen: Callable[[Column], Column] | None) -> DataFrame:
+    """All pairs of groups under ``BUSY`` members that can be similar."""
+    group = Window.partitionBy("group")
+    earlier = F.collect_list(F.struct("set_id", "n", "home")).over(group.orderBy("set_id").rowsBetween(2 - BUSY, -1))
+    met = members.withColumn("earlier", earlier).withColumn("all", F.count("*").over(group)).where(F.col("all").between(2, BUSY - 1))
+    n, m = F.col("n"), F.col("with.n")
+    alike = (F.col("home") | F.col("with.home")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+    met = met.select("set_id", "n", "home", F.explode("earlier").alias("with")).where(alike)
+    pairs = met.groupBy(F.col("with.set_id").alias("one"), F.col("set_id").alias("other"), m.alias("m"), n.alias("n")).agg(F.count("*").alias("shared"))
+    if unseen:
+        pairs = pairs.where((100 + percent) * (F.col("shared") + unseen(F.greatest("n", "m"))) >= percent * (F.col("n") + F.col("m")))
+    return pairs.select("one", "other")
+
+
+def _busiest_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each set with the first one of its groups that it meets most often."""
+    first = F.min(F.struct("set_id", *(c for c in members.columns if c not in ("group", "set_id")))).over(Window.partitionBy("group"))
+    met = members.withColumn("pivot", first).select("*", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in members.columns if c != "group"))
+    met = met.where(_comparable(percent)).groupBy(F.col("pivot_set_id").alias("one"), F.col("set_id").alias("other")).count()
+    return met.groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
+
+
+def links_within(
+    members: DataFrame, sketches: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame], unseen: Callable[[Column], Column] | None = None
+) -> DataFrame | None:
     """The ``node`` and ``root`` of all sets that similar ones of their groups lead to
     a smaller ``set_id`` from, or None without any.
 
     ``members`` has a row for each ``group`` and ``set_id`` in it, with the set's
-    size ``n``. ``place`` is the number of shingles that it has before any that it
-    can share with others of the group. ``home`` is false where the set is only a
-    copy; two copies needn't be compared. ``sketches`` has a ``short`` one of each set.
+    size ``n``. ``home`` is false where the set is only a copy; two copies needn't be
+    compared. ``sketches`` has a ``short`` one of each set. ``linked`` keeps the pairs
+    that are similar.
+
+    Pairs of small groups are compared at once. Where groups stand for shingles,
+    ``unseen`` tells how many more than those of common groups two sets can share, given
+    the larger one's size. Most pairs that meet by chance meet too seldom to be similar.
 
-    Some members of each group are its pivots. The others are compared with them
-    unless sizes, places or sketches rule out that they are similar, and ``linked``
-    keeps the pairs that are. After that a pivot has met its whole group and leaves
-    it. Sets of small components are drawn first. So a large group of near copies is
-    finished once the few that stand apart have been pivots, and never takes all of
-    its pairs.
+    Some members of each larger group are its pivots. The others are compared with
+    them unless sizes or sketches rule out that they are similar. After that a pivot
+    has met its whole group and leaves it. Sets of small components are drawn first. So a
+    large group of near copies is finished once the few that stand apart have been
+    pivots, and never takes all of its pairs.
 
     Near copies meet in many groups with different pivots. So in a turn before
     the others, each set is compared with the pivot alone that it meets most often."""
-    columns = ["group", "set_id", "n", "place", "home", "root", "size", "parity"]
-    members = with_roots(members, None).withColumn("parity", F.lit(None).cast("array<long>"))
-    found, tried, pivots, used, gone = None, None, 0, (), None
+    columns = ["group", "set_id", "n", "home", "root", "size", "parity"]
+    busy = members.withColumn("all", F.count("*").over(Window.partitionBy("group"))).where(F.col("all") >= BUSY)
+    busy = with_roots(busy.join(sketches.select("set_id", F.col("short").alias("parity")), "set_id"), None)
+    open_members = stage(busy.select(*columns), "open-members")
+    pairs = stage(_pairs_in_small_groups(members, percent, unseen).unionAll(_busiest_pairs(open_members, percent)).distinct(), "pairs")
+    members, found, tried, pivots, gone = open_members, None, pairs, FIRST_PIVOTS, None
     while True:
-        members = _in_open_groups(members, gone)
-        if not pivots:
-            busy = members.where(F.col("all") >= BUSY).select(F.col("set_id").alias("sketched")).distinct()
-            busy = busy.join(sketches.select(F.col("set_id").alias("sketched"), F.col("short").alias("parity")), "sketched")
-            members = members.drop("parity").join(busy, (F.col("set_id") == F.col("sketched")) & (F.col("all") >= BUSY), "left")
-        members = stage(members.select(*columns), "open-members")
-        drop(*used)
-        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("size", "set_id")))
-        drawn = stage(ranked.where(F.col("rank") <= max(1, pivots)).select(*(F.col(c).alias(f"pivot_{c}") for c in columns)), "pivots")
-        used = members, drawn
-        if drawn.isEmpty():
-            drop(*used)
-            return found
-        pairs = members.join(drawn, (F.col("group") == F.col("pivot_group")) & _comparable(percent))
-        pairs = pairs.select(F.least("pivot_set_id", "set_id").alias("one"), F.greatest("pivot_set_id", "set_id").alias("other"))
-        if pivots:
-            pairs = pairs.distinct()
-            members, gone = (rows.withColumn("drawn_size", F.col("size")) for rows in (members, drawn.select(*(F.col(f"pivot_{c}").alias(c) for c in columns))))
-        else:
-            pairs = pairs.groupBy("one", "other").count().groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
-        pairs = stage(pairs.join(tried, ["one", "other"], "left_anti") if tried else pairs, "pairs")
-        tried = tried.unionAll(pairs) if tried else pairs
         links = linked(pairs)
         if not links.isEmpty():
             found = merged_components(found, links)
             members = with_roots(members.drop("root", "size"), found)
             gone = gone and with_roots(gone.drop("root", "size"), found)
         drop(links)
-        pivots = pivots * MORE_PIVOTS or 2
+        last, open_members = open_members, stage(_in_open_groups(members, gone).select(*columns, "rank"), "open-members")
+        drop(last)
+        if open_members.isEmpty():
+            drop(open_members)
+            return found
+        drawn = open_members.where(F.col("rank") <= pivots)
+        pairs = open_members.join(drawn.select(*(F.col(c).alias(f"pivot_{c}") for c in columns)), (F.col("group") == F.col("pivot_group")) & _comparable(percent))
+        pairs = pairs.select(F.least("pivot_set_id", "set_id").alias("one"), F.greatest("pivot_set_id", "set_id").alias("other"), F.lit(False).alias("tried"))
+        pairs = pairs.unionAll(tried.withColumn("tried", F.lit(True))).groupBy("one", "other").agg(F.bool_or("tried").alias("tried"))
+        pairs = stage(pairs.where("not tried").select("one", "other"), "pairs")
+        tried = tried.unionAll(pairs)
+        members, gone = (rows.withColumn("drawn_size", F.col("size")).drop("rank") for rows in (open_members, drawn))
+        pivots *= MORE_PIVOTS
 
 
 def _in_open_groups(members: DataFrame, gone: DataFrame | None) -> DataFrame:
     """The ``members`` without the pivots in ``gone``, as far as their groups then hold
-    more than one component; ``all`` counts those of the group.
-
-    The pivots are subtracted from the counts of each component, so groups that
-    are connected by now are left out in the same join as the pivots."""
-    if gone is None:
-        groups = members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("home").alias("needed"), F.count("*").alias("all"))
-        return members.join(groups.where("needed and low < high").select("group", "all"), "group")
-    last = F.struct("drawn_size", "set_id")
-    counted = members.select("group", "root", "home", F.lit(1).alias("left"), F.when(F.lit(False), last).alias("last"))
-    counted = counted.unionAll(gone.select("group", "root", "home", F.lit(-1), last))
-    roots = counted.groupBy("group", "root").agg(F.sum("left").alias("left"), F.sum(F.col("left") * F.col("home").cast("int")).alias("homes"), F.max("last").alias("last"))
-    root = F.when(F.col("left") > 0, F.col("root"))
-    groups = roots.groupBy("group").agg(F.min(root).alias("low"), F.max(root).alias("high"), F.sum("homes").alias("homes"), F.sum("left").alias("all"), F.max("last").alias("last"))
-    return members.join(groups.where("homes > 0 and low < high").select("group", "all", "last"), "group").where(last > F.col("last"))
+    more than one component; ``all`` counts those of the group, and ``rank`` tells in
+    which order they are drawn as its next pivots."""
+    group = Window.partitionBy("group")
+    if gone:
+        drawn = F.struct("drawn_size", "set_id")
+        rows = members.withColumn("last", F.when(F.lit(False), drawn)).unionByName(gone.withColumn("last", drawn), allowMissingColumns=True)
+        members = rows.withColumn("until", F.max("last").over(group)).where(F.col("last").isNull() & (drawn > F.col("until"))).drop("last", "until")
+    order = F.row_number().over(group.orderBy("size", "set_id")) if "size" in members.columns else F.lit(None).cast("int")
+    seen = members.withColumns({"rank": order, "all": F.count("*").over(group), "needed": F.max("home").over(group), "low": F.min("root").over(group), "high": F.max("root").over(group)})
+    return seen.where("needed and low < high").drop("needed", "low", "high")
 
 
 def _comparable(percent: int) -> Column:
     """Whether a member and a pivot aren't connected yet and can be similar."""
-    n, other = F.col("n"), F.col("pivot_n")
-    most = (100 - percent) * (n + other)  # shingles that only one of them may have, times 100 + percent
-    bits = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(BITS // 64)), F.lit(0))
+    n, other_n = F.col("n"), F.col("pivot_n")
+    most = (100 - percent) * (n + other_n)  # shingles that only one of them may have, times 100 + percent
+    one, other, least = F.col("parity"), F.col("pivot_parity"), BITS // 64
+    shorter, longer = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
+    halved = lambda x: F.when(F.size(x) == shorter, x).otherwise(F.zip_with(F.slice(x, 1, shorter), F.slice(x, shorter + 1, shorter), lambda a, b: a.bitwiseXOR(b)))
+    apart = F.zip_with(halved(one), halved(other), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    few = sum((F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(least)), F.lit(0))
+    bits = F.when(longer == least, few).when(longer <= 2 * shorter, F.aggregate(apart, F.lit(0), lambda total, x: total + x)).otherwise(0)
     return (
         (F.col("root") != F.col("pivot_root")) & (F.struct("size", "set_id") > F.struct("pivot_size", "pivot_set_id")) & (F.col("home") | F.col("pivot_home"))
-        & (100 * F.least(n, other) >= percent * F.greatest(n, other)) & ((100 + percent) * (F.col("place") + F.col("pivot_place")) <= most)
-        & ((100 + percent) * F.coalesce(bits, F.lit(0)) <= most)
+        & (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ((100 + percent) * bits <= most)
     )
 
 
@@ -221,8 +250,8 @@ def with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
         return rows.withColumns({"root": F.col("set_id"), "size": F.lit(1).cast("long")})
     found = roots.withColumnRenamed("node", "set_id")
     sizes = found.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    found = found.join(sizes, "root").unionAll(sizes.select("root", F.col("root").alias("set_id"), "size"))
-    return rows.join(found, "set_id", "left").withColumns({"root": F.coalesce("root", "set_id"), "size": F.coalesce("size", F.lit(1))})
+    found = found.join(if_few(sizes, roots), "root").unionAll(sizes.select("root", F.col("root").alias("set_id"), "size"))
+    return rows.join(if_few(found, roots), "set_id", "left").withColumns({"root": F.coalesce("root", "set_id"), "size": F.coalesce("size", F.lit(1))})
 
 
 def component_ids(listed: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -236,7 +265,8 @@ def component_ids(listed: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def distinct_sketches(read: DataFrame) -> DataFrame:
-    """``set_id``, ``n``, ``parity`` and ``short`` of every set in ``read``."""
+def distinct_sketches(read: DataFrame, *more: str) -> DataFrame:
+    """``set_id``, ``n``, ``parity``, ``short`` and the columns ``more`` of every set in
+    ``read``."""
     sets = read.where("parity is not null").groupBy("set_id")
-    return stage(sets.agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"), F.first("short").alias("short")), "sketches")
+    return stage(sets.agg(F.first("n_shingles").cast("int").alias("n"), *(F.first(c).alias(c) for c in ("parity", "short", *more))), "sketches")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostpulse.llm.linking import Comparison, component_ids, distinct_sketches, folded, links_within, parity, set_id, shingles
+from hostpulse.llm.linking import Comparison, component_ids, distinct_sketches, links_within, parity, set_id, shingles, short_sketch
 from hostpulse.llm.staging import drop, stage
 
 BANDS, ROWS = 40, 6
@@ -79,7 +79,7 @@ def _signed(documents: DataFrame, words: int) -> DataFrame:
             for row, hashes in zip(first, bands(np.array(signatures, np.uint32))):
                 groups[row] = hashes
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(groups, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            columns.append(pa.array([x and folded(x) for x in sketches], pa.list_(pa.int64())))
+            columns.append(pa.array([x and short_sketch(x) for x in sketches], pa.list_(pa.int64())))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands", "parity", "short"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -92,8 +92,8 @@ def near_copies(documents: DataFrame, percent: int = 80, words: int = 4) -> Data
     for one document of each component."""
     signed = _signed(documents, words)
     listed = signed.select("doc_id", "n_shingles", "set_id")
-    members = signed.where("bands is not null").dropDuplicates(["set_id"]).select(F.explode("bands").alias("group"), "set_id", F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place"), F.lit(True).alias("home"))
-    sketches = distinct_sketches(signed)
+    sketches = distinct_sketches(signed, "bands")
+    members = sketches.select(F.explode("bands").alias("group"), "set_id", "n", F.lit(True).alias("home"))
     roots = links_within(members, sketches, percent, Comparison(documents, listed, sketches, words, percent).linked)
     drop(sketches)
     found = component_ids(listed, roots)

@@ -4,10 +4,11 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from hostpulse.llm import jaccard_join
 from hostpulse.llm.components import merged_components
-from hostpulse.llm.linking import _in_open_groups, folded, parity
+from hostpulse.llm.linking import _in_open_groups, folded, links_within, parity, short_sketch
 
 
 def test_sketches_never_exceed_the_true_difference():
@@ -71,3 +72,23 @@ def test_groups_close_with_the_pivots_that_stood_apart(spark):
     others = [(1, 7, True, 6, 3), (1, 8, True, 6, 3), (2, 7, True, 6, 3), (2, 9, True, 9, 3), (3, 7, False, 6, 3), (3, 9, False, 9, 3)]
     left = _in_open_groups(spark.createDataFrame([*apart, *others], kind), spark.createDataFrame(apart, kind))
     assert sorted((r.group, r.set_id, r["all"]) for r in left.collect()) == [(2, 7, 2), (2, 9, 2)]
+
+
+def test_texts_that_share_little_are_never_looked_up(spark):
+    """Made-up sets: long ones that share a group of their own size with many others,
+    short ones that meet in one small group, and two similar ones that meet in many."""
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(-(2**63), 2**63 - 1, 1100 + 20 * (i % 5))) for i in range(30)]
+    sets += [np.unique(draw.integers(-(2**63), 2**63 - 1, 100)) for _ in range(4)]
+    sets.append(np.unique(np.r_[sets[30][3:], 1, 2, 3]))
+    members = [(1, i, len(sets[i]), True) for i in range(30)] + [(2, i, 100, True) for i in range(30, 34)] + [(g, i, 100, True) for g in range(3, 29) for i in (30, 34)]
+    members = spark.createDataFrame(members, "group long, set_id long, n int, home boolean")
+    sketches = spark.createDataFrame([(i, short_sketch(parity(s)).tolist()) for i, s in enumerate(sets)], "set_id long, short array<long>")
+    asked = []
+
+    def linked(pairs):
+        asked.extend(map(tuple, pairs.collect()))
+        return pairs.select("one", "other")
+
+    roots = links_within(members, sketches, 75, linked, lambda n: F.ceil(75 * n / 100) - 1)
+    assert asked == [(30, 34)] and [tuple(r) for r in roots.collect()] == [(34, 30)]
