@@ -173,7 +173,9 @@ def links_within(
     compared. ``sketches`` has a ``short`` one of each set. ``linked`` keeps the pairs
     that are similar.
 
-    Pairs of small groups are compared at once. Where groups stand for shingles,
+    Near copies meet in many groups with different pivots. So in a first turn, each
+    set is compared with the pivot alone that it meets most often. Pairs of small groups
+    follow, as far as that didn't connect them. Where groups stand for shingles,
     ``unseen`` tells how many more than those of common groups two sets can share, given
     the larger one's size. Most pairs that meet by chance meet too seldom to be similar.
 
@@ -183,34 +185,53 @@ def links_within(
     large group of near copies is finished once the few that stand apart have been
     pivots, and never takes all of its pairs.
 
-    Near copies meet in many groups with different pivots. So in a turn before
-    the others, each set is compared with the pivot alone that it meets most often."""
-    columns = ["group", "set_id", "n", "home", "root", "size", "parity"]
+    Sketches are longer than all else that is known of a member, so they are added for
+    each turn instead of being kept with every group."""
+    columns = ["group", "set_id", "n", "home", "root", "size"]
+    short = sketches.select("set_id", F.col("short").alias("parity"))
     busy = members.withColumn("all", F.count("*").over(Window.partitionBy("group"))).where(F.col("all") >= BUSY)
-    busy = with_roots(busy.join(sketches.select("set_id", F.col("short").alias("parity")), "set_id"), None)
-    open_members = stage(busy.select(*columns), "open-members")
-    pairs = stage(_pairs_in_small_groups(members, percent, unseen).unionAll(_busiest_pairs(open_members, percent)).distinct(), "pairs")
-    members, found, tried, pivots, gone = open_members, None, pairs, FIRST_PIVOTS, None
+    open_members = stage(with_roots(busy, None).select(*columns), "open-members")
+    few = stage(_pairs_in_small_groups(members, percent, unseen), "pairs")
+    pairs = stage(_busiest_pairs(open_members.join(short, "set_id"), percent), "pairs")
+    found = _merge_links(None, linked(pairs))
+    rest = stage(_unconnected(few, found).join(pairs, ["one", "other"], "left_anti"), "pairs")
+    found = _merge_links(found, linked(rest))
+    members, tried, pivots, gone = open_members, few.unionAll(pairs), FIRST_PIVOTS, None
     while True:
-        links = linked(pairs)
-        if not links.isEmpty():
-            found = merged_components(found, links)
+        if found:
             members = with_roots(members.drop("root", "size"), found)
             gone = gone and with_roots(gone.drop("root", "size"), found)
-        drop(links)
         last, open_members = open_members, stage(_in_open_groups(members, gone).select(*columns, "rank"), "open-members")
         drop(last)
         if open_members.isEmpty():
             drop(open_members)
             return found
         drawn = open_members.where(F.col("rank") <= pivots)
-        pairs = open_members.join(drawn.select(*(F.col(c).alias(f"pivot_{c}") for c in columns)), (F.col("group") == F.col("pivot_group")) & _comparable(percent))
+        ends = drawn.join(short, "set_id").select(*(F.col(c).alias(f"pivot_{c}") for c in (*columns, "parity")))
+        pairs = open_members.join(short, "set_id").join(ends, (F.col("group") == F.col("pivot_group")) & _comparable(percent))
         pairs = pairs.select(F.least("pivot_set_id", "set_id").alias("one"), F.greatest("pivot_set_id", "set_id").alias("other"), F.lit(False).alias("tried"))
         pairs = pairs.unionAll(tried.withColumn("tried", F.lit(True))).groupBy("one", "other").agg(F.bool_or("tried").alias("tried"))
         pairs = stage(pairs.where("not tried").select("one", "other"), "pairs")
         tried = tried.unionAll(pairs)
         members, gone = (rows.withColumn("drawn_size", F.col("size")).drop("rank") for rows in (open_members, drawn))
         pivots *= MORE_PIVOTS
+        found = _merge_links(found, linked(pairs))
+
+
+def _merge_links(found: DataFrame | None, links: DataFrame) -> DataFrame | None:
+    """The components ``found`` so far, merged where ``links`` connect them."""
+    merged = found if links.isEmpty() else merged_components(found, links)
+    drop(links)
+    return merged
+
+
+def _unconnected(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The ``pairs`` whose sides don't belong to one component yet."""
+    if roots is None:
+        return pairs
+    for end in ("one", "other"):
+        pairs = pairs.join(if_few(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), roots), end, "left")
+    return pairs.where(F.coalesce("one_root", "one") != F.coalesce("other_root", "other")).select("one", "other")
 
 
 def _in_open_groups(members: DataFrame, gone: DataFrame | None) -> DataFrame:

@@ -1,12 +1,13 @@
 """What sketches may say about the distance of sets."""
 
+import time
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hostpulse.llm import jaccard_join
+from hostpulse.llm import jaccard_join, staging
 from hostpulse.llm.components import merged_components
 from hostpulse.llm.linking import _in_open_groups, folded, links_within, parity, short_sketch
 
@@ -92,3 +93,34 @@ def test_texts_that_share_little_are_never_looked_up(spark):
 
     roots = links_within(members, sketches, 75, linked, lambda n: F.ceil(75 * n / 100) - 1)
     assert asked == [(30, 34)] and [tuple(r) for r in roots.collect()] == [(34, 30)]
+
+
+def test_copies_that_are_connected_are_not_compared_again(spark):
+    """Made-up sets: 40 near copies that all meet in one large group, and in small
+    groups of five with each other."""
+    draw = np.random.default_rng(4)
+    shared = draw.integers(-(2**63), 2**63 - 1, 200)
+    sets = [np.unique(np.r_[shared, draw.integers(-(2**63), 2**63 - 1, 4)]) for _ in range(40)]
+    members = [(0, i, 204, True) for i in range(40)] + [(1 + i // 5 + 8 * g, i, 204, True) for i in range(40) for g in range(3)]
+    members = spark.createDataFrame(members, "group long, set_id long, n int, home boolean")
+    sketches = spark.createDataFrame([(i, short_sketch(parity(s)).tolist()) for i, s in enumerate(sets)], "set_id long, short array<long>")
+    asked = []
+
+    def linked(pairs):
+        asked.extend(map(tuple, pairs.collect()))
+        return pairs.select("one", "other")
+
+    roots = links_within(members, sketches, 75, linked)
+    assert sorted(asked) == [(0, i) for i in range(1, 40)]
+    assert sorted(map(tuple, roots.collect())) == [(i, 0) for i in range(1, 40)]
+
+
+def test_staging_leaves_no_shuffled_rows_on_the_disks(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    table = staging.stage(spark.range(20000).groupBy((F.col("id") % 5000).alias("key")).count(), "counts")
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 5000
