@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostpulse.llm.components import if_few
 from hostpulse.llm.staging import stage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -80,7 +81,8 @@ def drop_copies(documents: DataFrame, support: float = 0.001) -> DataFrame:
         F.col("document.doc_id").eqNullSafe(F.col("keep.doc_id"))
         & (F.char_length(F.coalesce("document.text", F.lit(""))) == F.col("keep.n_chars"))
     )
-    for winners in (F.broadcast(frequent), stage(again, "repeated-digests")):
+    again = stage(again, "repeated-digests")
+    for winners in (F.broadcast(frequent), if_few(again, again)):
         whole = whole.join(winners.select("digest", "keep"), "digest", "left").where(stays).drop("keep")
     repeated = rows.groupBy("digest", "doc_id", "n_chars").count().where("count > 1").select("digest").distinct()
     repeated = stage(repeated, "repeated-rows")

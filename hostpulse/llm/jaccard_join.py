@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostpulse.llm.arrow import batched
+from hostpulse.llm.components import if_few
 from hostpulse.llm.linking import Comparison, component_ids, distinct_sketches, links_within, parity, set_id, shingles, short_sketch
 from hostpulse.llm.staging import drop, stage
 
@@ -40,7 +41,8 @@ from hostpulse.llm.staging import drop, stage
 SPREAD = 64
 #: Ranges of hashes in which shingles are counted one after the other.
 RANGES = 16
-#: Texts whose shingles a task holds while it looks for frequent ones.
+#: Texts that a task reads at a time, and whose shingles it holds while it looks for
+#: frequent ones.
 TEXTS = 2500
 
 
@@ -88,7 +90,7 @@ def _read_sets(documents: DataFrame, words: int, frequent: float) -> DataFrame:
     ``uses`` for what is frequent within these."""
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     kind = "doc_id long, n_shingles long, set_id long, shingle long, uses long, parity binary, short array<long>"
-    return stage(texts.mapInArrow(lambda batches: read_sets(batches, words, frequent), kind), "shingle-sets")
+    return stage(texts.mapInArrow(lambda batches: read_sets(batches, words, frequent), kind), "shingle-sets", TEXTS)
 
 
 def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -115,7 +117,7 @@ def _regions(documents: DataFrame, words: int, percent: int, frequent: np.ndarra
     posted = documents.select("doc_id", "text").mapInArrow(post, "region long, spread int, set_id long, n int")
     near = Window.partitionBy("region", "spread")
     alone = (F.col("spread") == 0) & (F.min("set_id").over(near) == F.max("set_id").over(near))
-    return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id", "n").distinct(), "regions")
+    return stage(posted.withColumn("alone", alone).where("not alone").select("region", "set_id", "n").distinct(), "regions", TEXTS)
 
 
 def _windows(regions: DataFrame, percent: int) -> DataFrame:
@@ -149,4 +151,5 @@ def drop_similar(documents: DataFrame, percent: int = 75, words: int = 5) -> Dat
     Documents without an id are kept."""
     found = similar_components(documents, percent, words)
     dropped = found.groupBy("doc_id").agg(F.bool_and(F.col("component_id") != F.col("doc_id")).alias("drop"))
-    return documents.join(stage(dropped.where("drop").select("doc_id"), "similar-ids"), "doc_id", "left_anti").select(*documents.columns)
+    dropped = stage(dropped.where("drop").select("doc_id"), "similar-ids")
+    return documents.join(if_few(dropped, dropped), "doc_id", "left_anti").select(*documents.columns)
